@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from postflow import schemas
-from postflow.functions.hashtags import tag_names
+from postflow.functions.hashtags import concat_hashtags, tag_names
 from postflow.functions.payload import decode_utf8
 from postflow.functions.time import post_time_from_ms
 from postflow.operators.parse import parse_json
@@ -19,7 +19,8 @@ POST_COLUMNS = [f.name for f in schemas.POSTS.fields]
 
 def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every valid deep post record of the topic with the posts-table fields
-    (not deduplicated). ``urls`` (expanded URLs) is added for link reports."""
+    (not deduplicated), plus ``urls`` (expanded URLs) for link reports and
+    ``joined_hashtags`` (the flat row's hashtag string) for rule matching."""
     keep = list(keep or ["partition", "offset"])
     decoded = topic.select(*keep, decode_utf8(F.col("value")).alias("doc"))
     p = parse_json(decoded, schemas.POSTS_PARSE, keep=keep)
@@ -39,8 +40,8 @@ def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("in_reply_to_status_id").alias("reply_to_id"),
         F.from_json(F.col("retweeted_status"), _RETWEET)["id"].alias("retweet_of_id"),
         F.filter(F.transform(urls, lambda u: u["expanded_url"]), lambda u: u.isNotNull()).alias("urls"),
+        concat_hashtags(F.col("entities.hashtags")).alias("joined_hashtags"),
         *[c for c in keep],
-        "timestamp_ms",
     )
 
 
@@ -58,10 +59,19 @@ def first_delivery(df: DataFrame, key: str = "id", order: list[str] | None = Non
     return g.select(key, *[F.col("__r")[c].alias(c) for c in order + rest])
 
 
-def build_posts(topic: DataFrame, with_urls: bool = False) -> DataFrame:
+def build_posts(topic: DataFrame, extra: list[str] | None = None,
+                columns: list[str] | None = None) -> DataFrame:
     """The posts table: valid deep posts deduplicated by id, keeping the
-    delivery with the smallest (partition, offset)."""
-    parsed = parse_posts(topic).drop("timestamp_ms")
-    posts = first_delivery(parsed)
-    cols = POST_COLUMNS + (["urls"] if with_urls else [])
-    return posts.select(*cols)
+    delivery with the smallest (partition, offset). ``extra`` adds
+    ``urls`` and/or ``joined_hashtags`` from the chosen delivery.
+
+    ``columns`` narrows the table to what a report reads, so the
+    deduplicating aggregation carries only those fields through its shuffle.
+    """
+    cols = list(columns or POST_COLUMNS) + list(extra or [])
+    for c in ("id", "partition", "offset"):
+        if c not in cols:
+            cols.append(c)
+    parsed = parse_posts(topic).select(*cols)
+    return first_delivery(parsed).select(*cols)
+
