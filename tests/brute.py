@@ -315,6 +315,8 @@ def pagerank(edges, d=0.85, iters=500):
         dang = sum(r[i] for i in range(n) if not out[i])
         new = [(1 - d) / n + d * dang / n] * n
         for i, vs in out.items():
+            if not vs:
+                continue
             share = d * r[i] / len(vs)
             for j in vs:
                 new[j] += share
