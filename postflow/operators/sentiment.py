@@ -55,10 +55,10 @@ def build_pipeline() -> Pipeline:
     regression, which keeps the few words that carry sentiment and ignores
     the common vocabulary every class shares."""
     tok = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{M}\p{Nd}]+", toLowercase=True)
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18, binary=True)
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 15, binary=True)
     idx = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
-                            maxIter=300, regParam=0.02, elasticNetParam=0.5)
+                            maxIter=100, regParam=0.02, elasticNetParam=0.5)
     return Pipeline(stages=[tok, tf, idx, lr])
 
 
