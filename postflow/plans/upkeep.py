@@ -19,6 +19,29 @@ from postflow.sources.tables import read_table
 
 LATE_LIMIT_SECONDS = 600
 
+# Ids with several rows in the deep table, counting rows and distinct versions.
+DUPLICATE_IDS_SQL = """
+SELECT id, sum(c) AS n_rows, count(*) AS n_versions
+FROM (SELECT id, text, timestamp_ms, userId, userLocation, hashtags, count(*) AS c
+      FROM deep_status_rows GROUP BY id, text, timestamp_ms, userId, userLocation, hashtags) v
+GROUP BY id HAVING sum(c) >= 2
+"""
+
+# The deep table with identical repeated rows collapsed.
+DISTINCT_DEEP_ROWS_SQL = """
+SELECT DISTINCT id, text, timestamp_ms, userId, userLocation, hashtags FROM deep_status_rows
+"""
+
+# Rows, records, offset range, gaps and repeats per topic partition.
+PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", count(*) AS n_rows, count(DISTINCT "offset") AS n_records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps,
+       count(*) - count(DISTINCT "offset") AS repeated,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM feed_topic GROUP BY topic, "partition"
+"""
+
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_topic")
