@@ -60,16 +60,27 @@ def top_hashtags_daily(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def author_post_counts(posts: DataFrame) -> DataFrame:
-    per_author = posts.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.min("post_time").alias("first_post"),
-        F.max("post_time").alias("last_post"),
-        F.count("retweet_of_id").alias("n_retweets"))
-    tags = (post_tags(posts, ["user_id"]).groupBy("user_id")
-            .agg(F.count_distinct("tag").alias("n_tags")))
-    out = per_author.join(tags, "user_id", "left")
-    return out.select("user_id", "n_posts", "first_post", "last_post",
-                      F.coalesce("n_tags", F.lit(0)).alias("n_tags"), "n_retweets")
+    """Per author: posts, first and last post time, distinct tags and
+    retweets, in one pass over the posts.
+
+    Each post yields one row for itself (tag null) and one per distinct
+    lower-cased tag; grouping by (author, tag) then by author gives every
+    figure without a second scan or a join, and both levels aggregate
+    map-side, so a prolific author never lands whole in one task.
+    """
+    tags = F.array_distinct(lower_tags(F.col("tags")))
+    rows = posts.select("user_id", "post_time", F.col("retweet_of_id").isNotNull().cast("long").alias("rt"),
+                        F.explode(F.concat(F.array(F.lit(None).cast("string")), tags)).alias("tag"))
+    g1 = rows.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("c"), F.min("post_time").alias("lo"),
+                                            F.max("post_time").alias("hi"), F.sum("rt").alias("rt"))
+    own = F.col("tag").isNull()
+    g2 = g1.groupBy("user_id").agg(
+        F.sum(F.when(own, F.col("c"))).alias("n_posts"),
+        F.min(F.when(own, F.col("lo"))).alias("first_post"),
+        F.max(F.when(own, F.col("hi"))).alias("last_post"),
+        F.count("tag").alias("n_tags"),
+        F.sum(F.when(own, F.col("rt"))).alias("n_retweets"))
+    return g2.select("user_id", "n_posts", "first_post", "last_post", "n_tags", "n_retweets")
 
 
 def top_authors(posts: DataFrame, k: int = 100) -> DataFrame:
@@ -167,12 +178,20 @@ def hashtag_trend_spikes(posts: DataFrame, min_count: int = 10, factor: float =
     ``factor`` times its mean over the preceding ``hours`` hours (missing
     hours count as 0). Hours whose look-back window starts before the first
     posted hour are skipped."""
+    from postflow.config import ensure_checkpoint_dir
     p = posts.where(F.col("post_time").isNotNull())
-    first_hour = p.select(F.min(utc_hour(F.col("post_time"))).alias("h")).first()["h"]
+    # Counts per (tag, hour), plus one row per hour with posts (tag null) that
+    # gives the first posted hour; materialised once, so the posts are built
+    # once and the first hour is read from the small aggregate.
+    rows = p.select(utc_hour(F.col("post_time")).alias("hour"),
+                    F.explode(F.concat(F.array(F.lit(None).cast("string")),
+                                       F.array_distinct(lower_tags(F.col("tags"))))).alias("tag"))
+    ensure_checkpoint_dir(posts.sparkSession)
+    all_counts = rows.groupBy("tag", "hour").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    first_hour = all_counts.where(F.col("tag").isNull()).agg(F.min("hour")).first()[0]
     if first_hour is None:
         return posts.sparkSession.createDataFrame([], "tag string, hour timestamp, n bigint, baseline double")
-    counts = (post_tags(p, ["post_time"]).groupBy("tag", utc_hour(F.col("post_time")).alias("hour"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = all_counts.where(F.col("tag").isNotNull())
     secs = F.unix_seconds(F.col("hour"))
     w = Window.partitionBy("tag").orderBy(secs).rangeBetween(-hours * 3600, -3600)
     with_base = counts.withColumn("baseline", F.coalesce(F.sum("n").over(w), F.lit(0)) / F.lit(float(hours)))
@@ -217,9 +236,15 @@ def author_sessions(posts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 
 def reply_counts(posts: DataFrame) -> DataFrame:
-    r = posts.where(F.col("reply_to_id").isNotNull())
-    g = r.groupBy(F.col("reply_to_id").alias("post_id")).agg(
-        F.count(F.lit(1)).alias("n_replies"), F.count_distinct("user_id").alias("n_repliers"))
-    ids = posts.select(F.col("id").alias("post_id"), F.lit(True).alias("in_feed"))
-    out = g.join(ids, "post_id", "left")
-    return out.select("post_id", "n_replies", "n_repliers", F.coalesce("in_feed", F.lit(False)).alias("in_feed"))
+    """Per replied-to id: replies, distinct repliers and whether the id is a
+    post of the feed, in one pass: each post yields a row for itself and one
+    for the post it replies to."""
+    me = F.struct(F.col("id").alias("post_id"), F.lit(None).cast("long").alias("replier"), F.lit(True).alias("own"))
+    target = F.struct(F.col("reply_to_id").alias("post_id"), F.col("user_id").alias("replier"),
+                      F.lit(False).alias("own"))
+    rows = posts.select(F.inline(F.array(me, target))).where(F.col("post_id").isNotNull())
+    g = rows.groupBy("post_id").agg(
+        F.count("replier").alias("n_replies"),
+        F.count_distinct("replier").alias("n_repliers"),
+        F.max("own").alias("in_feed"))
+    return g.where(F.col("n_replies") > 0)
