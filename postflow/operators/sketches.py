@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from postflow.functions.shipping import ship_by_value
 
@@ -93,15 +93,16 @@ def heavy_hitters(items: DataFrame, share: float = 0.01, k: int = 2000, report_s
     """
     summaries = items.select(F.col("item").cast("string").alias("item")).mapInPandas(
         _misra_gries(k), "item string, count long, total long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    # The merged summary holds at most k counters per task, so the final cut
-    # runs over a bounded frame in one task.
-    whole = Window.partitionBy()
-    merged = merged.withColumn("u", F.sum("total").over(whole))
+    from postflow.config import ensure_checkpoint_dir
+    ensure_checkpoint_dir(items.sparkSession)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("total").alias("total")) \
+        .checkpoint(eager=True)
+    u = merged.agg(F.sum("total")).first()[0] or 0
     counters = merged.where(F.col("item").isNotNull())
-    counters = counters.withColumn("r", F.row_number().over(Window.orderBy(F.col("count").desc())))
-    counters = counters.withColumn("cut", F.coalesce(
-        F.max(F.when(F.col("r") == k + 1, F.col("count"))).over(whole), F.lit(0)))
-    est = counters.select("item", "u", (F.col("count") - F.col("cut")).alias("est"))
-    return est.where(F.col("est") >= F.lit(report_share) * F.col("u")) \
+    # The (k+1)-th largest merged counter, from a distributed top-(k+1).
+    top = counters.orderBy(F.col("count").desc()).limit(k + 1).agg(F.min("count").alias("m"),
+                                                                    F.count(F.lit(1)).alias("n")).first()
+    cut = top["m"] if top["n"] == k + 1 else 0
+    est = counters.select("item", (F.col("count") - F.lit(cut)).alias("est"))
+    return est.where(F.col("est") >= F.lit(report_share * u)) \
         .select("item", F.col("est").cast("double").alias("approx_uses"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +27,7 @@ from postflow.operators import transforms as X
 from postflow.operators.maintenance import apply_deletions, deletion_ids
 from postflow.plans import loads as L
 from postflow.sources.sinks import Table
-from postflow.streaming.sinks import BatchTable
+from postflow.streaming.sinks import MISSING_TABLE, BatchTable
 
 LATENESS = "48 hours"
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -120,14 +121,28 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        records = batch.dropDuplicates(RECORD_KEY)
+        records = batch.dropDuplicates(RECORD_KEY).persist()
         rows = L.deep_rows(records, keyword, hashtag, keep=RECORD_KEY)
-        try:
-            done = spark_.read.parquet(table.path).where(F.col("_batch") != batch_id).select(*RECORD_KEY)
-            rows = rows.join(done, RECORD_KEY, "left_anti")
-        except Exception:
-            pass
+        # Offset range of this batch per partition (one row per partition),
+        # pushed into the scan of stored keys so only overlapping row groups
+        # are read.
+        ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"),
+                                                          F.max("offset").alias("hi")).collect()
+        if ranges:
+            cond = None
+            for r in ranges:
+                c = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                     & F.col("offset").between(r["lo"], r["hi"]))
+                cond = c if cond is None else cond | c
+            try:
+                done = spark_.read.parquet(table.path).where((F.col("_batch") != batch_id) & cond) \
+                    .select(*RECORD_KEY)
+                rows = rows.join(done, RECORD_KEY, "left_anti")
+            except AnalysisException as e:
+                if e.getCondition() not in MISSING_TABLE:
+                    raise
         table.write(rows, batch_id)
+        records.unpersist()
 
     return _start(topic, run, checkpoint, "deep_replay_safe", available_now)
 
@@ -264,11 +279,9 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
         users = batch.select("user_id").distinct()
         new = batch.select("user_id", F.col("post_time").alias("session_start"),
                            F.col("post_time").alias("session_end"), F.lit(1).cast("long").alias("n_posts"))
-        try:
-            stored = latest_by_key(table.read(spark).where(F.col("_batch") != batch_id), "user_id")
-            events = stored.join(users, "user_id", "left_semi").unionByName(new)
-        except Exception:
-            events = new
+        ddl = "user_id bigint, session_start timestamp, session_end timestamp, n_posts bigint"
+        stored = latest_by_key(table.read(spark, ddl).where(F.col("_batch") != batch_id), "user_id")
+        events = stored.join(users, "user_id", "left_semi").unionByName(new)
         table.write(merge_sessions(events, "user_id", gap_seconds), batch_id)
         batch.unpersist()
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+MISSING_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 class BatchTable:
     """A Parquet table written one micro-batch folder at a time."""
@@ -26,11 +29,12 @@ class BatchTable:
         df.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """All batches, with their ``_batch`` number."""
+        """All batches, with their ``_batch`` number; an empty frame of
+        ``schema`` while no batch has been written."""
         try:
             return spark.read.option("basePath", self.path).parquet(os.path.join(self.path, "_batch=*"))
-        except Exception:
-            if schema is None:
+        except AnalysisException as e:
+            if schema is None or e.getCondition() not in MISSING_TABLE:
                 raise
             return spark.createDataFrame([], schema + ", _batch int")
 
