@@ -100,13 +100,10 @@ def job_deep_replay_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_deep_with_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, "deep_with_deletions")
-    table = Table(path=os.path.join(run.root, "deep_status"))
-    tombstones = Table(path=os.path.join(run.root, "deleted_ids"))
-    _wait(J.stream_with_deletions(_topic_stream(spark, tables_dir), table, tombstones, run.checkpoint(),
+    rows, tombstones = run.table("deep_status"), run.table("deleted_ids")
+    _wait(J.stream_with_deletions(_topic_stream(spark, tables_dir), rows, tombstones, run.checkpoint(),
                                   available_now=True))
-    if not table.exists(spark):
-        return spark.createDataFrame([], FLAT_DDL)
-    return table.read(spark)
+    return J.deletions_applied(spark, rows, tombstones)
 
 
 def stream_hashtag_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,35 +147,37 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
     return _start(topic, run, checkpoint, "deep_replay_safe", available_now)
 
 
-def stream_with_deletions(topic: DataFrame, table: Table, tombstones: Table, checkpoint: str,
+def stream_with_deletions(topic: DataFrame, rows: BatchTable, tombstones: BatchTable, checkpoint: str,
                           keyword: str = X.DEFAULT_KEYWORD, hashtag: str = X.DEFAULT_HASHTAG,
                           available_now: bool = False) -> StreamingQuery:
     """Deep load that honours deletion notices from the same stream.
 
-    Each batch appends its notice ids to ``tombstones``, appends its posts
-    unless their id is already deleted, and rewrites ``table`` without
-    newly deleted ids only when such rows are present.
+    Each micro-batch appends its matching posts to ``rows`` and the ids its
+    deletion notices name to ``tombstones``; both writes are proportional to
+    the batch, never to the table. The deep table is ``rows`` without
+    tombstoned ids (``deletions_applied``), so a notice removes its post
+    whether it arrives before or after it, and the remembered ids keep
+    hiding posts that arrive later. ``apply_deletions`` purges them
+    physically during maintenance.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        ids = deletion_ids(batch).persist()
-        if not ids.isEmpty():
-            tombstones.append(ids)
-        known = tombstones.read(spark) if tombstones.exists(spark) else ids
-        rows = apply_deletions(L.deep_rows(batch, keyword, hashtag), known.select("id").distinct())
-        table.append(rows)
-        if not ids.isEmpty():
-            current = table.read(spark)
-            if not current.join(ids, "id", "left_semi").isEmpty():
-                table.replace(apply_deletions(current, ids))
-        ids.unpersist()
+        tombstones.write(deletion_ids(batch), batch_id)
+        rows.write(L.deep_rows(batch, keyword, hashtag), batch_id)
         batch.unpersist()
 
     return _start(topic, run, checkpoint, "deep_with_deletions", available_now)
 
 
+def deletions_applied(spark: SparkSession, rows: BatchTable, tombstones: BatchTable) -> DataFrame:
+    """The deep table as readers see it: stored rows whose id no deletion
+    notice has named."""
+    flat = "id bigint, text string, timestamp_ms string, userId bigint, userLocation string, hashtags string"
+    deleted = tombstones.rows(spark, "id bigint").select("id").distinct()
+    return apply_deletions(rows.rows(spark, flat), deleted)
+
+
 # ------------------------------------------------------------ parsed records
 
 def timed_posts(stream: DataFrame, dedupe_records: bool = True) -> DataFrame:
