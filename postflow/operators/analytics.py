@@ -248,3 +248,23 @@ def reply_counts(posts: DataFrame) -> DataFrame:
         F.count_distinct("replier").alias("n_repliers"),
         F.max("own").alias("in_feed"))
     return g.where(F.col("n_replies") > 0)
+
+
+def client_name(source: Column) -> Column:
+    """The posting client's name: the text of the HTML anchor in ``source``,
+    or the whole field trimmed when it holds no anchor."""
+    anchor = F.regexp_extract(source, r"<a[^>]*>(.*?)</a>", 1)
+    return F.when(anchor != "", anchor).otherwise(F.trim(source))
+
+
+def source_app_counts(posts: DataFrame) -> DataFrame:
+    p = posts.select(client_name(F.col("source")).alias("app"), "user_id")
+    return p.groupBy("app").agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_authors"))
+
+
+def author_hourly_profile(posts: DataFrame) -> DataFrame:
+    """Posts per author and UTC hour of day (0-23); automated accounts post
+    around the clock."""
+    p = posts.where(F.col("post_time").isNotNull())
+    hod = F.pmod(F.floor(F.unix_seconds("post_time") / 3600), F.lit(24)).cast("int")
+    return p.groupBy("user_id", hod.alias("hour_of_day")).agg(F.count(F.lit(1)).alias("n_posts"))

@@ -95,3 +95,14 @@ def unify(topic_flat: DataFrame, line_flat: DataFrame) -> DataFrame:
     g = t.unionByName(l).groupBy("id").agg(F.min(F.struct("src", "part", "file", "pos", *rest)).alias("r"))
     return g.select("id", *[F.col("r")[c].alias(c) for c in rest],
                     F.when(F.col("r.src") == 0, "topic").otherwise("lines").alias("source"))
+
+
+def deletion_lag(notices: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per deletion notice record: the id it names, whether that post is in
+    the feed, and how long after the post time the notice reached the
+    broker. ``notices`` has (partition, offset, timestamp, deleted_id);
+    ``posts`` has (id, post_time)."""
+    p = posts.select(F.col("id").alias("deleted_id"), "post_time", F.lit(True).alias("found"))
+    j = notices.join(p, "deleted_id", "left")
+    return j.select("partition", "offset", "deleted_id", F.coalesce("found", F.lit(False)).alias("post_found"),
+                    (F.unix_millis("timestamp") - F.unix_millis("post_time")).alias("lag_ms"))

@@ -25,6 +25,11 @@ def compact(table: DataFrame) -> DataFrame:
     return table.select(*schemas.FLAT_COLUMNS).distinct()
 
 
+def deleted_id(value):
+    """The post id a deletion notice names (``delete.status.id`` as BIGINT)."""
+    return F.from_json(value.cast("string"), _DELETE)["delete"]["status"]["id"]
+
+
 def deletion_ids(topic: DataFrame) -> DataFrame:
     """Distinct post ids named by deletion notices in the topic."""
     doc = decode_utf8(F.col("value"))

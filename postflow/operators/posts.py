@@ -19,8 +19,9 @@ POST_COLUMNS = [f.name for f in schemas.POSTS.fields]
 
 def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every valid deep post record of the topic with the posts-table fields
-    (not deduplicated), plus ``urls`` (expanded URLs) for link reports and
-    ``joined_hashtags`` (the flat row's hashtag string) for rule matching."""
+    (not deduplicated), plus ``urls`` (expanded URLs) for link reports,
+    ``joined_hashtags`` (the flat row's hashtag string) for rule matching and
+    ``source`` (the posting client) for client reports."""
     keep = list(keep or ["partition", "offset"])
     decoded = topic.select(*keep, decode_utf8(F.col("value")).alias("doc"))
     p = parse_json(decoded, schemas.POSTS_PARSE, keep=keep)
@@ -41,6 +42,7 @@ def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.from_json(F.col("retweeted_status"), _RETWEET)["id"].alias("retweet_of_id"),
         F.filter(F.transform(urls, lambda u: u["expanded_url"]), lambda u: u.isNotNull()).alias("urls"),
         concat_hashtags(F.col("entities.hashtags")).alias("joined_hashtags"),
+        "source",
         *[c for c in keep],
     )
 

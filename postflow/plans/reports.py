@@ -101,3 +101,13 @@ def rule_match_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _rule_matches(spark, tables_dir).where(F.col("post_time").isNotNull())
     return m.groupBy("rule_id", utc_day(F.col("post_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_authors"))
+
+
+def source_app_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and authors per posting client."""
+    return A.source_app_counts(_posts(spark, tables_dir, ["user_id"], extra=["source"]))
+
+
+def author_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per author and UTC hour of day."""
+    return A.author_hourly_profile(_posts(spark, tables_dir, ["user_id", "post_time"]))

@@ -12,6 +12,8 @@ from postflow.functions.time import post_time_from_ms, utc_hour
 from postflow.operators import delivery as D
 from postflow.operators import maintenance as M
 from postflow.operators import parse as P
+from postflow.operators.maintenance import deleted_id
+from postflow.operators.posts import build_posts
 from postflow.operators import transforms as X
 from postflow.plans import loads as L
 from postflow.sources.sinks import Table
@@ -148,3 +150,15 @@ def control_notice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = n.select(utc_hour(F.col("timestamp")).alias("hour"), "kind",
                  F.when(F.col("kind") == "limit", track).alias("track"))
     return n.groupBy("hour", "kind").agg(F.count(F.lit(1)).alias("n"), F.sum("track").alias("tracked"))
+
+
+def deletion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after posting each deletion notice arrived, and whether the
+    deleted post was ever delivered."""
+    t = _topic(spark, tables_dir)
+    k = P.classify(t, keep=["topic", "partition", "offset", "timestamp", "value"])
+    n = D.distinct_records(k.where(F.col("kind") == "delete"))
+    n = n.select("partition", "offset", "timestamp", deleted_id(F.col("value")).alias("deleted_id"))
+    n = n.where(F.col("deleted_id").isNotNull())
+    posts = build_posts(t, columns=["post_time"])
+    return D.deletion_lag(n, posts)

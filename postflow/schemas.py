@@ -53,6 +53,7 @@ FLAT_REQUIRED = ["id", "text", "userId", "hashtags"]
 
 POSTS_PARSE = T.StructType(BASIC.fields + [
     T.StructField("lang", T.StringType()),
+    T.StructField("source", T.StringType()),
     T.StructField("in_reply_to_status_id", T.LongType()),
     T.StructField("retweeted_status", T.StringType()),
     T.StructField("user", T.StructType(USER.fields + [

@@ -190,6 +190,7 @@ def posts(folder):
             "urls": [u2.get("expanded_url") for u2 in urls
                      if isinstance(u2, dict) and isinstance(u2.get("expanded_url"), str)],
             "joined": flat(d)[5],
+            "obj": o,
         })
     return out
 

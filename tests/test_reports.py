@@ -214,3 +214,26 @@ def test_rule_match_daily_counts(spark, tables):
             c[(r, p["post_time"].date())].append(p["user_id"])
     expect_keyed(R.rule_match_daily_counts(spark, tables), ["rule_id", "day"], ["n_posts", "n_authors"],
                  {k: (len(v), len(set(v))) for k, v in c.items()})
+
+
+def test_source_app_counts(spark, tables):
+    per = collections.defaultdict(list)
+    for p in B.posts(tables):
+        src = B.as_text(p["obj"].get("source"))
+        per[_app(src)].append(p["user_id"])
+    expect_keyed(R.source_app_counts(spark, tables), ["app"], ["n_posts", "n_authors"],
+                 {(k,): (len(v), len(set(v))) for k, v in per.items()})
+
+
+def _app(src):
+    import re
+    if src is None:
+        return None
+    m = re.search(r"<a[^>]*>(.*?)</a>", src)
+    return m.group(1) if m and m.group(1) != "" else src.strip(" ")
+
+
+def test_author_hourly_profile(spark, tables):
+    c = collections.Counter((p["user_id"], p["post_time"].hour) for p in B.posts(tables) if p["post_time"] is not None)
+    expect_keyed(R.author_hourly_profile(spark, tables), ["user_id", "hour_of_day"], ["n_posts"],
+                 {k: (v,) for k, v in c.items()})

@@ -193,3 +193,21 @@ def test_control_notice_counts(spark, tables):
     exp = {key: (len(v), sum(x for x in v if x is not None) if any(x is not None for x in v) else None)
            for key, v in per.items()}
     expect_keyed(U.control_notice_counts(spark, tables), ["hour", "kind"], ["n", "tracked"], exp)
+
+
+def test_deletion_lag(spark, tables):
+    posts = {p["id"]: p["post_time"] for p in B.posts(tables)}
+    seen = {}
+    for r in B.topic_records(tables):
+        if B.kind(r["doc"]) != "delete" or not isinstance(r["obj"]["delete"], dict):
+            continue
+        st = r["obj"]["delete"].get("status")
+        i = B.as_long(st.get("id")) if isinstance(st, dict) else None
+        if i is not None:
+            seen[(r["topic"], r["partition"], r["offset"])] = (r, i)
+    exp = {}
+    for r, i in seen.values():
+        t = posts.get(i)
+        lag = None if t is None else (r["timestamp"] - t) // dt.timedelta(milliseconds=1)
+        exp[(r["partition"], r["offset"])] = (i, i in posts, lag)
+    expect_keyed(U.deletion_lag(spark, tables), ["partition", "offset"], ["deleted_id", "post_found", "lag_ms"], exp)
