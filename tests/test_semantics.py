@@ -27,7 +27,7 @@ def post(i, text, tags, uid=1, loc="italy", ts="783286726837"):
                        "entities": {"hashtags": tags}})
 
 
-# The three example inputs of the original project's tests.
+# Three small made-up posts: the second and third mention the keyword, none has the hashtag.
 EXAMPLES = [
     (1, "not containing keyword", "783286726837", 1, "italy", ["{test1}", "{sustainability}"]),
     (2, "this is TWITTER uppercase", "783286726838", 2, "italy", ["{test2}"]),
@@ -41,12 +41,12 @@ def test_keyword_filter_example(spark):
                                       (3, "this is twitter lowercase", "783286726839")])
 
 
-def test_deep_example_as_written_gives_no_rows(spark):
+def test_deep_load_without_hashtag_gives_no_rows(spark):
     t = topic(spark, [post(i, x, h, u, loc, ts) for i, x, ts, u, loc, h in EXAMPLES])
     assert L.deep_rows(t).count() == 0
 
 
-def test_deep_example_corrected(spark):
+def test_deep_load_with_hashtag_keeps_the_post(spark):
     rows = list(EXAMPLES)
     rows[2] = rows[2][:5] + (["{test3}", "{elonmusk}"],)
     t = topic(spark, [post(i, x, h, u, loc, ts) for i, x, ts, u, loc, h in rows])
@@ -54,7 +54,7 @@ def test_deep_example_corrected(spark):
                                       "{test3}{elonmusk}")])
 
 
-def test_mapper_example(spark):
+def test_flattening_joins_hashtags(spark):
     t = topic(spark, [post(1, "test", ["{ok}", "{ko}"], 1, "italy", "21212121")])
     expect_multiset(L.flat_rows(t), [(1, "test", "21212121", 1, "italy", "{ok}{ko}")])
 
