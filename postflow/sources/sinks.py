@@ -12,12 +12,34 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker)."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 @dataclass
 class Table:
     """A result table.
 
     ``path`` names a Parquet table folder. ``url`` plus ``name`` name a JDBC
     table; ``options`` carries driver, user, password, batchsize and so on.
+
+    A folder table keeps numbered versions (``v=0``, ``v=1``, ...). Appends
+    go to the current version; ``replace`` writes the new content as the
+    next version, and readers take the newest committed one. Nothing is
+    deleted, so a failed replace leaves the previous version in place and
+    old versions can be expired by a separate clean-up.
     """
 
     path: str | None = None
@@ -32,25 +54,49 @@ class Table:
     def _jdbc_opts(self) -> dict:
         return {"url": self.url, "dbtable": self.name, **self.options}
 
+    def _version_path(self, v: int) -> str:
+        return f"{self.path.rstrip('/')}/v={v}"
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        fs, p = _fs_path(spark, self.path)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v="):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def current_version(self, spark: SparkSession) -> int | None:
+        """The newest committed version, if any."""
+        for v in reversed(self._versions(spark)):
+            if committed(spark, self._version_path(v)):
+                return v
+        return None
+
     def append(self, df: DataFrame) -> None:
         """Append rows, creating the table when it does not exist."""
         if self.is_jdbc:
             df.write.format("jdbc").options(**self._jdbc_opts()).mode("append").save()
-        else:
-            df.write.mode("append").parquet(self.path)
+            return
+        v = self.current_version(df.sparkSession)
+        df.write.mode("append").parquet(self._version_path(0 if v is None else v))
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole content. ``df`` may read this same table: it is
         first materialised with a reliable checkpoint in the shared checkpoint
         folder, which cuts its lineage to the old files."""
         from postflow.config import ensure_checkpoint_dir
-        ensure_checkpoint_dir(df.sparkSession)
+        spark = df.sparkSession
+        ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
         if self.is_jdbc:
             df.write.format("jdbc").options(**self._jdbc_opts()).option("truncate", "true") \
                 .mode("overwrite").save()
-        else:
-            df.write.mode("overwrite").parquet(self.path)
+            return
+        versions = self._versions(spark)
+        df.write.mode("errorifexists").parquet(self._version_path(versions[-1] + 1 if versions else 0))
 
     def read(self, spark: SparkSession, schema=None, partition_column: str | None = None,
              num_partitions: int | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
@@ -64,10 +110,15 @@ class Table:
                      .option("lowerBound", str(lo)).option("upperBound", str(hi))
                      .option("numPartitions", str(num_partitions or 8)))
             return r.load()
+        v = self.current_version(spark)
         r = spark.read
         if schema is not None:
             r = r.schema(schema)
-        return r.parquet(self.path)
+        if v is None:
+            if schema is None:
+                raise FileNotFoundError(f"no committed version of the table at {self.path}")
+            return spark.createDataFrame([], schema)
+        return r.parquet(self._version_path(v))
 
     def exists(self, spark: SparkSession) -> bool:
         if self.is_jdbc:
@@ -76,10 +127,7 @@ class Table:
                 return True
             except Exception:
                 return False
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return self.current_version(spark) is not None
 
 
 def derby_url(folder: str) -> str:

@@ -116,8 +116,8 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
 
     Rows are stored with their record key (topic, partition, offset), so the
     rows and the record of what was processed are one write. Each batch
-    skips records already in the table; a replayed batch overwrites its own
-    folder. Reruns with a new checkpoint therefore add nothing old.
+    skips records already in the table, and a replayed batch whose folder is
+    committed is skipped. Reruns with a new checkpoint therefore add nothing old.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession

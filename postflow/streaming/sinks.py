@@ -1,9 +1,11 @@
 """Streaming sinks built on ``foreachBatch``.
 
-A micro-batch is written to its own folder ``_batch=<id>`` with overwrite.
-When a batch is replayed after a failure it replaces its own earlier output,
-so the table holds every batch exactly once even though ``foreachBatch`` is
-at-least-once. Reading the table folder sees all batches.
+A micro-batch is written to its own folder ``_batch=<id>``. When a batch is
+replayed after a failure and its folder is already committed, the write is
+skipped, so the table holds every batch once even though ``foreachBatch`` is
+at-least-once; a failed write leaves only Spark's temporary files, which
+readers ignore, and the replay writes the batch. Reading the table folder
+sees all batches.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ class BatchTable:
         return os.path.join(self.path, f"_batch={batch_id}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        from postflow.sources.sinks import committed
+        target = self.batch_path(batch_id)
+        if committed(df.sparkSession, target):
+            return
+        df.write.mode("append").parquet(target)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches, with their ``_batch`` number; an empty frame of
