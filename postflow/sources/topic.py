@@ -25,18 +25,45 @@ def _file_source(path: str) -> tuple[str, dict]:
     return path, {}
 
 
-def read_topic(spark: SparkSession, path: str | None = None, *, kafka: dict | None = None,
-               topic: str | None = None) -> DataFrame:
-    """Everything the topic retains, as a table.
+def kafka_source_options(topic: str, kafka: dict, *, batch: bool,
+                         starting_offsets: dict | str | None = None,
+                         max_offsets_per_trigger: int | None = None) -> dict:
+    """Options for Spark's Kafka source on ``topic``.
 
-    ``kafka`` holds broker options (``kafka.bootstrap.servers`` and so on); the
-    batch read then spans earliest to latest offsets. Otherwise ``path`` is a
-    Parquet export of the topic.
+    A batch read spans earliest to latest offsets. ``starting_offsets`` is
+    'earliest', 'latest' or a ``{partition: offset}`` map; records at or above
+    each offset are read. Caller options (brokers, security) come last.
     """
+    opts = {"subscribe": topic, "startingOffsets": "earliest"}
+    if batch:
+        opts["endingOffsets"] = "latest"
+    if isinstance(starting_offsets, dict):
+        opts["startingOffsets"] = json.dumps({topic: {str(p): int(o) for p, o in sorted(starting_offsets.items())}})
+    elif starting_offsets:
+        opts["startingOffsets"] = starting_offsets
+    if max_offsets_per_trigger and not batch:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    opts.update(kafka)
+    return opts
+
+
+def kafka_sink_options(topic: str | None, kafka: dict) -> dict:
+    """Options for Spark's Kafka sink: every record acknowledged by all
+    in-sync replicas, no key. With ``topic`` None each row's ``topic``
+    column names its topic."""
+    opts = {"kafka.acks": "all"}
+    if topic is not None:
+        opts["topic"] = topic
+    opts.update(kafka)
+    return opts
+
+
+def read_topic(spark: SparkSession, path: str | None = None, *, kafka: dict | None = None,
+               topic: str | None = None) -> DataFrame:
+    """Everything the topic retains, as a table: Kafka when ``kafka`` holds
+    broker options, else the Parquet export at ``path``."""
     if kafka is not None:
-        opts = {"subscribe": topic, "startingOffsets": "earliest", "endingOffsets": "latest"}
-        opts.update(kafka)
-        return spark.read.format("kafka").options(**opts).load()
+        return spark.read.format("kafka").options(**kafka_source_options(topic, kafka, batch=True)).load()
     return spark.read.parquet(path)
 
 
@@ -46,21 +73,13 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, kafka: di
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The topic as an unbounded stream.
 
-    On Kafka, ``starting_offsets`` is either 'earliest'/'latest' or a
-    ``{partition: offset}`` map for ``topic``; records at or above the offset
-    are read. For a Parquet export the stream starts with the files present
-    and picks up new files as they land.
+    On Kafka the stream starts at ``starting_offsets``. For a Parquet export
+    the stream starts with the files present and picks up new files as they
+    land.
     """
     if kafka is not None:
-        opts = {"subscribe": topic, "startingOffsets": "earliest"}
-        if isinstance(starting_offsets, dict):
-            opts["startingOffsets"] = json.dumps(
-                {topic: {str(p): int(o) for p, o in starting_offsets.items()}})
-        elif starting_offsets:
-            opts["startingOffsets"] = starting_offsets
-        if max_offsets_per_trigger:
-            opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
-        opts.update(kafka)
+        opts = kafka_source_options(topic, kafka, batch=False, starting_offsets=starting_offsets,
+                                    max_offsets_per_trigger=max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
     folder, opts = _file_source(path)
     reader = spark.readStream.schema(TOPIC).options(**opts)

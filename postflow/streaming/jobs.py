@@ -27,6 +27,7 @@ from postflow.operators import transforms as X
 from postflow.operators.maintenance import apply_deletions, deletion_ids
 from postflow.plans import loads as L
 from postflow.sources.sinks import Table
+from postflow.sources.topic import kafka_sink_options
 from postflow.streaming.sinks import MISSING_TABLE, BatchTable
 
 LATENESS = "48 hours"
@@ -353,7 +354,7 @@ def landing_ingest(spark: SparkSession, landing: str, checkpoint: str, *, lang:
     lines = spark.readStream.option("lineSep", "\n").text(landing)
     records = L.topic_records(L.forward_lines(lines, lang, rate), topic_name)
     if kafka is not None:
-        w = records.select("value").writeStream.format("kafka").options(**{"kafka.acks": "all", **kafka})
+        w = records.select("value").writeStream.format("kafka").options(**kafka_sink_options(topic_name, kafka))
     else:
         out = records.select("key", "value", "topic", F.lit(None).cast("int").alias("partition"),
                              F.lit(None).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
