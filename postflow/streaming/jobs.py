@@ -87,10 +87,12 @@ def from_offsets(topic: DataFrame, starts: dict[int, int]) -> DataFrame:
     ``starting_offsets`` to the source instead."""
     if not starts:
         return topic
-    start = F.lit(None).cast("long")
-    for part, off in starts.items():
-        start = F.when(F.col("partition") == F.lit(part), F.lit(off)).otherwise(start)
-    return topic.where(start.isNull() | (F.col("offset") >= start))
+    # Plain comparisons joined by OR, so the file source can push them into
+    # the Parquet scan and skip row groups below the committed offsets.
+    cond = ~F.col("partition").isin(*starts)
+    for part, off in sorted(starts.items()):
+        cond = cond | ((F.col("partition") == F.lit(part)) & (F.col("offset") >= F.lit(off)))
+    return topic.where(cond)
 
 
 def resume_stream(topic: DataFrame, rows: Callable[[DataFrame], DataFrame], table: BatchTable,
