@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 from postflow import schemas
 from postflow.functions.hashtags import concat_hashtags, tag_names
@@ -10,10 +10,6 @@ from postflow.functions.payload import decode_utf8
 from postflow.functions.time import post_time_from_ms
 from postflow.operators.parse import parse_json
 
-_MENTIONS = T.ArrayType(T.StructType([T.StructField("id", T.LongType())]))
-_URLS = T.ArrayType(T.StructType([T.StructField("expanded_url", T.StringType())]))
-_RETWEET = T.StructType([T.StructField("id", T.LongType())])
-
 POST_COLUMNS = [f.name for f in schemas.POSTS.fields]
 
 
@@ -27,8 +23,8 @@ def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     p = parse_json(decoded, schemas.POSTS_PARSE, keep=keep)
     p = p.where(F.col("id").isNotNull() & F.col("text").isNotNull()
                 & F.col("user.id").isNotNull() & F.col("entities.hashtags").isNotNull())
-    mentions = F.from_json(F.col("entities.user_mentions"), _MENTIONS)
-    urls = F.from_json(F.col("entities.urls"), _URLS)
+    mentions = F.col("entities.user_mentions")
+    urls = F.col("entities.urls")
     return p.select(
         "id",
         F.col("user.id").alias("user_id"),
@@ -39,7 +35,7 @@ def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
         tag_names(F.col("entities.hashtags")).alias("tags"),
         F.filter(F.transform(mentions, lambda m: m["id"]), lambda i: i.isNotNull()).alias("mention_ids"),
         F.col("in_reply_to_status_id").alias("reply_to_id"),
-        F.from_json(F.col("retweeted_status"), _RETWEET)["id"].alias("retweet_of_id"),
+        F.col("retweeted_status.id").alias("retweet_of_id"),
         F.filter(F.transform(urls, lambda u: u["expanded_url"]), lambda u: u.isNotNull()).alias("urls"),
         concat_hashtags(F.col("entities.hashtags")).alias("joined_hashtags"),
         "source",

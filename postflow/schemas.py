@@ -7,9 +7,9 @@ BASIC, DEEP and FLAT are the three post shapes the loaders work with:
 * FLAT: DEEP flattened to six scalar columns, the layout of the deep table.
 
 POSTS_PARSE is DEEP widened with the extra fields the analytic posts table
-needs. The extra fields are read as raw JSON text (STRING) and parsed on their
-own afterwards, so a dirty extra field can never change whether a record is a
-valid deep post.
+needs. Spark's JSON reader keeps partial results, so a wrongly typed extra
+field is null on its own and never changes whether a record is a valid deep
+post (the tests check this field by field).
 """
 
 from pyspark.sql import types as T
@@ -55,13 +55,13 @@ POSTS_PARSE = T.StructType(BASIC.fields + [
     T.StructField("lang", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("in_reply_to_status_id", T.LongType()),
-    T.StructField("retweeted_status", T.StringType()),
+    T.StructField("retweeted_status", T.StructType([T.StructField("id", T.LongType())])),
     T.StructField("user", T.StructType(USER.fields + [
         T.StructField("screen_name", T.StringType()),
     ])),
     T.StructField("entities", T.StructType(ENTITIES.fields + [
-        T.StructField("user_mentions", T.StringType()),
-        T.StructField("urls", T.StringType()),
+        T.StructField("user_mentions", T.ArrayType(T.StructType([T.StructField("id", T.LongType())]))),
+        T.StructField("urls", T.ArrayType(T.StructType([T.StructField("expanded_url", T.StringType())]))),
     ])),
 ])
 

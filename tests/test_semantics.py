@@ -164,3 +164,27 @@ def test_deep_plan_parses_once_without_shuffle_or_python(spark, data_root):
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+# Made-up posts whose extra fields have wrong JSON types.
+WRONG_EXTRAS = [5, "x", [1, 2], {"id": "q"}, [{"id": "q"}], [["n"]], None, True]
+
+
+@pytest.mark.parametrize("field", ["retweeted_status", "in_reply_to_status_id", "user.screen_name",
+                                   "entities.user_mentions", "entities.urls", "lang", "source"])
+def test_wrong_extra_fields_do_not_change_validity(spark, field):
+    import json
+    from postflow.operators.posts import build_posts
+    payloads = []
+    for i, v in enumerate(WRONG_EXTRAS):
+        d = {"id": i, "text": "t", "user": {"id": 1, "screen_name": "s"},
+             "entities": {"hashtags": ["a"], "user_mentions": [{"id": 2}], "urls": []}}
+        if "." in field:
+            a, b = field.split(".")
+            d[a][b] = v
+        else:
+            d[field] = v
+        payloads.append(json.dumps(d))
+    t = topic(spark, payloads)
+    assert L.flat_rows(t).count() == len(WRONG_EXTRAS)
+    assert build_posts(t).count() == len(WRONG_EXTRAS)
