@@ -8,6 +8,8 @@ so streaming jobs can load it and score each micro-batch the same way.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +17,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.sql import DataFrame, functions as F, types as T
 
 LABELS = ["negative", "neutral", "positive"]
+ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def normalized_labels(labels: DataFrame) -> DataFrame:
@@ -66,7 +69,15 @@ def train(texts: DataFrame, labels: DataFrame) -> PipelineModel:
     """Fit on posts whose id is not held out (id mod 5 != 0). ``texts`` has
     (id, text); ``labels`` has (post_id, label)."""
     data = texts.join(labels.withColumnRenamed("post_id", "id"), "id").where(~is_held_out(F.col("id")))
-    return build_pipeline().fit(data.select("text", "label"))
+    data = data.select("text", "label").persist()
+    # Each optimiser step is a Spark job over the training set; partitions
+    # sized to the row count keep small label sets from paying per-task
+    # overhead on every step.
+    n = data.count()
+    data = data.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
+    model = build_pipeline().fit(data)
+    data.unpersist()
+    return model
 
 
 def score(model: PipelineModel, texts: DataFrame, keep: list[str] | None = None) -> DataFrame:
