@@ -35,6 +35,9 @@ def spark():
     s.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+SCALES = os.environ.get("POSTFLOW_TEST_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def tables(request, data_root):
     return os.path.join(data_root, request.param)
