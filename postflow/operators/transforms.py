@@ -7,9 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, functions as F
 
 from postflow import schemas
+from postflow.functions.shipping import ship_by_value
 from postflow.functions.hashtags import concat_hashtags
 from postflow.functions.text import contains_keyword
 
+ship_by_value(__name__)
+
 DEFAULT_KEYWORD = "twitter"
 DEFAULT_HASHTAG = "elonmusk"
 
@@ -77,6 +80,29 @@ def apply_mapper(df: DataFrame, mapper: Callable[[DataFrame], DataFrame],
     return out.select(*schemas.FLAT_COLUMNS, *keep)
 
 
+def pandas_mapper(fn: Callable) -> Callable[[DataFrame], DataFrame]:
+    """Turn a Python function on pandas batches into a DEEP -> FLAT mapper.
+
+    ``fn`` receives a pandas DataFrame with columns id, text, timestamp_ms,
+    user_id, user_location and hashtags (a list per row) and returns one with
+    the FLAT columns. Batches travel through Arrow with ``mapInPandas``; use
+    this only for logic the column functions cannot express.
+    """
+    flat_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FLAT.fields)
+
+    def run(batches):
+        for b in batches:
+            yield fn(b)[schemas.FLAT_COLUMNS]
+
+    def mapper(df: DataFrame) -> DataFrame:
+        inputs = df.select("id", "text", "timestamp_ms", F.col("user.id").alias("user_id"),
+                           F.col("user.location").alias("user_location"),
+                           F.col("entities.hashtags").alias("hashtags"))
+        return inputs.mapInPandas(run, flat_ddl)
+
+    return mapper
+
+
 def lowercase_hashtags_mapper(df: DataFrame) -> DataFrame:
     """A mapper that lower-cases each hashtag element before joining; it is
     otherwise the standard flattening."""

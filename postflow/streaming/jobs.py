@@ -27,6 +27,7 @@ from postflow.operators import transforms as X
 from postflow.operators.maintenance import apply_deletions, deletion_ids
 from postflow.plans import loads as L
 from postflow.sources.sinks import Table
+from postflow.sources.landing import read_landing_stream
 from postflow.sources.topic import kafka_sink_options
 from postflow.streaming.sinks import MISSING_TABLE, BatchTable
 
@@ -353,7 +354,7 @@ def landing_ingest(spark: SparkSession, landing: str, checkpoint: str, *, lang:
     """Forward new landing files to the topic as they appear. The file
     source records processed files in the checkpoint, so each file is read
     once across restarts; files present at start are included."""
-    lines = spark.readStream.option("lineSep", "\n").text(landing)
+    lines = read_landing_stream(spark, landing)
     records = L.topic_records(L.forward_lines(lines, lang, rate), topic_name)
     if kafka is not None:
         w = records.select("value").writeStream.format("kafka").options(**kafka_sink_options(topic_name, kafka))

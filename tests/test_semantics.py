@@ -188,3 +188,25 @@ def test_wrong_extra_fields_do_not_change_validity(spark, field):
     t = topic(spark, payloads)
     assert L.flat_rows(t).count() == len(WRONG_EXTRAS)
     assert build_posts(t).count() == len(WRONG_EXTRAS)
+
+
+def test_pandas_mapper_matches_column_mapper(spark, data_root):
+    def lower_tags(pdf):
+        out = pdf.rename(columns={"user_id": "userId", "user_location": "userLocation"})
+        out["hashtags"] = [None if h is None else "".join("null" if x is None else x.lower() for x in h)
+                           for h in pdf["hashtags"]]
+        return out
+
+    t = topic(spark, [post(1, "twitter", ["ElonMusk", None]), post(2, "twitter", ["x"]), post(3, "no", ["elonmusk"])])
+    got = L.deep_rows(t, mapper=X.pandas_mapper(lower_tags))
+    expect_multiset(got, [tuple(r) for r in L.deep_rows(t, mapper=X.lowercase_hashtags_mapper).collect()])
+    assert got.count() == 1
+
+
+def test_landing_reader_keeps_carriage_returns(spark):
+    from postflow.sources.landing import read_landing
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(os.path.join(folder, "feed-1.jsonl"), "w", encoding="utf-8", newline="") as f:
+        f.write('﻿{"id": 1, "lang": "en"}\r\n\n{"delete": {}}\r\n{"id": 2, "lang": "fr"}\n')
+    lines = read_landing(spark, folder)
+    assert [r["value"] for r in L.forward_lines(lines, "en").collect()] == ['{"id": 1, "lang": "en"}']
