@@ -5,11 +5,9 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import expect_multiset
 from postflow import schemas
-from postflow.operators import parse as P
 from postflow.operators import transforms as X
 from postflow.plans import loads as L
 from postflow.sources.sinks import DERBY_OPTIONS, Table, derby_url
