@@ -65,3 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(work_dir(spark), "checkpoints"))
+
+
+JDBC_PREFIX = "spark.postflow.jdbc."
+
+
+def jdbc_settings(spark: SparkSession) -> dict | None:
+    """JDBC connection options from the session (``spark.postflow.jdbc.url``,
+    ``.driver``, ``.user``, ``.password`` and any other option), or None."""
+    opts = {k[len(JDBC_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_PREFIX)}
+    return opts if "url" in opts else None

@@ -208,3 +208,16 @@ def test_landing_reader_keeps_carriage_returns(spark):
         f.write('﻿{"id": 1, "lang": "en"}\r\n\n{"delete": {}}\r\n{"id": 2, "lang": "fr"}\n')
     lines = read_landing(spark, folder)
     assert [r["value"] for r in L.forward_lines(lines, "en").collect()] == ['{"id": 1, "lang": "en"}']
+
+
+def test_database_table_from_session_settings(spark):
+    folder = tempfile.mkdtemp(prefix="derby-conf-")
+    spark.conf.set("spark.postflow.jdbc.url", derby_url(os.path.join(folder, "db")))
+    spark.conf.set("spark.postflow.jdbc.driver", DERBY_OPTIONS["driver"])
+    try:
+        t = L.database_table(spark, "t1")
+        assert t.url.endswith(";create=true") and t.options == {"driver": DERBY_OPTIONS["driver"]}
+    finally:
+        spark.conf.unset("spark.postflow.jdbc.url")
+        spark.conf.unset("spark.postflow.jdbc.driver")
+    assert L.database_table(spark, "t2").url.startswith("jdbc:derby:")
