@@ -40,20 +40,38 @@ def with_delay(df: DataFrame) -> DataFrame:
     return df.withColumn("delay_ms", F.unix_millis("timestamp") - F.unix_millis("post_time"))
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, qs: dict[str, float], bucket: int = 1000) -> DataFrame:
     """Exact nearest-rank quantiles per group: the smallest value with at
     least q of the group's values at or below it.
 
-    Values are first counted per (group, value), which collapses repeats
-    map-side; the running counts then run over distinct values only.
+    Two passes keep every step small: a histogram of ``bucket``-wide value
+    ranges per group locates the range holding each target rank, then only
+    the values in those ranges are counted and ranked. Both passes aggregate
+    map-side; the windows run over histogram bins, never over rows.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = counts.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-        .withColumn("n", F.sum("c").over(Window.partitionBy(group)))
-    aggs = [F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * F.lit(q)), F.col(value))).alias(name)
-            for name, q in qs.items()]
-    return cum.groupBy(group).agg(F.max("n").alias("n"), *aggs, F.max(value).alias("__max"))
+    from postflow.config import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    d = df.select(group, value, F.floor(F.col(value) / F.lit(bucket)).alias("__b")).checkpoint(eager=True)
+    hist = d.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("c"), F.max(value).alias("__max"))
+    w = Window.partitionBy(group).orderBy("__b")
+    hist = (hist.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("n", F.sum("c").over(Window.partitionBy(group))))
+    targets = None
+    for name, q in qs.items():
+        rank = F.greatest(F.ceil(F.col("n") * F.lit(q)), F.lit(1))
+        t = hist.where((F.col("cum") >= rank) & (F.col("cum") - F.col("c") < rank)).select(
+            group, F.lit(name).alias("q"), "__b", (rank - (F.col("cum") - F.col("c"))).alias("r"))
+        targets = t if targets is None else targets.unionByName(t)
+    # Second pass: values of the target bins only, ranked within their bin.
+    bins = targets.select(group, "__b").distinct()
+    vals = d.join(bins, [group, "__b"], "left_semi").groupBy(group, "__b", value).agg(F.count(F.lit(1)).alias("c"))
+    wb = Window.partitionBy(group, "__b").orderBy(value)
+    vals = vals.withColumn("cum", F.sum("c").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+    picked = targets.join(vals, [group, "__b"]).where(
+        (F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("c") < F.col("r"))).select(group, "q", value)
+    wide = picked.groupBy(group).pivot("q", list(qs)).agg(F.first(value))
+    totals = hist.groupBy(group).agg(F.max("n").alias("n"), F.max("__max").alias("__max"))
+    return totals.join(wide, group).select(group, "n", *list(qs), "__max")
 
 
 def latency_stats(records: DataFrame) -> DataFrame:

@@ -221,3 +221,21 @@ def test_database_table_from_session_settings(spark):
         spark.conf.unset("spark.postflow.jdbc.url")
         spark.conf.unset("spark.postflow.jdbc.driver")
     assert L.database_table(spark, "t2").url.startswith("jdbc:derby:")
+
+
+def test_exact_quantiles_match_nearest_rank(spark):
+    import random
+    from brute import percentile_nearest_rank
+    from postflow.operators.delivery import exact_quantiles
+    rnd = random.Random(7)
+    rows = []
+    for g in range(5):
+        for _ in range(rnd.randint(1, 400)):
+            rows.append((g, rnd.choice([rnd.randint(-5000, 5000), rnd.randint(0, 3) * 1000, 999, 1000, -1])))
+    df = spark.createDataFrame(rows, "g int, v bigint")
+    got = {r["g"]: r for r in exact_quantiles(df, "g", "v", {"p50": 0.5, "p95": 0.95, "p1": 0.01}).collect()}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g]
+        assert got[g]["n"] == len(vals) and got[g]["__max"] == max(vals)
+        for name, q in [("p50", 0.5), ("p95", 0.95), ("p1", 0.01)]:
+            assert got[g][name] == percentile_nearest_rank(vals, q), (g, name)
