@@ -7,6 +7,7 @@ shared file system.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,3 +140,12 @@ def derby_url(folder: str) -> str:
 
 
 DERBY_OPTIONS = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
+
+
+def embedded_derby_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """A table in an embedded Derby database under ``folder`` (one JVM only:
+    local mode and tests). Derby's log goes to the same folder."""
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file",
+                                                         os.path.join(local, "derby.log"))
+    return Table(url=derby_url(os.path.join(local, "db")), name=name, options=dict(DERBY_OPTIONS))

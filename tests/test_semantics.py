@@ -10,7 +10,7 @@ from helpers import expect_multiset
 from postflow import schemas
 from postflow.operators import transforms as X
 from postflow.plans import loads as L
-from postflow.sources.sinks import DERBY_OPTIONS, Table, derby_url
+from postflow.sources.sinks import DERBY_OPTIONS, derby_url, embedded_derby_table
 
 
 def topic(spark, payloads):
@@ -145,8 +145,7 @@ def test_missing_rows_ignores_multiplicity(spark):
 
 
 def test_jdbc_table_round_trip(spark):
-    folder = tempfile.mkdtemp(prefix="derby-")
-    table = Table(url=derby_url(os.path.join(folder, "db")), name="deep_status", options=dict(DERBY_OPTIONS))
+    table = embedded_derby_table(spark, tempfile.mkdtemp(prefix="derby-"), "deep_status")
     rows = [(2**62, "tëxt ✓", None, 7, None, '{"text":"a"}'), (1, "b", "1", 2, "x", "")]
     df = spark.createDataFrame(rows, schemas.FLAT)
     table.append(df)
