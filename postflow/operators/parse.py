@@ -37,14 +37,11 @@ def parse_json(df: DataFrame, schema: T.StructType, doc: str = "doc", keep: list
     return df.select(*keep, F.inline(F.array(filled)))
 
 
-def _field(name: str) -> Column:
-    return F.col(name)
-
-
 def required_present(required: list[str]) -> Column:
+    """True when every field in ``required`` (dotted for nested) is non-null."""
     cond = F.lit(True)
     for name in required:
-        cond = cond & _field(name).isNotNull()
+        cond = cond & F.col(name).isNotNull()
     return cond
 
 
@@ -104,18 +101,15 @@ def deep_with_reason(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Deep parse of every record with ``reason``: null for a valid deep post,
     else the first reason in INVALID_REASONS that applies. ``doc`` is kept."""
     keep = list(keep or [])
-    decoded = df.select(*keep, F.col("value").isNull().alias("__null"),
-                        (F.length(F.col("value")) == 0).alias("__empty"),
+    decoded = df.select(*keep, (F.col("value").isNull() | (F.length(F.col("value")) == 0)).alias("__empty"),
                         decode_utf8(F.col("value")).alias("doc"))
-    parsed = decoded.select("*", payload_kind(F.col("doc")).alias("kind"),
-                            F.from_json(F.col("doc"), schemas.DEEP).alias("__p"))
-    parsed = parsed.select(*keep, "__null", "__empty", "doc", "kind", F.inline(F.array(F.coalesce(
-        F.col("__p"), F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DEEP.fields])))))
-    reason = (F.when(F.col("__null") | F.col("__empty"), "empty")
+    decoded = decoded.withColumn("kind", payload_kind(F.col("doc")))
+    parsed = parse_json(decoded, schemas.DEEP, keep=keep + ["__empty", "doc", "kind"])
+    reason = (F.when(F.col("__empty"), "empty")
               .when(F.col("kind") == "malformed", "malformed")
               .when(F.col("kind").isin(*schemas.NOTICE_KINDS), "notice")
               .when(F.col("id").isNull(), "no_id")
               .when(F.col("text").isNull(), "no_text")
               .when(F.col("user.id").isNull(), "no_user_id")
               .when(F.col("entities.hashtags").isNull(), "no_hashtags"))
-    return parsed.withColumn("reason", reason).drop("__null", "__empty")
+    return parsed.withColumn("reason", reason).drop("__empty")
