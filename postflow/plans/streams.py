@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postflow import schemas
 from postflow.config import run_dir
+from postflow.operators import records as RC
 from postflow.operators import rules as R
-from postflow.plans import loads as L
 from postflow.plans.texts import train_model
 from postflow.sources.sinks import Table
 from postflow.sources.tables import read_table, table_path
-from postflow.sources.topic import read_topic_stream
+from postflow.sources.topic import publish, read_topic_stream
 from postflow.streaming import jobs as J
 from postflow.streaming.sinks import BatchTable
 
@@ -80,12 +80,12 @@ def _restart(spark: SparkSession, tables_dir: str, query_name: str, rows, ddl: s
 
 
 def job_basic_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _restart(spark, tables_dir, "basic_stream", lambda b: L.basic_rows(b),
+    return _restart(spark, tables_dir, "basic_stream", lambda b: RC.basic_rows(b),
                     "id bigint, text string, timestamp_ms string")
 
 
 def job_deep_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _restart(spark, tables_dir, "deep_stream", lambda b: L.deep_rows(b), FLAT_DDL)
+    return _restart(spark, tables_dir, "deep_stream", lambda b: RC.deep_rows(b), FLAT_DDL)
 
 
 def job_deep_replay_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def job_feed_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, "feed_to_table")
     topic_path = os.path.join(run.root, "topic")
     lines = read_table(spark, tables_dir, "feed_lines")
-    L.publish(L.topic_records(L.forward_lines(lines, "en", 1.0), "social_posts"), path=topic_path)
+    publish(RC.topic_records(RC.forward_lines(lines, "en", 1.0), "social_posts"), path=topic_path)
     table = run.table("deep_status")
     _wait(J.deep_stream(read_topic_stream(spark, topic_path), table, run.checkpoint(), available_now=True))
     return table.rows(spark, FLAT_DDL)

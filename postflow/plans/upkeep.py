@@ -12,10 +12,10 @@ from postflow.functions.time import post_time_from_ms, utc_hour
 from postflow.operators import delivery as D
 from postflow.operators import maintenance as M
 from postflow.operators import parse as P
+from postflow.operators import records as RC
+from postflow.operators import transforms as X
 from postflow.operators.maintenance import deleted_id
 from postflow.operators.posts import build_posts
-from postflow.operators import transforms as X
-from postflow.plans import loads as L
 from postflow.sources.sinks import Table
 from postflow.sources.tables import read_table
 
@@ -82,13 +82,13 @@ def apply_deletion_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deep_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the deep load's rows into a copy of the deep table by id."""
     table = _working_copy(spark, tables_dir, "deep_status")
-    incoming = L.deep_rows(_topic(spark, tables_dir), keep=["timestamp", "partition", "offset"])
+    incoming = RC.deep_rows(_topic(spark, tables_dir), keep=["timestamp", "partition", "offset"])
     table.replace(M.upsert(table.read(spark), incoming))
     return table.read(spark)
 
 
 def _valid_topic(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
-    return L.valid_deep_rows(_topic(spark, tables_dir), keep)
+    return RC.valid_deep_rows(_topic(spark, tables_dir), keep)
 
 
 def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,12 +116,12 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _line_docs(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
-    return L.landing_docs(read_table(spark, tables_dir, "feed_lines"), keep)
+    return RC.landing_docs(read_table(spark, tables_dir, "feed_lines"), keep)
 
 
 def lines_topic_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic_ids = _valid_topic(spark, tables_dir, []).select("id")
-    line_ids = L.valid_deep_docs(_line_docs(spark, tables_dir, [])).select("id")
+    line_ids = RC.valid_deep_docs(_line_docs(spark, tables_dir, [])).select("id")
     return D.source_overlap(topic_ids, line_ids)
 
 
@@ -129,7 +129,7 @@ def unified_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One FLAT row per post id over the landing files and the topic."""
     topic_flat = X.flatten_deep(_valid_topic(spark, tables_dir, ["partition", "offset"]), ["partition", "offset"])
     keep = ["file_name", "line_no"]
-    line_flat = X.flatten_deep(L.valid_deep_docs(_line_docs(spark, tables_dir, keep), keep), keep)
+    line_flat = X.flatten_deep(RC.valid_deep_docs(_line_docs(spark, tables_dir, keep), keep), keep)
     return D.unify(topic_flat, line_flat)
 
 

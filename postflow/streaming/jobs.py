@@ -25,7 +25,7 @@ from postflow.operators import rules as R
 from postflow.operators import sentiment as S
 from postflow.operators import transforms as X
 from postflow.operators.maintenance import apply_deletions, deletion_ids
-from postflow.plans import loads as L
+from postflow.operators import records as RC
 from postflow.sources.sinks import Table
 from postflow.sources.landing import read_landing_stream
 from postflow.sources.topic import kafka_sink_options
@@ -64,13 +64,13 @@ def basic_stream(topic: DataFrame, table: Table | BatchTable, checkpoint: str, k
                  available_now: bool = False) -> StreamingQuery:
     """Append keyword-matching basic posts to ``table`` micro-batch by
     micro-batch; invalid records are dropped."""
-    return _start(L.basic_rows(topic, keyword), append_to(table), checkpoint, "basic_stream", available_now)
+    return _start(RC.basic_rows(topic, keyword), append_to(table), checkpoint, "basic_stream", available_now)
 
 
 def deep_stream(topic: DataFrame, table: Table | BatchTable, checkpoint: str, keyword: str = X.DEFAULT_KEYWORD,
                 hashtag: str = X.DEFAULT_HASHTAG, available_now: bool = False) -> StreamingQuery:
     """Append flattened posts matching keyword and hashtag to ``table``."""
-    return _start(L.deep_rows(topic, keyword, hashtag), append_to(table), checkpoint, "deep_stream", available_now)
+    return _start(RC.deep_rows(topic, keyword, hashtag), append_to(table), checkpoint, "deep_stream", available_now)
 
 
 def committed_offsets(progress: DataFrame, query_name: str) -> dict[int, int]:
@@ -126,7 +126,7 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
     def run(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         records = batch.dropDuplicates(RECORD_KEY).persist()
-        rows = L.deep_rows(records, keyword, hashtag, keep=RECORD_KEY)
+        rows = RC.deep_rows(records, keyword, hashtag, keep=RECORD_KEY)
         # Offset range of this batch per partition (one row per partition),
         # pushed into the scan of stored keys so only overlapping row groups
         # are read.
@@ -168,7 +168,7 @@ def stream_with_deletions(topic: DataFrame, rows: BatchTable, tombstones: BatchT
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         tombstones.write(deletion_ids(batch), batch_id)
-        rows.write(L.deep_rows(batch, keyword, hashtag), batch_id)
+        rows.write(RC.deep_rows(batch, keyword, hashtag), batch_id)
         batch.unpersist()
 
     return _start(topic, run, checkpoint, "deep_with_deletions", available_now)
@@ -218,7 +218,7 @@ def dedupe_posts(topic: DataFrame, table: BatchTable, checkpoint: str, available
     within the lateness allowance on post time (broker time when the post
     has none)."""
     keep = ["timestamp"]
-    v = L.valid_deep_rows(topic, keep)
+    v = RC.valid_deep_rows(topic, keep)
     v = v.withColumn("event_time", F.coalesce(post_time_from_ms(F.col("timestamp_ms")), F.col("timestamp")))
     flat = X.flatten_deep(v, ["event_time"])
     d = flat.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
@@ -308,7 +308,7 @@ def late_quarantine(topic: DataFrame, late: BatchTable, main: BatchTable, checkp
     to ``late``; the others continue to the deep load into ``main``."""
     recs = distinct_records(topic)
     keep = ["partition", "offset", "timestamp"]
-    v = L.valid_deep_rows(recs, keep)
+    v = RC.valid_deep_rows(recs, keep)
     v = v.withColumn("post_time", post_time_from_ms(F.col("timestamp_ms")))
     lateness = F.unix_millis("timestamp") - F.unix_millis("post_time")
     v = v.withColumn("lateness_ms", lateness).withColumn(
@@ -340,7 +340,7 @@ def score_stream(topic: DataFrame, model_path: str, table: BatchTable, checkpoin
     model, loaded once when the query starts."""
     model = PipelineModel.load(model_path)
     recs = distinct_records(topic)
-    v = L.valid_deep_rows(recs, ["partition", "offset"])
+    v = RC.valid_deep_rows(recs, ["partition", "offset"])
     scored = S.score(model, v.select("partition", "offset", "id", "text"), keep=["partition", "offset", "id"])
     return _start(scored.select("partition", "offset", "id", "label"), append_to(table), checkpoint,
                   "sentiment_scoring", available_now)
@@ -355,7 +355,7 @@ def landing_ingest(spark: SparkSession, landing: str, checkpoint: str, *, lang:
     source records processed files in the checkpoint, so each file is read
     once across restarts; files present at start are included."""
     lines = read_landing_stream(spark, landing)
-    records = L.topic_records(L.forward_lines(lines, lang, rate), topic_name)
+    records = RC.topic_records(RC.forward_lines(lines, lang, rate), topic_name)
     if kafka is not None:
         w = records.select("value").writeStream.format("kafka").options(**kafka_sink_options(topic_name, kafka))
     else:

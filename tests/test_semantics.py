@@ -8,6 +8,7 @@ import pytest
 
 from helpers import expect_multiset
 from postflow import schemas
+from postflow.operators import records as RC
 from postflow.operators import transforms as X
 from postflow.plans import loads as L
 from postflow.sources.sinks import DERBY_OPTIONS, derby_url, embedded_derby_table
@@ -35,32 +36,32 @@ EXAMPLES = [
 
 def test_keyword_filter_example(spark):
     t = topic(spark, [post(i, x, h, u, loc, ts) for i, x, ts, u, loc, h in EXAMPLES])
-    expect_multiset(L.basic_rows(t), [(2, "this is TWITTER uppercase", "783286726838"),
+    expect_multiset(RC.basic_rows(t), [(2, "this is TWITTER uppercase", "783286726838"),
                                       (3, "this is twitter lowercase", "783286726839")])
 
 
 def test_deep_load_without_hashtag_gives_no_rows(spark):
     t = topic(spark, [post(i, x, h, u, loc, ts) for i, x, ts, u, loc, h in EXAMPLES])
-    assert L.deep_rows(t).count() == 0
+    assert RC.deep_rows(t).count() == 0
 
 
 def test_deep_load_with_hashtag_keeps_the_post(spark):
     rows = list(EXAMPLES)
     rows[2] = rows[2][:5] + (["{test3}", "{elonmusk}"],)
     t = topic(spark, [post(i, x, h, u, loc, ts) for i, x, ts, u, loc, h in rows])
-    expect_multiset(L.deep_rows(t), [(3, "this is twitter lowercase", "783286726839", 3, "france",
+    expect_multiset(RC.deep_rows(t), [(3, "this is twitter lowercase", "783286726839", 3, "france",
                                       "{test3}{elonmusk}")])
 
 
 def test_flattening_joins_hashtags(spark):
     t = topic(spark, [post(1, "test", ["{ok}", "{ko}"], 1, "italy", "21212121")])
-    expect_multiset(L.flat_rows(t), [(1, "test", "21212121", 1, "italy", "{ok}{ko}")])
+    expect_multiset(RC.flat_rows(t), [(1, "test", "21212121", 1, "italy", "{ok}{ko}")])
 
 
 @pytest.mark.parametrize("text,match", [("TWITTER", True), ("Twitterverse", True), ("twit ter", False)])
 def test_keyword_is_case_insensitive_substring(spark, text, match):
     t = topic(spark, [post(1, text, ["elonmusk"])])
-    assert (L.deep_rows(t).count() == 1) == match
+    assert (RC.deep_rows(t).count() == 1) == match
 
 
 @pytest.mark.parametrize("tags,joined,match", [
@@ -73,22 +74,22 @@ def test_keyword_is_case_insensitive_substring(spark, text, match):
 ])
 def test_hashtag_join_and_match(spark, tags, joined, match):
     t = topic(spark, [post(1, "twitter", tags)])
-    assert L.flat_rows(t).first()["hashtags"] == joined
-    assert (L.deep_rows(t).count() == 1) == match
+    assert RC.flat_rows(t).first()["hashtags"] == joined
+    assert (RC.deep_rows(t).count() == 1) == match
 
 
 def test_ids_above_2_pow_53_stay_exact(spark):
     big = 2**62 + 1
     t = topic(spark, ['{"id": %d, "text": "twitter", "user": {"id": %d}, "entities": {"hashtags": ["elonmusk"]}}'
                       % (big, big - 2)])
-    r = L.deep_rows(t).first()
+    r = RC.deep_rows(t).first()
     assert r["id"] == big and r["userId"] == big - 2
 
 
 def test_numeric_timestamp_keeps_digits_and_duplicates_stay(spark):
     p = '{"id": 5, "text": "twitter", "timestamp_ms": 1772518944500, "user": {"id": 1}, "entities": {"hashtags": ["elonmusk"]}}'
     t = topic(spark, [p, p])
-    rows = L.deep_rows(t).collect()
+    rows = RC.deep_rows(t).collect()
     assert [r["timestamp_ms"] for r in rows] == ["1772518944500", "1772518944500"]
 
 
@@ -114,27 +115,27 @@ def test_invalid_records_are_dropped_with_reasons(spark):
         payloads += ps
         reasons += [reason] * len(ps)
     t = topic(spark, payloads)
-    assert L.flat_rows(t).count() == 0
-    got = collections.Counter(r["reason"] for r in L.quarantine(t).collect())
+    assert RC.flat_rows(t).count() == 0
+    got = collections.Counter(r["reason"] for r in RC.quarantine(t).collect())
     assert got == collections.Counter(reasons)
 
 
 def test_fail_mode_raises(spark):
     t = topic(spark, ['{"id": null, "text": "twitter"}'])
     with pytest.raises(Exception):
-        L.deep_rows(t, on_invalid="fail").collect()
+        RC.deep_rows(t, on_invalid="fail").collect()
 
 
 def test_mapper_must_return_flat_schema(spark):
     t = topic(spark, [post(1, "twitter", ["elonmusk"])])
     with pytest.raises(ValueError):
-        L.deep_rows(t, mapper=lambda df: df.select("id", "text"))
+        RC.deep_rows(t, mapper=lambda df: df.select("id", "text"))
 
 
 def test_lowercase_mapper_lets_mixed_case_tags_through(spark):
     t = topic(spark, [post(1, "twitter", ["ElonMusk"])])
-    assert L.deep_rows(t).count() == 0
-    assert L.deep_rows(t, mapper=X.lowercase_hashtags_mapper).count() == 1
+    assert RC.deep_rows(t).count() == 0
+    assert RC.deep_rows(t, mapper=X.lowercase_hashtags_mapper).count() == 1
 
 
 def test_missing_rows_ignores_multiplicity(spark):
@@ -157,7 +158,7 @@ def test_jdbc_table_round_trip(spark):
 
 def test_deep_plan_parses_once_without_shuffle_or_python(spark, data_root):
     t = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_topic.parquet"))
-    plan = L.deep_rows(t)._jdf.queryExecution().executedPlan().toString()
+    plan = RC.deep_rows(t)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -183,7 +184,7 @@ def test_wrong_extra_fields_do_not_change_validity(spark, field):
             d[field] = v
         payloads.append(json.dumps(d))
     t = topic(spark, payloads)
-    assert L.flat_rows(t).count() == len(WRONG_EXTRAS)
+    assert RC.flat_rows(t).count() == len(WRONG_EXTRAS)
     assert build_posts(t).count() == len(WRONG_EXTRAS)
 
 
@@ -195,8 +196,8 @@ def test_pandas_mapper_matches_column_mapper(spark, data_root):
         return out
 
     t = topic(spark, [post(1, "twitter", ["ElonMusk", None]), post(2, "twitter", ["x"]), post(3, "no", ["elonmusk"])])
-    got = L.deep_rows(t, mapper=X.pandas_mapper(lower_tags))
-    expect_multiset(got, [tuple(r) for r in L.deep_rows(t, mapper=X.lowercase_hashtags_mapper).collect()])
+    got = RC.deep_rows(t, mapper=X.pandas_mapper(lower_tags))
+    expect_multiset(got, [tuple(r) for r in RC.deep_rows(t, mapper=X.lowercase_hashtags_mapper).collect()])
     assert got.count() == 1
 
 
@@ -206,7 +207,7 @@ def test_landing_reader_keeps_carriage_returns(spark):
     with open(os.path.join(folder, "feed-1.jsonl"), "w", encoding="utf-8", newline="") as f:
         f.write('﻿{"id": 1, "lang": "en"}\r\n\n{"delete": {}}\r\n{"id": 2, "lang": "fr"}\n')
     lines = read_landing(spark, folder)
-    assert [r["value"] for r in L.forward_lines(lines, "en").collect()] == ['{"id": 1, "lang": "en"}']
+    assert [r["value"] for r in RC.forward_lines(lines, "en").collect()] == ['{"id": 1, "lang": "en"}']
 
 
 def test_database_table_from_session_settings(spark):
