@@ -286,8 +286,8 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
         new = batch.select("user_id", F.col("post_time").alias("session_start"),
                            F.col("post_time").alias("session_end"), F.lit(1).cast("long").alias("n_posts"))
         ddl = "user_id bigint, session_start timestamp, session_end timestamp, n_posts bigint"
-        stored = latest_by_key(table.read(spark, ddl).where(F.col("_batch") != batch_id), "user_id")
-        events = stored.join(users, "user_id", "left_semi").unionByName(new)
+        touched = table.read(spark, ddl).where(F.col("_batch") != batch_id).join(users, "user_id", "left_semi")
+        events = latest_by_key(touched, "user_id").unionByName(new)
         table.write(merge_sessions(events, "user_id", gap_seconds), batch_id)
         batch.unpersist()
 
