@@ -107,10 +107,15 @@ def stream_deep_with_deletions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_hashtag_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running hourly counts; windows closed by the watermark also land in a
+    finalised table. Returns the running result after the whole topic."""
     run = _Run(spark, "hashtag_window_counts")
-    table = run.table("counts")
-    _wait(J.hashtag_window_counts(_topic_stream(spark, tables_dir), table, run.checkpoint(), available_now=True))
-    return table.latest(spark, ["window_start", "tag"], "window_start timestamp, tag string, n_posts bigint")
+    table, final = run.table("counts"), run.table("final_windows")
+    _wait(J.hashtag_window_counts(_topic_stream(spark, tables_dir), table, run.checkpoint(), available_now=True,
+                                  finalized=final))
+    latest = table.latest(spark, ["window_start", "tag"], "window_start timestamp, tag string, n_posts bigint, "
+                          "newest timestamp")
+    return latest.select("window_start", "tag", "n_posts")
 
 
 def stream_dedupe_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -199,18 +199,43 @@ def timed_posts(stream: DataFrame, dedupe_records: bool = True) -> DataFrame:
                     concat_hashtags(F.col("entities.hashtags")).alias("hashtags"))
 
 
-def hashtag_window_counts(topic: DataFrame, table: BatchTable, checkpoint: str,
-                          available_now: bool = False) -> StreamingQuery:
-    """Hourly distinct-post counts per tag by post time. Repeated deliveries
-    of a post carry the same post time and are dropped within the lateness
-    allowance; window state is dropped after it. Updated counts are appended
-    per batch and the latest per (window, tag) is the running result."""
+def hashtag_window_counts(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False,
+                          finalized: BatchTable | None = None) -> StreamingQuery:
+    """Hourly distinct-post counts per tag by post time.
+
+    Repeated deliveries of a post carry the same post time and are dropped
+    within the lateness allowance; window state is dropped after it. Each
+    batch appends its updated counts to ``table`` (the latest per window and
+    tag is the running result). With ``finalized``, windows that end at or
+    before the watermark (newest post time seen minus the allowance) are
+    appended there once, with their final counts.
+    """
     p = timed_posts(topic, dedupe_records=False).where(F.col("post_time").isNotNull())
     p = p.withWatermark("post_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
     t = p.select("post_time", F.explode(F.array_distinct(lower_tags(F.col("tags")))).alias("tag"))
-    g = t.groupBy(F.window("post_time", "1 hour"), "tag").agg(F.count(F.lit(1)).alias("n_posts"))
-    out = g.select(F.col("window.start").alias("window_start"), "tag", "n_posts")
-    return _start(out, append_to(table), checkpoint, "hashtag_window_counts", available_now, "update")
+    g = t.groupBy(F.window("post_time", "1 hour"), "tag").agg(F.count(F.lit(1)).alias("n_posts"),
+                                                              F.max("post_time").alias("newest"))
+    out = g.select(F.col("window.start").alias("window_start"), "tag", "n_posts", "newest")
+    allowance = F.expr(f"INTERVAL {LATENESS}")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id)
+        if finalized is None:
+            return
+        spark = batch.sparkSession
+        log = table.read(spark)
+        marks = log.agg(F.max("newest").alias("now"),
+                        F.max(F.when(F.col("_batch") != batch_id, F.col("newest"))).alias("before")).first()
+        if marks["now"] is None:
+            return
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        closed = end <= F.lit(marks["now"]) - allowance
+        if marks["before"] is not None:
+            closed = closed & (end > F.lit(marks["before"]) - allowance)
+        done = table.latest(spark, ["window_start", "tag"]).where(closed).select("window_start", "tag", "n_posts")
+        finalized.write(done, batch_id)
+
+    return _start(out, run, checkpoint, "hashtag_window_counts", available_now, "update")
 
 
 def dedupe_posts(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
