@@ -143,9 +143,12 @@ def stream_volume_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per author over the whole topic; sessions the watermark has
+    closed are also emitted to their own table as the stream runs."""
     run = _Run(spark, "author_sessions")
     table = run.table("sessions")
-    _wait(J.author_sessions(_topic_stream(spark, tables_dir), table, run.checkpoint(), available_now=True))
+    _wait(J.author_sessions(_topic_stream(spark, tables_dir), table, run.checkpoint(), available_now=True,
+                            closed=run.table("closed_sessions")))
     df = table.read(spark, "user_id bigint, session_start timestamp, session_end timestamp, n_posts bigint")
     return J.latest_by_key(df, "user_id")
 

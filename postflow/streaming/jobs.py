@@ -292,7 +292,7 @@ def merge_sessions(events: DataFrame, key: str, gap_seconds: int) -> DataFrame:
 
 
 def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_seconds: int = 1800,
-                    available_now: bool = False) -> StreamingQuery:
+                    available_now: bool = False, closed: BatchTable | None = None) -> StreamingQuery:
     """Per-author sessions by post time, kept in ``table``.
 
     Each micro-batch merges its posts (repeated deliveries dropped within
@@ -300,6 +300,10 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
     touches and writes those authors' sessions again; an author's sessions
     are those of the latest batch that wrote them. A late post that bridges
     two sessions merges them, and nothing is dropped as late.
+
+    With ``closed``, a session is also emitted there once the watermark
+    (newest post time minus the allowance) passes its end plus the gap: no
+    post accepted later can extend it.
     """
     p = timed_posts(topic, dedupe_records=False).where(F.col("post_time").isNotNull())
     p = p.withWatermark("post_time", LATENESS).dropDuplicatesWithinWatermark(["id"]).select("user_id", "post_time")
@@ -315,10 +319,32 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
         events = latest_by_key(touched, "user_id").unionByName(new)
         table.write(merge_sessions(events, "user_id", gap_seconds), batch_id)
         batch.unpersist()
+        if closed is not None:
+            emit_closed_sessions(spark, table, closed, batch_id, gap_seconds)
 
     return _start(p, run, checkpoint, "author_sessions", available_now)
 
 
+def emit_closed_sessions(spark: SparkSession, table: BatchTable, closed: BatchTable, batch_id: int,
+                         gap_seconds: int) -> None:
+    """Append the sessions that this batch's watermark closes: current
+    sessions whose end plus the gap lies behind the watermark now but not
+    before this batch."""
+    log = table.read(spark)
+    marks = log.agg(F.max("session_end").alias("now"),
+                    F.max(F.when(F.col("_batch") != batch_id, F.col("session_end"))).alias("before")).first()
+    if marks["now"] is None:
+        return
+    allowance = F.expr(f"INTERVAL {LATENESS}")
+    reach = F.col("session_end") + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    cond = reach < F.lit(marks["now"]) - allowance
+    if marks["before"] is not None:
+        cond = cond & (reach >= F.lit(marks["before"]) - allowance)
+    users = log.where(cond).select("user_id").distinct()
+    current = latest_by_key(log.join(users, "user_id", "left_semi"), "user_id")
+    closed.write(current.where(cond), batch_id)
+
+
 def latest_by_key(df: DataFrame, key: str) -> DataFrame:
     """Rows of each key from the latest batch that wrote that key."""
     from pyspark.sql import Window
