@@ -29,7 +29,7 @@ from postflow.operators import records as RC
 from postflow.sources.sinks import Table
 from postflow.sources.landing import read_landing_stream
 from postflow.sources.topic import kafka_sink_options
-from postflow.streaming.sinks import MISSING_TABLE, BatchTable
+from postflow.streaming.sinks import MISSING_TABLE, BatchTable, ExactlyOnceJdbc
 
 LATENESS = "48 hours"
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -52,8 +52,11 @@ def distinct_records(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("timestamp", LATENESS).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def append_to(table: Table | BatchTable) -> Callable[[DataFrame, int], None]:
-    if isinstance(table, BatchTable):
+def append_to(table: Table | BatchTable | ExactlyOnceJdbc) -> Callable[[DataFrame, int], None]:
+    """The micro-batch writer for a sink: batch folders and the exactly-once
+    database sink take the batch id; a plain ``Table`` appends (at least
+    once: a replayed batch is appended again)."""
+    if isinstance(table, (BatchTable, ExactlyOnceJdbc)):
         return lambda batch, batch_id: table.write(batch, batch_id)
     return lambda batch, batch_id: table.append(batch)
 

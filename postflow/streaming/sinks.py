@@ -55,3 +55,77 @@ class BatchTable:
         g = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("r"))
         return g.select(*keys, *[F.col("r")[c].alias(c) for c in values])
 
+
+
+class ExactlyOnceJdbc:
+    """A database table that receives each micro-batch exactly once.
+
+    The batch is written by Spark's JDBC writer into a staging table (in
+    parallel, replacing the previous stage). Then one database transaction
+    copies the stage into the target and records (query, batch id) in a
+    ledger table; if the ledger already holds the batch, the copy is
+    skipped. A batch replayed after a failure therefore lands once, and the
+    rows move inside the database, not through the driver.
+    """
+
+    def __init__(self, url: str, table: str, query: str, options: dict | None = None):
+        self.url, self.table, self.query = url, table, query
+        self.options = dict(options or {})
+        self.stage = f"{table}_stage"
+        self.ledger = f"{table}_batches"
+
+    def _connect(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        if "driver" in self.options:
+            jvm.java.lang.Class.forName(self.options["driver"])
+        props = jvm.java.util.Properties()
+        for k in ("user", "password"):
+            if k in self.options:
+                props.setProperty(k, self.options[k])
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def _has_table(self, conn, name: str) -> bool:
+        meta = conn.getMetaData()
+        for candidate in (name, name.upper(), name.lower()):
+            rs = meta.getTables(None, None, candidate, None)
+            found = rs.next()
+            rs.close()
+            if found:
+                return True
+        return False
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        opts = {"url": self.url, "dbtable": self.stage, **self.options}
+        df.write.format("jdbc").options(**opts).option("truncate", "true").mode("overwrite").save()
+        conn = self._connect(spark)
+        try:
+            conn.setAutoCommit(False)
+            st = conn.createStatement()
+            if not self._has_table(conn, self.ledger):
+                st.executeUpdate(f"CREATE TABLE {self.ledger} (query_name VARCHAR(200), batch_id BIGINT)")
+            if not self._has_table(conn, self.table):
+                st.executeUpdate(f"CREATE TABLE {self.table} AS SELECT * FROM {self.stage} WITH NO DATA")
+            check = conn.prepareStatement(
+                f"SELECT COUNT(*) FROM {self.ledger} WHERE query_name = ? AND batch_id = ?")
+            check.setString(1, self.query)
+            check.setLong(2, batch_id)
+            rs = check.executeQuery()
+            rs.next()
+            done = rs.getLong(1) > 0
+            rs.close()
+            if not done:
+                st.executeUpdate(f"INSERT INTO {self.table} SELECT * FROM {self.stage}")
+                mark = conn.prepareStatement(f"INSERT INTO {self.ledger} VALUES (?, ?)")
+                mark.setString(1, self.query)
+                mark.setLong(2, batch_id)
+                mark.executeUpdate()
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            conn.close()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.options).load()
