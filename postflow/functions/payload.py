@@ -44,5 +44,5 @@ def id_json_text(doc: Column) -> Column:
 def strip_line(line: Column) -> Column:
     """A landing-file line without one leading byte-order mark and one
     trailing carriage return."""
-    no_bom = F.regexp_replace(line, "^﻿", "")
+    no_bom = F.regexp_replace(line, "^\uFEFF", "")
     return F.regexp_replace(no_bom, "\r$", "")

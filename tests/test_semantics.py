@@ -205,7 +205,7 @@ def test_landing_reader_keeps_carriage_returns(spark):
     from postflow.sources.landing import read_landing
     folder = tempfile.mkdtemp(prefix="landing-")
     with open(os.path.join(folder, "feed-1.jsonl"), "w", encoding="utf-8", newline="") as f:
-        f.write('﻿{"id": 1, "lang": "en"}\r\n\n{"delete": {}}\r\n{"id": 2, "lang": "fr"}\n')
+        f.write('\ufeff{"id": 1, "lang": "en"}\r\n\n{"delete": {}}\r\n{"id": 2, "lang": "fr"}\n')
     lines = read_landing(spark, folder)
     assert [r["value"] for r in RC.forward_lines(lines, "en").collect()] == ['{"id": 1, "lang": "en"}']
 
