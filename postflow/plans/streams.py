@@ -15,7 +15,7 @@ from postflow import schemas
 from postflow.config import run_dir
 from postflow.operators import records as RC
 from postflow.operators import rules as R
-from postflow.plans.texts import train_model
+from postflow.plans.texts import saved_model
 from postflow.sources.sinks import Table
 from postflow.sources.tables import read_table, table_path
 from postflow.sources.topic import publish, read_topic_stream
@@ -168,8 +168,9 @@ def stream_notice_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save the model, then score the topic stream with it."""
-    _, model_path = train_model(spark, tables_dir)
+    """Score the topic stream with the saved model (trained and saved first
+    if no training job has saved one for these tables)."""
+    _, model_path = saved_model(spark, tables_dir)
     run = _Run(spark, "sentiment_scoring")
     table = run.table("scores")
     _wait(J.score_stream(_topic_stream(spark, tables_dir), model_path, table, run.checkpoint(), available_now=True))

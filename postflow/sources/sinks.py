@@ -24,6 +24,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Write the ``_COMPLETE`` marker of a folder whose writes have finished."""
+    fs, p = _fs_path(spark, path.rstrip("/") + "/_COMPLETE")
+    fs.create(p, True).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path.rstrip("/") + "/_COMPLETE")
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
