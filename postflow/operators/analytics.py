@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from postflow.config import ensure_checkpoint_dir
 from postflow.functions.hashtags import lower_tags
-from postflow.functions.text import normalize_location, words
+from postflow.functions.text import contains_keyword, normalize_location, words
 from postflow.functions.time import utc_day, utc_hour
 from postflow.functions.urls import url_host
 
@@ -99,7 +100,6 @@ def location_counts(posts: DataFrame) -> DataFrame:
 
 
 def keyword_share_by_lang(posts: DataFrame, keyword: str = "twitter") -> DataFrame:
-    from postflow.functions.text import contains_keyword
     g = posts.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.sum(contains_keyword(F.col("text"), keyword).cast("long")).alias("n_keyword"))
@@ -178,7 +178,6 @@ def hashtag_trend_spikes(posts: DataFrame, min_count: int = 10, factor: float =
     ``factor`` times its mean over the preceding ``hours`` hours (missing
     hours count as 0). Hours whose look-back window starts before the first
     posted hour are skipped."""
-    from postflow.config import ensure_checkpoint_dir
     p = posts.where(F.col("post_time").isNotNull())
     # Counts per (tag, hour), plus one row per hour with posts (tag null) that
     # gives the first posted hour; materialised once, so the posts are built

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow import schemas
@@ -281,7 +281,6 @@ def volume_partials(topic: DataFrame, table: BatchTable, checkpoint: str, availa
 def merge_sessions(events: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Merge (key, session_start, session_end, n_posts) intervals whose gap
     is at most ``gap_seconds`` into sessions."""
-    from pyspark.sql import Window
     w = Window.partitionBy(key).orderBy("session_start", "session_end")
     prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     gap_us = gap_seconds * 1_000_000
@@ -350,7 +349,6 @@ def emit_closed_sessions(spark: SparkSession, table: BatchTable, closed: BatchTa
 
 def latest_by_key(df: DataFrame, key: str) -> DataFrame:
     """Rows of each key from the latest batch that wrote that key."""
-    from pyspark.sql import Window
     last = F.max("_batch").over(Window.partitionBy(key))
     return df.withColumn("__last", last).where(F.col("_batch") == F.col("__last")).drop("_batch", "__last")
 
