@@ -5,5 +5,3 @@ Every job here is a DataFrame pipeline built from Spark's built-in column
 functions, so the same transformation serves a batch over the retained topic
 and a Structured Streaming query over new records.
 """
-
-__all__ = ["schemas"]
