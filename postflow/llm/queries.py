@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postflow.llm import bpe, quality_rules, sharding
+from postflow.llm import bpe, quality_ranking, quality_rules, sharding, toxicity
 from postflow.sources.tables import read_table
 
 N_SHARDS = 16
@@ -37,3 +37,35 @@ def quality_rule_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and decoded text."""
     return bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer_file(), with_ids=False)
+
+
+def _labelled(spark: SparkSession, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """Documents with ``label`` whose id is not in the held-out fold."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", label).where(_fold(folds) != held_out)
+    return documents.join(labels, "doc_id")
+
+
+def _fold(folds: int):
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from preference pairs. One fold of
+    three is held out of the training."""
+    ranking = quality_ranking.train(_labelled(spark, tables_dir, "quality", 3, 1))
+    scored = quality_ranking.score(read_table(spark, tables_dir, "documents"), ranking)
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """The classifier of the labelled documents outside the held-out fold of five."""
+    return toxicity.train(_labelled(spark, tables_dir, "toxic", 5, 0))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document. One fold of five is held out of the training."""
+    scored = toxicity.score(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
