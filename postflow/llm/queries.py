@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postflow.llm import bpe, quality_ranking, quality_rules, sharding, toxicity
+from postflow.llm import bpe, decontamination, personal_data, quality_ranking, quality_rules, sharding, toxicity
 from postflow.sources.tables import read_table
 
 N_SHARDS = 16
@@ -69,3 +69,26 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data or terms that disclose it."""
+    found = personal_data.sanitise(read_table(spark, tables_dir, "documents"))
+
+    def places(kind: str):
+        return F.transform(F.col("spans")[kind], lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    def named(*kinds: str):
+        return F.array_join(F.concat(*map(places, kinds)), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.col("spans")[k]).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(named(*personal_data.KINDS), 256).alias("base_sha256"), named(*personal_data.KINDS, "term").alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of a benchmark item."""
+    found = decontamination.contaminated_words(read_table(spark, tables_dir, "documents"),
+                                               read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
