@@ -80,32 +80,35 @@ def undirected(edges: DataFrame) -> DataFrame:
         .distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every node: the smallest node id it is connected to.
+def components(edges: DataFrame) -> DataFrame:
+    """``v`` and ``label`` for every node of the undirected ``edges`` (``src``,
+    ``dst``): the smallest node it is connected to.
 
-    Min-label propagation with shortcutting: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label, until no label changes.
+    Each round a node passes the smallest label around it to itself and to the
+    node whose label it carries, then takes the label of its label, until
+    nothing changes. That settles a chain of length d in about log2(d) rounds.
     """
-    und = undirected(edges)
-    labels = und.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v"))
     ensure_checkpoint_dir(edges.sparkSession)
-    und = und.checkpoint(eager=True)
-    labels = labels.checkpoint(eager=True)
-    for r in range(1, max_rounds + 1):
-        nb = und.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst") \
-            .groupBy(F.col("src").alias("v")).agg(F.min("nl").alias("nl"))
-        hooked = labels.join(nb, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        lookup = hooked.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
-        short = hooked.join(lookup, hooked["label"] == lookup["lv"], "left") \
-            .select("v", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        short = short.checkpoint(eager=True)
-        changed = short.join(labels.select("v", F.col("label").alias("old")), "v") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = short
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("user_id"), F.col("label").alias("component"))
+    und = undirected(edges).checkpoint(eager=True)
+    labels = und.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
+    while True:
+        least = und.join(labels.select(F.col("v").alias("dst"), "label"), "dst") \
+            .groupBy(F.col("src").alias("v")).agg(F.min("label").alias("least"))
+        near = labels.join(least, "v")
+        hooked = near.select("v", F.least("label", "least").alias("label")) \
+            .unionByName(near.where(F.col("least") < F.col("label")).select(F.col("label").alias("v"), F.col("least").alias("label"))) \
+            .groupBy("v").agg(F.min("label").alias("label"))
+        holders = hooked.select(F.col("v").alias("label"), F.col("label").alias("above"))
+        new = hooked.join(holders, "label").join(labels.select("v", F.col("label").alias("old")), "v") \
+            .select("v", F.least("label", "above").alias("label"), "old").checkpoint(eager=True)
+        labels = new.select("v", "label")
+        if new.where(F.col("label") != F.col("old")).isEmpty():
+            return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every user: the smallest user id it is connected to."""
+    return components(edges).select(F.col("v").alias("user_id"), F.col("label").alias("component"))
 
 
 def component_table(labels: DataFrame) -> DataFrame:
