@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postflow.llm import bpe, decontamination, personal_data, quality_ranking, quality_rules, sharding, toxicity
+from postflow.llm import bpe, decontamination, near_duplicates, personal_data, quality_ranking, quality_rules, sharding, toxicity
 from postflow.sources.tables import read_table
 
 N_SHARDS = 16
@@ -92,3 +92,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, on four-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4)
