@@ -93,32 +93,34 @@ def _beside(text: str, start: int, end: int) -> set[str]:
 
 def disclosing_terms(texts: DataFrame) -> DataFrame:
     """``text_key`` and ``term``: the disclosing terms that each text holds.
-    ``texts`` has ``text_key`` and ``text``. Copies of a text count once."""
+    ``texts`` has ``text_key`` and ``text``, one row per document."""
     ensure_checkpoint_dir(texts.sparkSession)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [(key, text[s:e].lower(), term)
-                    for key, text in zip(b.column("text_key").to_pylist(), b.column("text").to_pylist())
-                    for spans in base_spans(text).values() for s, e in spans for term in _beside(text, s, e)]
+            rows = [(key, *pair) for key, text in zip(b.column("text_key").to_pylist(), b.column("text").to_pylist())
+                    for pair in {(text[s:e].lower(), term) for found in base_spans(text).values() for s, e in found
+                                 for term in _beside(text, s, e)}]
             columns = list(zip(*rows)) or [[], [], []]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["text_key", "value", "term"])
 
-    near = texts.mapInArrow(neighbours, "text_key bigint, value string, term string").distinct().checkpoint()
-    pairs = near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS).checkpoint()
+    near = texts.mapInArrow(neighbours, "text_key bigint, value string, term string") \
+        .groupBy("text_key", "value", "term").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    pairs = near.groupBy("value", "term").agg(F.sum("copies").alias("both"), F.count(F.lit(1)).alias("texts")) \
+        .where(F.col("texts") >= LEAST_TEXTS).checkpoint()
     if pairs.isEmpty():
         return near.select("text_key", "term").where("false")
-    values = near.select("text_key", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    values = near.groupBy("text_key", "value").agg(F.max("copies").alias("copies")) \
+        .groupBy("value").agg(F.sum("copies").alias("with_value"))
     terms = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
-    held = texts.select("text_key", F.explode(terms).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi") \
-        .distinct().checkpoint()
-    n = texts.select("text_key").distinct().count()
-    counts = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    shared = F.log(F.lit(float(n)) * F.col("both") / (F.col("with_value") * F.greatest("with_term", "both")))
+    held = texts.select("text_key", F.explode(terms).alias("term"))
+    counts = held.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    n = F.lit(float(texts.count()))
+    shared = F.log(n * F.col("both") / (F.col("with_value") * F.greatest("with_term", "both")))
     telling = pairs.join(values, "value").join(counts, "term") \
-        .where(shared >= F.lit(DISCLOSURE) * F.log(F.lit(float(n)) / F.col("with_value"))).where(shared > 0)
-    return held.join(telling.select("term").distinct(), "term", "left_semi").select("text_key", "term")
+        .where((shared >= F.lit(DISCLOSURE) * F.log(n / F.col("with_value"))) & (shared > 0)).select("term").distinct().checkpoint()
+    return held.join(telling, "term", "left_semi").distinct()
 
 
 def sanitise(documents: DataFrame, *keep: str) -> DataFrame:
