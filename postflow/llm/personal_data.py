@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from postflow.config import ensure_checkpoint_dir
 
@@ -23,6 +23,8 @@ KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE, LEAST_TEXTS = 0.95, 3
 #: Characters on either side of a value that hold its neighbouring terms.
 NEAR = 60
+#: Up to so many rows of one key and one term are sent to every task.
+SMALL_ROWS = 200_000
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -91,6 +93,11 @@ def _beside(text: str, start: int, end: int) -> set[str]:
     return {m[0].lower() for part in (left, right) for m in _TERM.finditer(part)}
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """Checkpointed ``rows``, marked for a broadcast join if there are few."""
+    return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
+
+
 def disclosing_terms(texts: DataFrame) -> DataFrame:
     """``text_key`` and ``term``: the disclosing terms that each text holds.
     ``texts`` has ``text_key`` and ``text``, one row per document."""
@@ -108,19 +115,29 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     near = texts.mapInArrow(neighbours, "text_key bigint, value string, term string") \
         .groupBy("text_key", "value", "term").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     pairs = near.groupBy("value", "term").agg(F.sum("copies").alias("both"), F.count(F.lit(1)).alias("texts")) \
-        .where(F.col("texts") >= LEAST_TEXTS).checkpoint()
+        .where(F.col("texts") >= LEAST_TEXTS)
+    n = F.lit(float(texts.count()))
+
+    def documents_with(column: str) -> DataFrame:
+        return near.groupBy("text_key", column).agg(F.max("copies").alias("copies")).groupBy(column).agg(F.sum("copies").alias("n"))
+
+    def discloses(with_term: str) -> Column:
+        shared = F.log(n * F.col("both") / (F.col("with_value") * F.greatest(with_term, "both")))
+        return (shared >= F.lit(DISCLOSURE) * F.log(n / F.col("with_value"))) & (shared > 0)
+
+    # Documents with the term beside any value are some of those that hold it,
+    # so they already rule out every common term.
+    pairs = pairs.join(documents_with("value").withColumnRenamed("n", "with_value"), "value") \
+        .join(documents_with("term").withColumnRenamed("n", "near_values"), "term").where(discloses("near_values")).checkpoint()
     if pairs.isEmpty():
         return near.select("text_key", "term").where("false")
-    values = near.groupBy("text_key", "value").agg(F.max("copies").alias("copies")) \
-        .groupBy("value").agg(F.sum("copies").alias("with_value"))
     terms = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
-    held = texts.select("text_key", F.explode(terms).alias("term"))
-    counts = held.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    n = F.lit(float(texts.count()))
-    shared = F.log(n * F.col("both") / (F.col("with_value") * F.greatest("with_term", "both")))
-    telling = pairs.join(values, "value").join(counts, "term") \
-        .where((shared >= F.lit(DISCLOSURE) * F.log(n / F.col("with_value"))) & (shared > 0)).select("term").distinct().checkpoint()
-    return held.join(telling, "term", "left_semi").distinct()
+    held = texts.select("text_key", F.explode(terms).alias("term")) \
+        .join(_small(pairs.select("term").distinct().checkpoint()), "term", "left_semi") \
+        .groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    counts = held.groupBy("term").agg(F.sum("copies").alias("with_term"))
+    telling = pairs.join(counts, "term").where(discloses("with_term")).select("term").distinct()
+    return held.join(telling, "term", "left_semi").select("text_key", "term")
 
 
 def sanitise(documents: DataFrame, *keep: str) -> DataFrame:
@@ -133,8 +150,10 @@ def sanitise(documents: DataFrame, *keep: str) -> DataFrame:
     """
     source = documents.select("doc_id", *[F.col(c).alias(f"_keep_{c}") for c in keep], F.coalesce("text", F.lit("")).alias("text"),
                               F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    found = disclosing_terms(source.select("text_key", "text")).groupBy("text_key").agg(F.collect_set("term").alias("terms"))
-    source = source.join(found, "text_key", "left").drop("text_key")
+    found = disclosing_terms(source.select("text_key", "text")).checkpoint()
+    terms = found.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    terms = F.broadcast(terms) if found.count() <= SMALL_ROWS else terms
+    source = source.join(terms, "text_key", "left").drop("text_key")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
