@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postflow.llm import bpe, decontamination, near_duplicates, personal_data, quality_ranking, quality_rules, sharding, toxicity
+from postflow.llm import bpe, decontamination, near_duplicates, paragraphs, personal_data, quality_ranking, quality_rules, sharding, toxicity
 from postflow.sources.tables import read_table
 
 N_SHARDS = 16
@@ -97,3 +97,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph that several documents share, and which ones to remove."""
+    return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
