@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, functions as F
 from postflow.config import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 4
+#: A graph of fewer edges per task is not worth the files of more tasks.
+EDGES_PER_TASK = 250_000
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -90,17 +92,19 @@ def components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     und = undirected(edges).checkpoint(eager=True)
-    labels = und.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
+    tasks = max(1, math.ceil(und.count() / EDGES_PER_TASK))
+    und = und.coalesce(tasks)
+    labels = und.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).coalesce(tasks).checkpoint(eager=True)
     while True:
         least = und.join(labels.select(F.col("v").alias("dst"), "label"), "dst") \
-            .groupBy(F.col("src").alias("v")).agg(F.min("label").alias("least"))
+            .groupBy(F.col("src").alias("v")).agg(F.min("label").alias("least")).coalesce(tasks)
         near = labels.join(least, "v")
         hooked = near.select("v", F.least("label", "least").alias("label")) \
             .unionByName(near.where(F.col("least") < F.col("label")).select(F.col("label").alias("v"), F.col("least").alias("label"))) \
-            .groupBy("v").agg(F.min("label").alias("label"))
+            .groupBy("v").agg(F.min("label").alias("label")).coalesce(tasks)
         holders = hooked.select(F.col("v").alias("label"), F.col("label").alias("above"))
         new = hooked.join(holders, "label").join(labels.select("v", F.col("label").alias("old")), "v") \
-            .select("v", F.least("label", "above").alias("label"), "old").checkpoint(eager=True)
+            .select("v", F.least("label", "above").alias("label"), "old").coalesce(tasks).checkpoint(eager=True)
         labels = new.select("v", "label")
         if new.where(F.col("label") != F.col("old")).isEmpty():
             return labels
