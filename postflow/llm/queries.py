@@ -8,7 +8,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postflow.llm import bpe, decontamination, near_duplicates, paragraphs, personal_data, quality_ranking, quality_rules, sharding, toxicity
+from postflow.llm import (bpe, decontamination, near_duplicates, paragraphs, personal_data, quality_ranking, quality_rules,
+                          sharding, suffix_index, toxicity)
 from postflow.sources.tables import read_table
 
 N_SHARDS = 16
@@ -102,3 +103,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every paragraph that several documents share, and which ones to remove."""
     return paragraphs.repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that an
+    earlier place has."""
+    cut = suffix_index.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
