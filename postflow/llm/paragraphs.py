@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from postflow.config import ensure_checkpoint_dir
+from postflow.config import ensure_checkpoint_dir, run_dir
 from postflow.llm import text_arrays as ta
 from postflow.operators.graph import components
 
@@ -82,12 +82,20 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(split, "band bigint, doc_id bigint, start int, end int")
 
 
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written out, which takes less room than a checkpoint."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs of paragraphs (``src``, ``dst``) that are similar enough."""
     sides = pairs.select(F.explode(F.array("src", "dst")).alias("p")).distinct()
     wanted = sides.groupBy(F.col("p.doc_id").alias("doc_id")).agg(F.collect_list("p").alias("ps"))
     texts = documents.join(wanted, "doc_id").select("text", F.explode("ps").alias("p")) \
-        .select("p", F.expr("substring(text, p.start + 1, p.end - p.start)").alias("words")).dropDuplicates(["p"]).checkpoint()
+        .select("p", F.expr("substring(text, p.start + 1, p.end - p.start)").alias("words")).dropDuplicates(["p"])
+    texts = _saved(texts, "paragraph-texts")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def shingles(text: str) -> set:
@@ -117,9 +125,9 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = _paragraphs(texts).select("band", F.struct("doc_id", "start", "end").alias("p")).repartition("band")
     firsts = rows.groupBy("band").agg(F.min("p").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = rows.join(firsts, "band").where(F.col("p") != F.col("first")) \
+    ties = _saved(rows.join(firsts, "band").where(F.col("p") != F.col("first")) \
         .select(F.col("first").alias("src"), F.col("p").alias("dst"), (F.col("band").bitwiseAND(F.lit(3)) == 0).alias("equal")) \
-        .groupBy("src", "dst").agg(F.max("equal").alias("equal")).checkpoint()
+        .groupBy("src", "dst").agg(F.max("equal").alias("equal")), "paragraph-ties")
     links = ties.where("equal").select("src", "dst").unionByName(_similar(ties.where("NOT equal"), texts))
     return components(links).select("v.doc_id", "v.start", "v.end", F.col("label.doc_id").alias("first_doc_id"),
                                     F.col("label.start").alias("first_start"), (F.col("v") != F.col("label")).alias("removed"))
