@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from postflow.functions.text import normalize_space
+
 LABELS = ["negative", "neutral", "positive"]
 ROWS_PER_TRAINING_PARTITION = 200_000
 
@@ -24,7 +26,7 @@ def normalized_labels(labels: DataFrame) -> DataFrame:
     """Annotations with the label trimmed and lower-cased, only the three
     known values kept, identical rows once."""
     d = labels.distinct()
-    norm = F.lower(F.trim(F.col("label")))
+    norm = F.lower(normalize_space(F.col("label")))
     return d.select("post_id", norm.alias("label"), "annotator", "labeled_at").where(F.col("label").isin(*LABELS))
 
 

@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from postflow.schemas import TOPIC
 
 
-def _file_source(path: str) -> tuple[str, dict]:
+def _file_source(spark: SparkSession, path: str) -> tuple[str, dict]:
     """A folder to scan plus options; a single file is read through its
-    folder with a name filter, which file streams require."""
-    if os.path.isfile(path) or (path.endswith(".parquet") and not os.path.isdir(path)):
+    folder with a name filter, which file streams require. ``path`` may be on
+    any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
         return os.path.dirname(path) or ".", {"pathGlobFilter": os.path.basename(path)}
     return path, {}
 
@@ -81,7 +84,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, kafka: di
         opts = kafka_source_options(topic, kafka, batch=False, starting_offsets=starting_offsets,
                                     max_offsets_per_trigger=max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
-    folder, opts = _file_source(path)
+    folder, opts = _file_source(spark, path)
     reader = spark.readStream.schema(TOPIC).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

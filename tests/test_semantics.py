@@ -20,7 +20,7 @@ def topic(spark, payloads):
     return spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")
 
 
-def post(i, text, tags, uid=1, loc="italy", ts="783286726837"):
+def post(i, text, tags, uid=1, loc="italy", ts="1772409600001"):
     import json
     return json.dumps({"id": i, "text": text, "timestamp_ms": ts, "user": {"id": uid, "location": loc},
                        "entities": {"hashtags": tags}})
@@ -28,16 +28,16 @@ def post(i, text, tags, uid=1, loc="italy", ts="783286726837"):
 
 # Three small made-up posts: the second and third mention the keyword, none has the hashtag.
 EXAMPLES = [
-    (1, "not containing keyword", "783286726837", 1, "italy", ["{test1}", "{sustainability}"]),
-    (2, "this is TWITTER uppercase", "783286726838", 2, "italy", ["{test2}"]),
-    (3, "this is twitter lowercase", "783286726839", 3, "france", ["{test3}", "{sustainability}"]),
+    (1, "lunch by the harbour", "1772409600001", 1, "italy", ["{noon}", "{sailing}"]),
+    (2, "posting from TWITTER again", "1772409600002", 2, "italy", ["{late}"]),
+    (3, "left twitter for a week", "1772409600003", 3, "france", ["{break}", "{sailing}"]),
 ]
 
 
 def test_keyword_filter_example(spark):
     t = topic(spark, [post(i, x, h, u, loc, ts) for i, x, ts, u, loc, h in EXAMPLES])
-    expect_multiset(RC.basic_rows(t), [(2, "this is TWITTER uppercase", "783286726838"),
-                                      (3, "this is twitter lowercase", "783286726839")])
+    expect_multiset(RC.basic_rows(t), [(2, "posting from TWITTER again", "1772409600002"),
+                                      (3, "left twitter for a week", "1772409600003")])
 
 
 def test_deep_load_without_hashtag_gives_no_rows(spark):
@@ -47,15 +47,15 @@ def test_deep_load_without_hashtag_gives_no_rows(spark):
 
 def test_deep_load_with_hashtag_keeps_the_post(spark):
     rows = list(EXAMPLES)
-    rows[2] = rows[2][:5] + (["{test3}", "{elonmusk}"],)
+    rows[2] = rows[2][:5] + (["{break}", "{elonmusk}"],)
     t = topic(spark, [post(i, x, h, u, loc, ts) for i, x, ts, u, loc, h in rows])
-    expect_multiset(RC.deep_rows(t), [(3, "this is twitter lowercase", "783286726839", 3, "france",
-                                      "{test3}{elonmusk}")])
+    expect_multiset(RC.deep_rows(t), [(3, "left twitter for a week", "1772409600003", 3, "france",
+                                      "{break}{elonmusk}")])
 
 
 def test_flattening_joins_hashtags(spark):
-    t = topic(spark, [post(1, "test", ["{ok}", "{ko}"], 1, "italy", "21212121")])
-    expect_multiset(RC.flat_rows(t), [(1, "test", "21212121", 1, "italy", "{ok}{ko}")])
+    t = topic(spark, [post(1, "tide tables", ["{sea}", "{moon}"], 7, "norway", "1772409600009")])
+    expect_multiset(RC.flat_rows(t), [(1, "tide tables", "1772409600009", 7, "norway", "{sea}{moon}")])
 
 
 @pytest.mark.parametrize("text,match", [("TWITTER", True), ("Twitterverse", True), ("twit ter", False)])
@@ -239,3 +239,14 @@ def test_exact_quantiles_match_nearest_rank(spark):
         assert got[g]["n"] == len(vals) and got[g]["__max"] == max(vals)
         for name, q in [("p50", 0.5), ("p95", 0.95), ("p1", 0.01)]:
             assert got[g][name] == percentile_nearest_rank(vals, q), (g, name)
+
+
+def test_stream_of_a_folder_named_by_a_uri(spark, tmp_path):
+    from postflow.sources.topic import read_topic, read_topic_stream
+    folder = tmp_path / "feed_topic.parquet"
+    spark.range(3).selectExpr("CAST(NULL AS BINARY) AS key", "CAST('{}' AS BINARY) AS value", "'t' AS topic", "0 AS partition",
+                              "id AS offset", "now() AS timestamp", "0 AS timestampType").write.parquet(str(folder))
+    stream = read_topic_stream(spark, path=f"file:{folder}")
+    stream.writeStream.format("memory").queryName("by_uri").trigger(availableNow=True) \
+        .option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
+    assert spark.table("by_uri").count() == read_topic(spark, path=f"file:{folder}").count() == 3
