@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.config import ensure_checkpoint_dir
@@ -41,6 +42,50 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, hidden ones left out; none when it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [n for n in names if not n.startswith(".")]
+
+
+def folders_with(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of all files that match ``pattern``, the first in name order
+    where one folder has several such sub-folders."""
+    fs, p = _fs_path(spark, pattern)
+    first = {}
+    for st in fs.globStatus(p) or []:
+        folder = st.getPath().getParent()
+        first.setdefault(folder.getParent().toString(), folder.toString())
+    return list(first.values())
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False when it exists already."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 @dataclass
 class Table:
     """A result table.
@@ -97,13 +142,13 @@ class Table:
         df.write.mode("append").parquet(self._version_path(0 if v is None else v))
 
     def replace(self, df: DataFrame) -> None:
-        """Replace the whole content. ``df`` may read this same table: it is
-        first materialised with a reliable checkpoint in the shared checkpoint
-        folder, which cuts its lineage to the old files."""
+        """Replace the whole content. ``df`` may read this same table: a folder
+        table writes a new version beside the one being read, and a database
+        table is replaced from a reliable checkpoint of the new rows."""
         spark = df.sparkSession
-        ensure_checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
         if self.is_jdbc:
+            ensure_checkpoint_dir(spark)
+            df = df.checkpoint(eager=True)
             df.write.format("jdbc").options(**self._jdbc_opts()).option("truncate", "true") \
                 .mode("overwrite").save()
             return

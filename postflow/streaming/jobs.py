@@ -9,9 +9,10 @@ batch over the same records produce the same rows.
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,18 +27,24 @@ from postflow.operators import sentiment as S
 from postflow.operators import transforms as X
 from postflow.operators.maintenance import apply_deletions, deletion_ids
 from postflow.operators import records as RC
-from postflow.sources.sinks import Table
+from postflow.sources.sinks import Table, read_small
 from postflow.sources.landing import read_landing_stream
 from postflow.sources.topic import kafka_sink_options
-from postflow.streaming.sinks import MISSING_TABLE, BatchTable, ExactlyOnceJdbc
+from postflow.streaming.sinks import BatchTable, ExactlyOnceJdbc
 
 LATENESS = "48 hours"
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def _start(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, name: str | None,
+def _start(df: DataFrame, fn: Callable[[DataFrame, int, str], None], checkpoint: str, name: str | None,
            available_now: bool, output_mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(output_mode)
+    """Start a query that calls ``fn`` with each micro-batch, its number and
+    the id of the query, which stays the same for as long as its checkpoint."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        metadata = read_small(batch.sparkSession, os.path.join(checkpoint, "metadata"))
+        fn(batch, batch_id, json.loads(metadata)["id"])
+
+    w = df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         w = w.queryName(name)
     if available_now:
@@ -52,13 +59,13 @@ def distinct_records(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("timestamp", LATENESS).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def append_to(table: Table | BatchTable | ExactlyOnceJdbc) -> Callable[[DataFrame, int], None]:
+def append_to(table: Table | BatchTable | ExactlyOnceJdbc) -> Callable[[DataFrame, int, str], None]:
     """The micro-batch writer for a sink: batch folders and the exactly-once
     database sink take the batch id; a plain ``Table`` appends (at least
     once: a replayed batch is appended again)."""
     if isinstance(table, (BatchTable, ExactlyOnceJdbc)):
-        return lambda batch, batch_id: table.write(batch, batch_id)
-    return lambda batch, batch_id: table.append(batch)
+        return table.write
+    return lambda batch, batch_id, query: table.append(batch)
 
 
 # ------------------------------------------------------------ loads
@@ -103,12 +110,17 @@ def resume_stream(topic: DataFrame, rows: Callable[[DataFrame], DataFrame], tabl
                   progress: Table, query_name: str, checkpoint: str, last_batch_id: int,
                   available_now: bool = False) -> StreamingQuery:
     """Process records from the committed offsets on, append their rows, and
-    after each micro-batch commit the new progress (one row per partition)."""
+    after each micro-batch commit the new progress (one row per partition).
+    Progress never moves back when a later batch holds lower offsets."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
         batch = batch.persist()
-        table.write(rows(batch), batch_id)
-        done = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+        table.write(rows(batch), batch_id, query)
+        earlier = progress.read(batch.sparkSession).where(F.col("query_name") == query_name) \
+            .groupBy("topic", "partition").agg(F.max("end_offset").alias("before"))
+        done = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset")) \
+            .join(earlier, ["topic", "partition"], "left") \
+            .withColumn("end_offset", F.greatest("end_offset", "before"))
         progress.append(done.select(
             F.lit(query_name).alias("query_name"), F.lit(last_batch_id + 1 + batch_id).cast("long").alias("batch_id"),
             "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at")))
@@ -126,7 +138,7 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
     skips records already in the table, and a replayed batch whose folder is
     committed is skipped. Reruns with a new checkpoint therefore add nothing old.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
         spark_ = batch.sparkSession
         records = batch.dropDuplicates(RECORD_KEY).persist()
         rows = RC.deep_rows(records, keyword, hashtag, keep=RECORD_KEY)
@@ -141,14 +153,11 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
                 c = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
                      & F.col("offset").between(r["lo"], r["hi"]))
                 cond = c if cond is None else cond | c
-            try:
-                done = spark_.read.parquet(table.path).where((F.col("_batch") != batch_id) & cond) \
-                    .select(*RECORD_KEY)
-                rows = rows.join(done, RECORD_KEY, "left_anti")
-            except AnalysisException as e:
-                if e.getCondition() not in MISSING_TABLE:
-                    raise
-        table.write(rows, batch_id)
+            number = table.batch_number(spark_, batch_id, query)
+            done = table.read(spark_, "topic string, partition int, offset bigint") \
+                .where((F.col("_batch") != number) & cond).select(*RECORD_KEY)
+            rows = rows.join(done, RECORD_KEY, "left_anti")
+        table.write(rows, batch_id, query)
         records.unpersist()
 
     return _start(topic, run, checkpoint, "deep_replay_safe", available_now)
@@ -168,10 +177,10 @@ def stream_with_deletions(topic: DataFrame, rows: BatchTable, tombstones: BatchT
     physically during maintenance.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
         batch = batch.persist()
-        tombstones.write(deletion_ids(batch), batch_id)
-        rows.write(RC.deep_rows(batch, keyword, hashtag), batch_id)
+        tombstones.write(deletion_ids(batch), batch_id, query)
+        rows.write(RC.deep_rows(batch, keyword, hashtag), batch_id, query)
         batch.unpersist()
 
     return _start(topic, run, checkpoint, "deep_with_deletions", available_now)
@@ -221,14 +230,14 @@ def hashtag_window_counts(topic: DataFrame, table: BatchTable, checkpoint: str,
     out = g.select(F.col("window.start").alias("window_start"), "tag", "n_posts", "newest")
     allowance = F.expr(f"INTERVAL {LATENESS}")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
+        table.write(batch, batch_id, query)
         if finalized is None:
             return
         spark = batch.sparkSession
-        log = table.read(spark)
+        log, number = table.read(spark), table.batch_number(spark, batch_id, query)
         marks = log.agg(F.max("newest").alias("now"),
-                        F.max(F.when(F.col("_batch") != batch_id, F.col("newest"))).alias("before")).first()
+                        F.max(F.when(F.col("_batch") != number, F.col("newest"))).alias("before")).first()
         if marks["now"] is None:
             return
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
@@ -236,7 +245,7 @@ def hashtag_window_counts(topic: DataFrame, table: BatchTable, checkpoint: str,
         if marks["before"] is not None:
             closed = closed & (end > F.lit(marks["before"]) - allowance)
         done = table.latest(spark, ["window_start", "tag"]).where(closed).select("window_start", "tag", "n_posts")
-        finalized.write(done, batch_id)
+        finalized.write(done, batch_id, query)
 
     return _start(out, run, checkpoint, "hashtag_window_counts", available_now, "update")
 
@@ -270,10 +279,10 @@ def volume_partials(topic: DataFrame, table: BatchTable, checkpoint: str, availa
     p = timed_posts(topic).where(F.col("post_time").isNotNull())
     w = p.select(F.window("post_time", "10 minutes", "5 minutes").alias("w"), "user_id")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
         g = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id") \
             .agg(F.count(F.lit(1)).alias("n"))
-        table.write(g, batch_id)
+        table.write(g, batch_id, query)
 
     return _start(w, run, checkpoint, "volume_sliding", available_now)
 
@@ -310,31 +319,32 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
     p = timed_posts(topic, dedupe_records=False).where(F.col("post_time").isNotNull())
     p = p.withWatermark("post_time", LATENESS).dropDuplicatesWithinWatermark(["id"]).select("user_id", "post_time")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         users = batch.select("user_id").distinct()
         new = batch.select("user_id", F.col("post_time").alias("session_start"),
                            F.col("post_time").alias("session_end"), F.lit(1).cast("long").alias("n_posts"))
         ddl = "user_id bigint, session_start timestamp, session_end timestamp, n_posts bigint"
-        touched = table.read(spark, ddl).where(F.col("_batch") != batch_id).join(users, "user_id", "left_semi")
+        number = table.batch_number(spark, batch_id, query)
+        touched = table.read(spark, ddl).where(F.col("_batch") != number).join(users, "user_id", "left_semi")
         events = latest_by_key(touched, "user_id").unionByName(new)
-        table.write(merge_sessions(events, "user_id", gap_seconds), batch_id)
+        table.write(merge_sessions(events, "user_id", gap_seconds), batch_id, query)
         batch.unpersist()
         if closed is not None:
-            emit_closed_sessions(spark, table, closed, batch_id, gap_seconds)
+            emit_closed_sessions(spark, table, closed, batch_id, query, gap_seconds)
 
     return _start(p, run, checkpoint, "author_sessions", available_now)
 
 
 def emit_closed_sessions(spark: SparkSession, table: BatchTable, closed: BatchTable, batch_id: int,
-                         gap_seconds: int) -> None:
+                         query: str, gap_seconds: int) -> None:
     """Append the sessions that this batch's watermark closes: current
     sessions whose end plus the gap lies behind the watermark now but not
     before this batch."""
-    log = table.read(spark)
+    log, number = table.read(spark), table.batch_number(spark, batch_id, query)
     marks = log.agg(F.max("session_end").alias("now"),
-                    F.max(F.when(F.col("_batch") != batch_id, F.col("session_end"))).alias("before")).first()
+                    F.max(F.when(F.col("_batch") != number, F.col("session_end"))).alias("before")).first()
     if marks["now"] is None:
         return
     allowance = F.expr(f"INTERVAL {LATENESS}")
@@ -344,7 +354,7 @@ def emit_closed_sessions(spark: SparkSession, table: BatchTable, closed: BatchTa
         cond = cond & (reach >= F.lit(marks["before"]) - allowance)
     users = log.where(cond).select("user_id").distinct()
     current = latest_by_key(log.join(users, "user_id", "left_semi"), "user_id")
-    closed.write(current.where(cond), batch_id)
+    closed.write(current.where(cond), batch_id, query)
 
 
 def latest_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -366,11 +376,11 @@ def late_quarantine(topic: DataFrame, late: BatchTable, main: BatchTable, checkp
     v = v.withColumn("lateness_ms", lateness).withColumn(
         "is_late", F.coalesce(F.col("lateness_ms") > F.lit(limit_seconds * 1000), F.lit(False)))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
         batch = batch.persist()
-        late.write(batch.where("is_late").select("partition", "offset", "id", "lateness_ms"), batch_id)
+        late.write(batch.where("is_late").select("partition", "offset", "id", "lateness_ms"), batch_id, query)
         on_time = batch.where(~F.col("is_late")).drop("is_late", "lateness_ms", "post_time")
-        main.write(X.deep_transform(on_time, keyword, hashtag), batch_id)
+        main.write(X.deep_transform(on_time, keyword, hashtag), batch_id, query)
         batch.unpersist()
 
     return _start(v, run, checkpoint, "late_quarantine", available_now)
