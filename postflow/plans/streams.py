@@ -164,7 +164,8 @@ def stream_notice_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, "notice_monitor")
     table = run.table("counts")
     _wait(J.notice_monitor(_topic_stream(spark, tables_dir), table, run.checkpoint(), available_now=True))
-    return table.latest(spark, ["window_start", "kind"], "window_start timestamp, kind string, n bigint")
+    counts = table.rows(spark, "window_start timestamp, kind string, n bigint")
+    return counts.groupBy("window_start", "kind").agg(F.sum("n").alias("n"))
 
 
 def sentiment_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,11 +52,42 @@ def _start(df: DataFrame, fn: Callable[[DataFrame, int, str], None], checkpoint:
     return w.start()
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """Each topic record once: identical repeated rows share the broker
-    timestamp, so deduplicating within the lateness allowance on that
-    timestamp catches every copy while keeping state bounded."""
-    return stream.withWatermark("timestamp", LATENESS).dropDuplicatesWithinWatermark(RECORD_KEY)
+def unseen(rows: DataFrame, keys: list[str], table: BatchTable, number: int) -> DataFrame:
+    """Rows whose key is in no batch of ``table`` but number ``number``.
+
+    The range of the last key column (per value of the others: one row per
+    topic partition for record keys, one in all for post ids) is pushed into
+    the scan of stored keys, so only overlapping row groups are read.
+    """
+    *groups, last = keys
+    near = F.lit(False)
+    for r in rows.groupBy(*groups).agg(F.min(last).alias("lo"), F.max(last).alias("hi")).collect():
+        here = F.col(last).between(F.lit(r["lo"]), F.lit(r["hi"]))
+        for name in groups:
+            here = here & (F.col(name) == F.lit(r[name]))
+        near = near | here
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema)
+    stored = table.read(rows.sparkSession, ddl).where((F.col("_batch") != number) & near).select(*keys)
+    return rows.join(stored, keys, "left_anti")
+
+
+def once_each(table: BatchTable, keys: list[str], write: Callable[[DataFrame, int, str], None],
+              rows: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int, str], None]:
+    """A micro-batch writer that hands each key's first row to ``write``.
+
+    The keys of every batch are stored beside ``table``, so a repeated row is
+    found however much later it arrives, and no row is dropped as late.
+    """
+    seen = BatchTable(table.path.rstrip("/") + "_seen")
+
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
+        distinct = rows(batch).dropDuplicates(keys).persist()
+        number = seen.batch_number(batch.sparkSession, batch_id, query)
+        write(unseen(distinct, keys, seen, number), batch_id, query)
+        seen.write(distinct.select(*keys), batch_id, query)
+        distinct.unpersist()
+
+    return run
 
 
 def append_to(table: Table | BatchTable | ExactlyOnceJdbc) -> Callable[[DataFrame, int, str], None]:
@@ -139,25 +170,9 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
     committed is skipped. Reruns with a new checkpoint therefore add nothing old.
     """
     def run(batch: DataFrame, batch_id: int, query: str) -> None:
-        spark_ = batch.sparkSession
         records = batch.dropDuplicates(RECORD_KEY).persist()
-        rows = RC.deep_rows(records, keyword, hashtag, keep=RECORD_KEY)
-        # Offset range of this batch per partition (one row per partition),
-        # pushed into the scan of stored keys so only overlapping row groups
-        # are read.
-        ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"),
-                                                          F.max("offset").alias("hi")).collect()
-        if ranges:
-            cond = None
-            for r in ranges:
-                c = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                     & F.col("offset").between(r["lo"], r["hi"]))
-                cond = c if cond is None else cond | c
-            number = table.batch_number(spark_, batch_id, query)
-            done = table.read(spark_, "topic string, partition int, offset bigint") \
-                .where((F.col("_batch") != number) & cond).select(*RECORD_KEY)
-            rows = rows.join(done, RECORD_KEY, "left_anti")
-        table.write(rows, batch_id, query)
+        new = unseen(records, RECORD_KEY, table, table.batch_number(batch.sparkSession, batch_id, query))
+        table.write(RC.deep_rows(new, keyword, hashtag, keep=RECORD_KEY), batch_id, query)
         records.unpersist()
 
     return _start(topic, run, checkpoint, "deep_replay_safe", available_now)
@@ -196,12 +211,10 @@ def deletions_applied(spark: SparkSession, rows: BatchTable, tombstones: BatchTa
 
 # ------------------------------------------------------------ parsed records
 
-def timed_posts(stream: DataFrame, dedupe_records: bool = True) -> DataFrame:
-    """Valid deep posts of a topic stream with post time, author and tags,
-    each topic record once (unless the caller deduplicates by post id)."""
-    recs = distinct_records(stream) if dedupe_records else stream
+def timed_posts(records: DataFrame) -> DataFrame:
+    """Valid deep posts of topic records with post time, author and tags."""
     keep = ["partition", "offset", "timestamp"]
-    decoded = recs.select(*keep, decode_utf8(F.col("value")).alias("doc"))
+    decoded = records.select(*keep, decode_utf8(F.col("value")).alias("doc"))
     p = P.parse_json(decoded, schemas.POSTS_PARSE, keep=keep)
     p = p.where(F.col("id").isNotNull() & F.col("text").isNotNull()
                 & F.col("user.id").isNotNull() & F.col("entities.hashtags").isNotNull())
@@ -215,16 +228,17 @@ def hashtag_window_counts(topic: DataFrame, table: BatchTable, checkpoint: str,
                           finalized: BatchTable | None = None) -> StreamingQuery:
     """Hourly distinct-post counts per tag by post time.
 
-    Repeated deliveries of a post carry the same post time and are dropped
-    within the lateness allowance; window state is dropped after it. Each
+    A post counts once per hour and tag, also when its deliveries differ in
+    tags; window state is dropped after the lateness allowance. Each
     batch appends its updated counts to ``table`` (the latest per window and
     tag is the running result). With ``finalized``, windows that end at or
     before the watermark (newest post time seen minus the allowance) are
     appended there once, with their final counts.
     """
-    p = timed_posts(topic, dedupe_records=False).where(F.col("post_time").isNotNull())
-    p = p.withWatermark("post_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
-    t = p.select("post_time", F.explode(F.array_distinct(lower_tags(F.col("tags")))).alias("tag"))
+    p = timed_posts(topic).where(F.col("post_time").isNotNull()).withWatermark("post_time", LATENESS)
+    t = p.select("id", "post_time", F.date_trunc("hour", "post_time").alias("hour"),
+                 F.explode(F.array_distinct(lower_tags(F.col("tags")))).alias("tag"))
+    t = t.dropDuplicatesWithinWatermark(["id", "hour", "tag"])
     g = t.groupBy(F.window("post_time", "1 hour"), "tag").agg(F.count(F.lit(1)).alias("n_posts"),
                                                               F.max("post_time").alias("newest"))
     out = g.select(F.col("window.start").alias("window_start"), "tag", "n_posts", "newest")
@@ -251,40 +265,40 @@ def hashtag_window_counts(topic: DataFrame, table: BatchTable, checkpoint: str,
 
 
 def dedupe_posts(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """One flat row per post id: later deliveries of a seen id are dropped
-    within the lateness allowance on post time (broker time when the post
-    has none)."""
-    keep = ["timestamp"]
-    v = RC.valid_deep_rows(topic, keep)
-    v = v.withColumn("event_time", F.coalesce(post_time_from_ms(F.col("timestamp_ms")), F.col("timestamp")))
-    flat = X.flatten_deep(v, ["event_time"])
-    d = flat.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["id"])
-    return _start(d.select(*schemas.FLAT_COLUMNS), append_to(table), checkpoint, "dedupe_posts", available_now)
+    """One flat row per post id: deliveries of an id that the table holds
+    are left out, however late they come."""
+    def run(batch: DataFrame, batch_id: int, query: str) -> None:
+        posts = RC.flat_rows(batch).dropDuplicates(["id"]).persist()
+        new = unseen(posts, ["id"], table, table.batch_number(batch.sparkSession, batch_id, query))
+        table.write(new.select(*schemas.FLAT_COLUMNS), batch_id, query)
+        posts.unpersist()
+
+    return _start(topic, run, checkpoint, "dedupe_posts", available_now)
 
 
 def rule_matches(topic: DataFrame, rules: list[tuple[int, str, str]], table: BatchTable, checkpoint: str,
                  available_now: bool = False) -> StreamingQuery:
     """Each distinct topic record that is a valid deep post, matched against
     the tracking rules (compiled once from the static rules table)."""
-    p = timed_posts(topic)
-    m = R.match_rules(p, rules, ["partition", "offset", "id"], joined_hashtags="hashtags")
-    return _start(m.select("partition", "offset", "rule_id", "id"), append_to(table), checkpoint,
-                  "rule_matches", available_now)
+    def run(records: DataFrame, batch_id: int, query: str) -> None:
+        m = R.match_rules(timed_posts(records), rules, ["partition", "offset", "id"], joined_hashtags="hashtags")
+        table.write(m.select("partition", "offset", "rule_id", "id"), batch_id, query)
+
+    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "rule_matches", available_now)
 
 
 def volume_partials(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Per micro-batch, posts per (sliding window, author); windows are ten
     minutes long every five. Nothing is dropped as late: the running result
     sums the batches and counts distinct authors per window."""
-    p = timed_posts(topic).where(F.col("post_time").isNotNull())
-    w = p.select(F.window("post_time", "10 minutes", "5 minutes").alias("w"), "user_id")
-
-    def run(batch: DataFrame, batch_id: int, query: str) -> None:
-        g = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id") \
+    def run(records: DataFrame, batch_id: int, query: str) -> None:
+        p = timed_posts(records).where(F.col("post_time").isNotNull())
+        w = p.select(F.window("post_time", "10 minutes", "5 minutes").alias("w"), "user_id")
+        g = w.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id") \
             .agg(F.count(F.lit(1)).alias("n"))
         table.write(g, batch_id, query)
 
-    return _start(w, run, checkpoint, "volume_sliding", available_now)
+    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "volume_sliding", available_now)
 
 
 def merge_sessions(events: DataFrame, key: str, gap_seconds: int) -> DataFrame:
@@ -306,18 +320,17 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
                     available_now: bool = False, closed: BatchTable | None = None) -> StreamingQuery:
     """Per-author sessions by post time, kept in ``table``.
 
-    Each micro-batch merges its posts (repeated deliveries dropped within
-    the lateness allowance) into the stored sessions of the authors it
+    Each micro-batch merges its posts (each post id once) into the stored sessions of the authors it
     touches and writes those authors' sessions again; an author's sessions
     are those of the latest batch that wrote them. A late post that bridges
     two sessions merges them, and nothing is dropped as late.
 
     With ``closed``, a session is also emitted there once the watermark
-    (newest post time minus the allowance) passes its end plus the gap: no
-    post accepted later can extend it.
+    (newest post time minus the allowance) passes its end plus the gap. A
+    post that comes later still changes the session in ``table``.
     """
-    p = timed_posts(topic, dedupe_records=False).where(F.col("post_time").isNotNull())
-    p = p.withWatermark("post_time", LATENESS).dropDuplicatesWithinWatermark(["id"]).select("user_id", "post_time")
+    def posts(batch: DataFrame) -> DataFrame:
+        return timed_posts(batch).where(F.col("post_time").isNotNull()).select("id", "user_id", "post_time")
 
     def run(batch: DataFrame, batch_id: int, query: str) -> None:
         spark = batch.sparkSession
@@ -334,7 +347,7 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
         if closed is not None:
             emit_closed_sessions(spark, table, closed, batch_id, query, gap_seconds)
 
-    return _start(p, run, checkpoint, "author_sessions", available_now)
+    return _start(topic, once_each(table, ["id"], run, posts), checkpoint, "author_sessions", available_now)
 
 
 def emit_closed_sessions(spark: SparkSession, table: BatchTable, closed: BatchTable, batch_id: int,
@@ -368,32 +381,29 @@ def late_quarantine(topic: DataFrame, late: BatchTable, main: BatchTable, checkp
                     hashtag: str = X.DEFAULT_HASHTAG, available_now: bool = False) -> StreamingQuery:
     """Divert late posts (broker time more than the limit after post time)
     to ``late``; the others continue to the deep load into ``main``."""
-    recs = distinct_records(topic)
-    keep = ["partition", "offset", "timestamp"]
-    v = RC.valid_deep_rows(recs, keep)
-    v = v.withColumn("post_time", post_time_from_ms(F.col("timestamp_ms")))
-    lateness = F.unix_millis("timestamp") - F.unix_millis("post_time")
-    v = v.withColumn("lateness_ms", lateness).withColumn(
-        "is_late", F.coalesce(F.col("lateness_ms") > F.lit(limit_seconds * 1000), F.lit(False)))
-
-    def run(batch: DataFrame, batch_id: int, query: str) -> None:
-        batch = batch.persist()
+    def run(records: DataFrame, batch_id: int, query: str) -> None:
+        v = RC.valid_deep_rows(records, ["partition", "offset", "timestamp"])
+        lateness = F.unix_millis("timestamp") - F.unix_millis(post_time_from_ms(F.col("timestamp_ms")))
+        batch = v.withColumn("lateness_ms", lateness).withColumn(
+            "is_late", F.coalesce(F.col("lateness_ms") > F.lit(limit_seconds * 1000), F.lit(False))).persist()
         late.write(batch.where("is_late").select("partition", "offset", "id", "lateness_ms"), batch_id, query)
-        on_time = batch.where(~F.col("is_late")).drop("is_late", "lateness_ms", "post_time")
+        on_time = batch.where(~F.col("is_late")).drop("is_late", "lateness_ms")
         main.write(X.deep_transform(on_time, keyword, hashtag), batch_id, query)
         batch.unpersist()
 
-    return _start(v, run, checkpoint, "late_quarantine", available_now)
+    return _start(topic, once_each(late, RECORD_KEY, run), checkpoint, "late_quarantine", available_now)
 
 
 def notice_monitor(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Five-minute counts by broker time of control notices and malformed
-    records."""
-    recs = distinct_records(topic)
-    k = P.classify(recs, keep=["timestamp"]).where(F.col("kind").isin(*schemas.NOTICE_KINDS, "malformed"))
-    g = k.groupBy(F.window("timestamp", "5 minutes"), "kind").agg(F.count(F.lit(1)).alias("n"))
-    out = g.select(F.col("window.start").alias("window_start"), "kind", "n")
-    return _start(out, append_to(table), checkpoint, "notice_monitor", available_now, "update")
+    records. Each batch appends the counts of its records; their sum per
+    window and kind is the running result."""
+    def run(records: DataFrame, batch_id: int, query: str) -> None:
+        k = P.classify(records, keep=["timestamp"]).where(F.col("kind").isin(*schemas.NOTICE_KINDS, "malformed"))
+        g = k.groupBy(F.window("timestamp", "5 minutes"), "kind").agg(F.count(F.lit(1)).alias("n"))
+        table.write(g.select(F.col("window.start").alias("window_start"), "kind", "n"), batch_id, query)
+
+    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "notice_monitor", available_now)
 
 
 def score_stream(topic: DataFrame, model_path: str, table: BatchTable, checkpoint: str,
@@ -401,11 +411,13 @@ def score_stream(topic: DataFrame, model_path: str, table: BatchTable, checkpoin
     """Label each distinct valid deep post record with the saved sentiment
     model, loaded once when the query starts."""
     model = PipelineModel.load(model_path)
-    recs = distinct_records(topic)
-    v = RC.valid_deep_rows(recs, ["partition", "offset"])
-    scored = S.score(model, v.select("partition", "offset", "id", "text"), keep=["partition", "offset", "id"])
-    return _start(scored.select("partition", "offset", "id", "label"), append_to(table), checkpoint,
-                  "sentiment_scoring", available_now)
+
+    def run(records: DataFrame, batch_id: int, query: str) -> None:
+        v = RC.valid_deep_rows(records, ["partition", "offset"])
+        scored = S.score(model, v.select("partition", "offset", "id", "text"), keep=["partition", "offset", "id"])
+        table.write(scored.select("partition", "offset", "id", "label"), batch_id, query)
+
+    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "sentiment_scoring", available_now)
 
 
 # ------------------------------------------------------------ landing files
