@@ -42,12 +42,11 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     state = linked.select(
         "id",
         F.coalesce(F.col("pid"), F.col("id")).alias("anc"),
-        F.when(F.col("pid").isNull(), 0).otherwise(1).alias("depth"),
+        F.when(F.col("pid").isNull(), 0).otherwise(1).cast("long").alias("depth"),
         F.col("pid").isNull().alias("done"))
-    n = state.count()
-    max_rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     ensure_checkpoint_dir(state.sparkSession)
     state = state.checkpoint(eager=True)
+    max_rounds = max(1, math.ceil(math.log2(max(state.count(), 2)))) + 1
     for r in range(1, max_rounds + 1):
         if state.where(~F.col("done")).isEmpty():
             break
