@@ -2,6 +2,8 @@
 
 from pyspark.sql import Column, functions as F
 
+from postflow.functions.payload import string_value
+
 
 def concat_hashtags(hashtags: Column) -> Column:
     """Join hashtag elements in order with no separator; a null element is
@@ -9,13 +11,22 @@ def concat_hashtags(hashtags: Column) -> Column:
     return F.array_join(hashtags, "", "null")
 
 
-def tag_names(hashtags: Column) -> Column:
+def tag_names(hashtags: Column, doc: Column) -> Column:
     """Hashtag names in order: an object element gives its 'text', a string
-    element itself; nulls are dropped and case is kept."""
-    def name(e):
-        is_object = e.startswith("{") & F.json_object_keys(e).isNotNull()
-        return F.when(is_object, F.get_json_object(e, "$.text")).otherwise(e)
-    return F.filter(F.transform(hashtags, name), lambda t: t.isNotNull())
+    element itself; nulls are dropped and case is kept.
+
+    Elements are read as text, so a string that looks like an object can be
+    told from one only in ``doc``, the post's JSON. That is read again only
+    when one of its strings starts with a brace.
+    """
+    raw = F.from_json(doc, "entities STRUCT<hashtags: ARRAY<VARIANT>>")["entities"]["hashtags"]
+
+    def value(element, i):
+        is_string = doc.rlike(r'"(\{|\\u007[bB])') & (F.schema_of_variant(F.get(raw, i)) == "STRING")
+        is_object = element.startswith("{") & ~F.coalesce(is_string, F.lit(False))
+        return F.when(is_object, F.from_json(element, "text VARIANT")["text"]).otherwise(element.cast("variant"))
+
+    return F.filter(F.transform(F.transform(hashtags, value), string_value), lambda name: name.isNotNull())
 
 
 def lower_tags(tags: Column) -> Column:

@@ -1,9 +1,35 @@
 """Decoding and classifying raw payloads."""
 
-from pyspark.sql import Column, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, functions as F, types as T
 
 from postflow.schemas import NOTICE_KINDS
 
+# Spark's JSON reader takes these by default, but they aren't JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def json_object(doc: Column, kind: T.DataType, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the one JSON object in ``doc`` read as ``kind``; it gets null
+    when ``doc`` is anything else.
+
+    Read as the only element of an array, an object with text or another
+    object after it is malformed, where the reader alone ignores the rest.
+    """
+    found = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), T.ArrayType(kind), STRICT_JSON)
+    return once(found, lambda each: use(F.get(each, F.when(F.size(each) == 1, F.lit(0)))))
+
+
+def string_value(value: Column) -> Column:
+    """A VARIANT as a string, or null when it isn't a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
 
 def decode_utf8(value: Column) -> Column:
     """Payload bytes as a string, or null when the bytes are not valid UTF-8.
@@ -18,7 +44,7 @@ def decode_utf8(value: Column) -> Column:
 def object_keys(doc: Column) -> Column:
     """Top-level keys of a JSON object, or null when ``doc`` is not a complete
     JSON object (empty, truncated, not JSON, a scalar or an array)."""
-    return F.json_object_keys(doc)
+    return json_object(doc, T.MapType(T.StringType(), T.StringType()), F.map_keys)
 
 
 def payload_kind(doc: Column) -> Column:
@@ -27,12 +53,13 @@ def payload_kind(doc: Column) -> Column:
     A post is an object with a top-level ``id`` key, whatever its value. Keys
     compare case-sensitively.
     """
-    keys = object_keys(doc)
-    kind = F.when(doc.isNull() | (doc == "") | keys.isNull(), F.lit("malformed"))
-    kind = kind.when(F.array_contains(keys, "id"), F.lit("post"))
-    for name in NOTICE_KINDS:
-        kind = kind.when(F.array_contains(keys, name), F.lit(name))
-    return kind.otherwise(F.lit("other"))
+    def kind_by(keys: Column) -> Column:
+        kind = F.when(keys.isNull(), F.lit("malformed")).when(F.array_contains(keys, "id"), F.lit("post"))
+        for name in NOTICE_KINDS:
+            kind = kind.when(F.array_contains(keys, name), F.lit(name))
+        return kind.otherwise(F.lit("other"))
+
+    return once(object_keys(doc), kind_by)
 
 
 def id_json_text(doc: Column) -> Column:

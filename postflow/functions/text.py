@@ -3,11 +3,6 @@
 from pyspark.sql import Column, functions as F
 
 
-def unicode_lower(c: Column) -> Column:
-    """Lower case by Spark's locale-independent Unicode case mapping."""
-    return F.lower(c)
-
-
 def contains_keyword(text: Column, keyword) -> Column:
     """Case-insensitive substring match: lower-cased text contains the
     lower-cased keyword. No word boundary ('Twitterverse' matches 'twitter')."""

@@ -5,6 +5,8 @@ Days and hours are always UTC, computed from epoch arithmetic.
 
 from pyspark.sql import Column, functions as F
 
+from postflow.functions.payload import string_value
+
 _MAX_MILLIS = 9223372036854775  # largest epoch ms a microsecond timestamp holds
 
 
@@ -18,8 +20,12 @@ def post_time_from_ms(timestamp_ms: Column) -> Column:
     return F.when(ms <= _MAX_MILLIS, F.timestamp_millis(ms))
 
 
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
+def post_time(timestamp_ms: Column) -> Column:
+    """Post time from the ``timestamp_ms`` field read as VARIANT: a JSON
+    integer, which may be negative, or a string of 1 to 19 digits."""
+    ms = F.when(F.schema_of_variant(timestamp_ms) == "BIGINT", timestamp_ms.cast("long"))
+    return F.coalesce(F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms)),
+                      post_time_from_ms(string_value(timestamp_ms)))
 
 
 def utc_floor(ts: Column, seconds: int) -> Column:

@@ -1,8 +1,8 @@
 """Decoding, parsing and validating topic payloads.
 
-Every payload is parsed exactly once: ``inline(array(from_json(...)))`` puts
-the parsed fields next to the record's other columns in one generator, which
-stops Catalyst from copying the ``from_json`` call into each later filter or
+Every payload is parsed exactly once: ``inline`` of the parsed object puts its
+fields next to the record's other columns in one generator, which stops
+Catalyst from copying the ``from_json`` call into each later filter or
 projection that reads a field.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from postflow import schemas
-from postflow.functions.payload import decode_utf8, payload_kind
+from postflow.functions.payload import decode_utf8, json_object, payload_kind, string_value
 
 # Reasons a record is not a valid deep post, in the order they are tested.
 INVALID_REASONS = ["empty", "malformed", "notice", "no_id", "no_text", "no_user_id", "no_hashtags"]
@@ -24,6 +24,39 @@ def decode_value(df: DataFrame, keep: list[str] | None = None, value: str = "val
     return df.select(*keep, decode_utf8(F.col(value)).alias("doc"))
 
 
+def _as_read(kind: T.DataType) -> T.DataType:
+    """The type to read a field as: VARIANT for strings, which keeps the JSON
+    type that a read as STRING would lose."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, f.dataType if f.name in schemas.SCALAR_TEXT else _as_read(f.dataType))
+                             for f in kind.fields])
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+        return T.ArrayType(_as_read(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A value read as ``_as_read(kind)`` in type ``kind``, null where the JSON
+    type is another."""
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*_typed_fields(value, kind)))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+        return F.transform(value, lambda each: _typed(each, kind.elementType))
+    return string_value(value) if isinstance(kind, T.StringType) else value
+
+
+def _typed_fields(value: Column, kind: T.StructType) -> list[Column]:
+    fields = []
+    for f in kind.fields:
+        field = value[f.name]
+        if f.name in schemas.SCALAR_TEXT and isinstance(f.dataType, T.StringType):
+            field = F.when(~field.rlike(r"^[\[{]"), field)
+        else:
+            field = _typed(field, f.dataType)
+        fields.append(field.alias(f.name))
+    return fields
+
+
 def parse_json(df: DataFrame, schema: T.StructType, doc: str = "doc", keep: list[str] | None = None) -> DataFrame:
     """Parse ``doc`` against ``schema`` and expand its fields to columns.
 
@@ -32,9 +65,8 @@ def parse_json(df: DataFrame, schema: T.StructType, doc: str = "doc", keep: list
     row of nulls. One row out per row in.
     """
     keep = list(keep or [])
-    parsed = F.from_json(F.col(doc), schema)
-    filled = F.coalesce(parsed, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
-    return df.select(*keep, F.inline(F.array(filled)))
+    parsed = json_object(F.col(doc), _as_read(schema), lambda found: F.array(F.struct(*_typed_fields(found, schema))))
+    return df.select(*keep, F.inline(parsed))
 
 
 def required_present(required: list[str]) -> Column:
@@ -83,14 +115,6 @@ def parse_flat_json(df: DataFrame, doc: str = "doc", keep: list[str] | None = No
     return parse_json(df, schemas.FLAT, doc=doc, keep=keep)
 
 
-def valid_basic(df: DataFrame, on_invalid: str = "drop") -> DataFrame:
-    return conform(df, schemas.BASIC, schemas.BASIC_REQUIRED, on_invalid)
-
-
-def valid_deep(df: DataFrame, on_invalid: str = "drop") -> DataFrame:
-    return conform(df, schemas.DEEP, schemas.DEEP_REQUIRED, on_invalid)
-
-
 def classify(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Label each record 'post', a notice kind, 'malformed' or 'other'."""
     keep = list(keep or [])

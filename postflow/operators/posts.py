@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from postflow import schemas
 from postflow.functions.hashtags import concat_hashtags, tag_names
 from postflow.functions.payload import decode_utf8
-from postflow.functions.time import post_time_from_ms
+from postflow.functions.time import post_time
 from postflow.operators.parse import parse_json
 
 POST_COLUMNS = [f.name for f in schemas.POSTS.fields]
@@ -20,7 +20,7 @@ def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``source`` (the posting client) for client reports."""
     keep = list(keep or ["partition", "offset"])
     decoded = topic.select(*keep, decode_utf8(F.col("value")).alias("doc"))
-    p = parse_json(decoded, schemas.POSTS_PARSE, keep=keep)
+    p = parse_json(decoded, schemas.POSTS_PARSE, keep=keep + ["doc"])
     p = p.where(F.col("id").isNotNull() & F.col("text").isNotNull()
                 & F.col("user.id").isNotNull() & F.col("entities.hashtags").isNotNull())
     mentions = F.col("entities.user_mentions")
@@ -31,8 +31,8 @@ def parse_posts(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.col("user.screen_name").alias("screen_name"),
         F.col("user.location").alias("location"),
         "lang", "text",
-        post_time_from_ms(F.col("timestamp_ms")).alias("post_time"),
-        tag_names(F.col("entities.hashtags")).alias("tags"),
+        post_time(F.col("timestamp_ms")).alias("post_time"),
+        tag_names(F.col("entities.hashtags"), F.col("doc")).alias("tags"),
         F.filter(F.transform(mentions, lambda m: m["id"]), lambda i: i.isNotNull()).alias("mention_ids"),
         F.col("in_reply_to_status_id").alias("reply_to_id"),
         F.col("retweeted_status.id").alias("retweet_of_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from postflow import schemas
 from postflow.functions.hashing import keep_at_rate
-from postflow.functions.payload import id_json_text, strip_line
+from postflow.functions.payload import id_json_text, object_keys, strip_line
 from postflow.operators import parse as P
 from postflow.operators import transforms as X
 
@@ -71,8 +71,7 @@ def forward_lines(lines: DataFrame, lang: str = "en", rate: float = 1.0, value:
     """
     cleaned = lines.select(strip_line(F.col(value)).alias("doc"))
     cleaned = cleaned.where(F.col("doc") != "")
-    keys = F.json_object_keys(F.col("doc"))
-    is_post = F.array_contains(keys, "id")
+    is_post = F.array_contains(object_keys(F.col("doc")), "id")
     lang_ok = F.get_json_object(F.col("doc"), "$.lang") == F.lit(lang)
     kept = cleaned.where(is_post & lang_ok & keep_at_rate(id_json_text(F.col("doc")), rate))
     return kept.select(F.col("doc").alias("value"))

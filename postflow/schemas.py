@@ -14,6 +14,9 @@ post (the tests check this field by field).
 
 from pyspark.sql import types as T
 
+# Fields that may come as another scalar than a string; its JSON text is kept.
+SCALAR_TEXT = {"timestamp_ms"}
+
 BASIC = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("text", T.StringType()),
@@ -51,7 +54,10 @@ BASIC_REQUIRED = ["id", "text"]
 DEEP_REQUIRED = ["id", "text", "user.id", "entities.hashtags"]
 FLAT_REQUIRED = ["id", "text", "userId", "hashtags"]
 
-POSTS_PARSE = T.StructType(BASIC.fields + [
+POSTS_PARSE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("timestamp_ms", T.VariantType()),
     T.StructField("lang", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("in_reply_to_status_id", T.LongType()),

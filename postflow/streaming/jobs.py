@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow import schemas
 from postflow.functions.hashtags import concat_hashtags, lower_tags, tag_names
 from postflow.functions.payload import decode_utf8
-from postflow.functions.time import post_time_from_ms
+from postflow.functions.time import post_time, post_time_from_ms
 from postflow.operators import parse as P
 from postflow.operators import rules as R
 from postflow.operators import sentiment as S
@@ -215,12 +215,12 @@ def timed_posts(records: DataFrame) -> DataFrame:
     """Valid deep posts of topic records with post time, author and tags."""
     keep = ["partition", "offset", "timestamp"]
     decoded = records.select(*keep, decode_utf8(F.col("value")).alias("doc"))
-    p = P.parse_json(decoded, schemas.POSTS_PARSE, keep=keep)
+    p = P.parse_json(decoded, schemas.POSTS_PARSE, keep=keep + ["doc"])
     p = p.where(F.col("id").isNotNull() & F.col("text").isNotNull()
                 & F.col("user.id").isNotNull() & F.col("entities.hashtags").isNotNull())
     return p.select(*keep, "id", "text", "lang", F.col("user.id").alias("user_id"),
-                    post_time_from_ms(F.col("timestamp_ms")).alias("post_time"),
-                    tag_names(F.col("entities.hashtags")).alias("tags"),
+                    post_time(F.col("timestamp_ms")).alias("post_time"),
+                    tag_names(F.col("entities.hashtags"), F.col("doc")).alias("tags"),
                     concat_hashtags(F.col("entities.hashtags")).alias("hashtags"))
 
 

@@ -34,11 +34,15 @@ def decode(v):
         return None
 
 
+def not_json(name):
+    raise ValueError(name)
+
+
 def load_object(s):
     if s is None or s == "":
         return None
     try:
-        o = json.loads(s)
+        o = json.loads(s, parse_constant=not_json)
     except ValueError:
         return None
     return o if isinstance(o, dict) else None
@@ -63,13 +67,20 @@ def as_long(x):
 
 
 def as_text(x):
-    """A JSON value read into a string field: strings as themselves, other
-    values as their compact JSON text."""
-    if x is None:
-        return None
-    if isinstance(x, str):
-        return x
-    return json.dumps(x, separators=(",", ":"), ensure_ascii=False)
+    """A JSON value read into a string field: null unless it is a string."""
+    return x if isinstance(x, str) else None
+
+
+def scalar_text(x):
+    """``timestamp_ms``: a string, or the JSON text of another scalar."""
+    if x is None or isinstance(x, (str, dict, list)):
+        return as_text(x)
+    return json.dumps(x)
+
+
+def element_text(x):
+    """A hashtag element: strings as themselves, others as compact JSON text."""
+    return x if x is None or isinstance(x, str) else json.dumps(x, separators=(",", ":"), ensure_ascii=False)
 
 
 def deep(o):
@@ -85,9 +96,9 @@ def deep(o):
     uid = as_long(u.get("id")) if u is not None else None
     if i is None or t is None or uid is None or h is None:
         return None
-    return {"id": i, "text": t, "timestamp_ms": as_text(o.get("timestamp_ms")),
+    return {"id": i, "text": t, "timestamp_ms": scalar_text(o.get("timestamp_ms")),
             "userId": uid, "userLocation": as_text(u.get("location")),
-            "elements": [None if x is None else as_text(x) for x in h], "obj": o}
+            "elements": [element_text(x) for x in h], "obj": o}
 
 
 def flat(d, lower_tags=False):
@@ -127,7 +138,7 @@ def basic_rows(folder):
             continue
         i, t = as_long(o.get("id")), as_text(o.get("text"))
         if i is not None and t is not None and KEYWORD in t.lower():
-            out.append((i, t, as_text(o.get("timestamp_ms"))))
+            out.append((i, t, scalar_text(o.get("timestamp_ms"))))
     return out
 
 
@@ -147,11 +158,8 @@ def post_time(ts):
 
 def tag_name(x):
     if isinstance(x, dict):
-        t = x.get("text")
-        return None if t is None else as_text(t)
-    if x is None:
-        return None
-    return as_text(x)
+        return as_text(x.get("text"))
+    return element_text(x)
 
 
 def posts(folder):

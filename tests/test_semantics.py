@@ -10,6 +10,7 @@ from helpers import expect_multiset
 from postflow import schemas
 from postflow.operators import records as RC
 from postflow.operators import transforms as X
+from postflow.operators.posts import build_posts
 from postflow.plans import loads as L
 from postflow.sources.sinks import DERBY_OPTIONS, derby_url, embedded_derby_table
 
@@ -96,12 +97,16 @@ def test_numeric_timestamp_keeps_digits_and_duplicates_stay(spark):
 # Made-up payloads for the test: broken, empty, wrongly typed or wrongly cased.
 INVALID = {
     "empty": [None, ""],
-    "malformed": [b"\xff\xfe{}", '{"id": 1, "text": "a"', "not json", "[1, 2]", '"str"'],
+    "malformed": [b"\xff\xfe{}", '{"id": 1, "text": "a"', "not json", "[1, 2]", '"str"', "null", " ",
+                  '{"id": 1, "text": "a"} xyz', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', "{'id': 1, 'text': 'a'}",
+                  '{"id": 1, "text": "a\tb"}', '{"id": NaN}'],
     "notice": ['{"delete": {"status": {"id": 1}}}', '{"limit": {"track": 3}}',
                '{"scrub_geo": {"up_to_status_id": 4}}', '{"warning": {"code": "X"}}'],
     "no_id": ['{"id": "12", "text": "t", "user": {"id": 1}, "entities": {"hashtags": []}}',
               '{"id_str": "12", "text": "t"}', '{"id": null, "text": "t"}'],
-    "no_text": ['{"id": 1, "Text": "t", "user": {"id": 1}, "entities": {"hashtags": []}}'],
+    "no_text": ['{"id": 1, "Text": "t", "user": {"id": 1}, "entities": {"hashtags": []}}',
+                '{"id": 1, "text": 5, "user": {"id": 1}, "entities": {"hashtags": []}}',
+                '{"id": 1, "text": {"a": "t"}, "user": {"id": 1}, "entities": {"hashtags": []}}'],
     "no_user_id": ['{"id": 1, "text": "t", "user": {"id": null}, "entities": {"hashtags": []}}',
                    '{"id": 1, "text": "t", "entities": {"hashtags": []}}'],
     "no_hashtags": ['{"id": 1, "text": "t", "user": {"id": 2}, "entities": {"hashtags": "x"}}',
@@ -120,6 +125,18 @@ def test_invalid_records_are_dropped_with_reasons(spark):
     assert got == collections.Counter(reasons)
 
 
+def test_fields_of_another_json_type_are_null(spark):
+    # Made-up post whose fields have unusual types: each keeps its value only if the type is right.
+    doc = ('{"id": 1, "text": "t", "timestamp_ms": -1000, "lang": 5, "user": {"id": 2, "location": 7, "screen_name": ["s"]}, '
+           '"entities": {"hashtags": ["{\\"text\\":\\"x\\"}", {"text": "y"}, {"text": 6}, null, "z"], "user_mentions": [{"id": 3}, {"id": "4"}]}}')
+    row = build_posts(topic(spark, [doc])).selectExpr("*", "unix_millis(post_time) AS ms").first()
+    assert (row["lang"], row["location"], row["screen_name"], row["ms"]) == (None, None, None, -1000)
+    assert row["tags"] == ['{"text":"x"}', "y", "z"] and row["mention_ids"] == [3]
+    flat = RC.flat_rows(topic(spark, [doc, doc.replace("-1000", '{"a": 1}')])).collect()
+    assert [r["timestamp_ms"] for r in flat] == ["-1000", None]
+    assert flat[0]["hashtags"] == '{"text":"x"}{"text":"y"}{"text":6}nullz'
+
+
 def test_fail_mode_raises(spark):
     t = topic(spark, ['{"id": null, "text": "twitter"}'])
     with pytest.raises(Exception):
@@ -172,7 +189,6 @@ WRONG_EXTRAS = [5, "x", [1, 2], {"id": "q"}, [{"id": "q"}], [["n"]], None, True]
                                    "entities.user_mentions", "entities.urls", "lang", "source"])
 def test_wrong_extra_fields_do_not_change_validity(spark, field):
     import json
-    from postflow.operators.posts import build_posts
     payloads = []
     for i, v in enumerate(WRONG_EXTRAS):
         d = {"id": i, "text": "t", "user": {"id": 1, "screen_name": "s"},
