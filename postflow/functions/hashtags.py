@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, functions as F
 
-from postflow.functions.payload import string_value
+from postflow.functions.payload import once, string_value
 
 
 def concat_hashtags(hashtags: Column) -> Column:
@@ -19,14 +19,17 @@ def tag_names(hashtags: Column, doc: Column) -> Column:
     told from one only in ``doc``, the post's JSON. That is read again only
     when one of its strings starts with a brace.
     """
-    raw = F.from_json(doc, "entities STRUCT<hashtags: ARRAY<VARIANT>>")["entities"]["hashtags"]
+    raw = F.when(doc.rlike(r'"(\{|\\u007[bB])'), F.from_json(doc, "entities STRUCT<hashtags: ARRAY<VARIANT>>"))
 
-    def value(element, i):
-        is_string = doc.rlike(r'"(\{|\\u007[bB])') & (F.schema_of_variant(F.get(raw, i)) == "STRING")
-        is_object = element.startswith("{") & ~F.coalesce(is_string, F.lit(False))
-        return F.when(is_object, F.from_json(element, "text VARIANT")["text"]).otherwise(element.cast("variant"))
+    def names(elements: Column) -> Column:
+        def name(element, i):
+            is_string = F.coalesce(F.schema_of_variant(F.get(elements, i)) == "STRING", F.lit(False))
+            return F.when(~element.startswith("{") | is_string, element) \
+                .when(element.startswith('{"text":"'), F.get_json_object(element, "$.text")) \
+                .otherwise(once(F.from_json(element, "text VARIANT")["text"], string_value))
+        return F.filter(F.transform(hashtags, name), lambda found: found.isNotNull())
 
-    return F.filter(F.transform(F.transform(hashtags, value), string_value), lambda name: name.isNotNull())
+    return once(raw["entities"]["hashtags"], names)
 
 
 def lower_tags(tags: Column) -> Column:

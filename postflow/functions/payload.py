@@ -15,15 +15,18 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def json_object(doc: Column, kind: T.DataType, use: Callable[[Column], Column]) -> Column:
-    """``use`` of the one JSON object in ``doc`` read as ``kind``; it gets null
-    when ``doc`` is anything else.
+def json_objects(doc: Column, kind: T.DataType) -> Column:
+    """The JSON objects in ``doc``, read as ``kind``: null when it is malformed.
 
-    Read as the only element of an array, an object with text or another
-    object after it is malformed, where the reader alone ignores the rest.
+    As an element of an array, an object with other text after it is malformed,
+    where the reader alone ignores the rest.
     """
-    found = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), T.ArrayType(kind), STRICT_JSON)
-    return once(found, lambda each: use(F.get(each, F.when(F.size(each) == 1, F.lit(0)))))
+    return F.from_json(F.concat(F.lit("["), doc, F.lit("]")), T.ArrayType(kind), STRICT_JSON)
+
+
+def only_one(objects: Column) -> Column:
+    """The element of an array that has just one, else null."""
+    return F.get(objects, F.when(F.size(objects) == 1, F.lit(0)))
 
 
 def string_value(value: Column) -> Column:
@@ -44,7 +47,7 @@ def decode_utf8(value: Column) -> Column:
 def object_keys(doc: Column) -> Column:
     """Top-level keys of a JSON object, or null when ``doc`` is not a complete
     JSON object (empty, truncated, not JSON, a scalar or an array)."""
-    return json_object(doc, T.MapType(T.StringType(), T.StringType()), F.map_keys)
+    return once(json_objects(doc, T.MapType(T.StringType(), T.StringType())), lambda found: F.map_keys(only_one(found)))
 
 
 def payload_kind(doc: Column) -> Column:

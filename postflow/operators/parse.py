@@ -1,9 +1,8 @@
 """Decoding, parsing and validating topic payloads.
 
-Every payload is parsed exactly once: ``inline`` of the parsed object puts its
-fields next to the record's other columns in one generator, which stops
-Catalyst from copying the ``from_json`` call into each later filter or
-projection that reads a field.
+Every payload is parsed exactly once: ``inline`` puts the parsed object next to
+the record's other columns in one generator, which stops Catalyst from copying
+the ``from_json`` call into each later filter or projection that reads a field.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from postflow import schemas
-from postflow.functions.payload import decode_utf8, json_object, payload_kind, string_value
+from postflow.functions.payload import decode_utf8, json_objects, only_one, payload_kind, string_value
 
 # Reasons a record is not a valid deep post, in the order they are tested.
 INVALID_REASONS = ["empty", "malformed", "notice", "no_id", "no_text", "no_user_id", "no_hashtags"]
@@ -65,8 +64,9 @@ def parse_json(df: DataFrame, schema: T.StructType, doc: str = "doc", keep: list
     row of nulls. One row out per row in.
     """
     keep = list(keep or [])
-    parsed = json_object(F.col(doc), _as_read(schema), lambda found: F.array(F.struct(*_typed_fields(found, schema))))
-    return df.select(*keep, F.inline(parsed))
+    found = json_objects(F.col(doc), _as_read(schema)).alias("__found")
+    parsed = df.select(*keep, F.inline(F.array(F.struct(found))))
+    return parsed.select(*keep, *_typed_fields(only_one(F.col("__found")), schema))
 
 
 def required_present(required: list[str]) -> Column:
