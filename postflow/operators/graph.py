@@ -119,13 +119,13 @@ def component_table(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("user_id", "component", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 500) -> DataFrame:
     """PageRank over directed ``edges`` with uniform teleport and dangling
-    mass spread uniformly; iterates until the largest change is below
-    ``tol`` times the largest score.
+    mass spread uniformly; iterates until no score changes by more than
+    ``tol`` of itself, and fails if ``max_rounds`` rounds don't reach that.
 
-    One small action per round returns the largest change, the largest
-    score and the dangling mass for the next round.
+    One small action per round returns the largest relative change and the
+    dangling mass for the next round.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -139,7 +139,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint(eager=True)
     ranks = nodes.select("v", "deg", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("score")).first()[0] or 0.0
-    for r in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         contrib = w_edges.join(ranks.select(F.col("v").alias("src"), "score"), "src") \
             .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("score") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -148,13 +148,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"))
         # Ranks appear twice in each round's plan, so lineage is cut every round.
         new = new.checkpoint(eager=True)
-        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old"))).alias("d"), F.max("score").alias("m"),
+        stats = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("change"),
                         F.sum(F.when(F.col("deg").isNull(), F.col("score"))).alias("dang")).first()
         ranks = new.select("v", "deg", "score")
         dangling = stats["dang"] or 0.0
-        if stats["d"] <= tol * stats["m"]:
-            break
-    return ranks.select(F.col("v").alias("user_id"), "score")
+        if stats["change"] <= tol:
+            return ranks.select(F.col("v").alias("user_id"), "score")
+    raise RuntimeError(f"scores still change after {max_rounds} rounds")
 
 
 def label_propagation(edges: DataFrame, max_rounds: int = 10) -> DataFrame:

@@ -1,63 +1,60 @@
 """Matching posts against the tracking-rules table.
 
-The rules table is configuration: small, with a checked size. Its active
-rules are read once and compiled into one array expression per post, so
-matching is a single pass over the posts with no join and no shuffle.
+Posts and rules are joined on the first characters of a pattern, which a
+matching text must contain, so any number of rules works: Spark broadcasts a
+small rules table and shuffles both sides when it is large.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from postflow.functions.payload import once
 from postflow.functions.text import normalize_space
 
-MAX_RULES = 10_000
+#: Characters of a pattern that posts are joined on; a shorter pattern is its own key.
+KEY_LENGTH = 3
 
 
 def active_rules(rules: DataFrame) -> DataFrame:
     """Active rules with ``kind`` trimmed and lower-cased and ``pattern``
-    trimmed of white space; rules whose pattern is null or empty are dropped."""
+    trimmed of white space (and lower-cased for keywords); rules whose pattern
+    is null or empty are dropped."""
     kind = F.lower(normalize_space(F.col("rule_kind")))
     pattern = F.regexp_replace(F.col("pattern"), r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+$", "")
-    r = rules.where(F.col("active")).select("rule_id", kind.alias("kind"), pattern.alias("pattern"))
-    return r.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
-
-
-def load_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
-    """The active rules as (rule_id, kind, pattern), after checking the size
-    bound."""
-    r = active_rules(rules)
-    n = r.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} active rules exceed the inline limit of {MAX_RULES}")
-    return [(row["rule_id"], row["kind"], row["pattern"]) for row in r.collect()]
-
-
-def rule_condition(kind: str, pattern: str, text: Column, joined_hashtags: Column, lang: Column) -> Column | None:
-    if kind == "keyword":
-        return F.lower(text).contains(F.lower(F.lit(pattern)))
-    if kind == "hashtag":
-        return joined_hashtags.contains(F.lit(pattern))
-    if kind == "lang":
-        return lang == F.lit(pattern)
-    return None
-
-
-def matched_rule_ids(rules: list[tuple[int, str, str]], text: Column, joined_hashtags: Column,
-                     lang: Column) -> Column:
-    """ARRAY<BIGINT> of the rule ids a row matches."""
-    items = []
-    for rule_id, kind, pattern in rules:
-        cond = rule_condition(kind, pattern, text, joined_hashtags, lang)
-        if cond is not None:
-            items.append(F.when(cond, F.lit(rule_id).cast("long")))
-    if not items:
-        return F.array().cast("array<bigint>")
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
-
-
-def match_rules(df: DataFrame, rules: list[tuple[int, str, str]], keep: list[str],
+    r = rules.where(F.col("active")).select(F.col("rule_id").cast("long"), kind.alias("kind"), pattern.alias("pattern"))
+    r = r.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
+    return r.withColumn("pattern", F.when(F.col("kind") == "keyword", F.lower("pattern")).otherwise(F.col("pattern")))
+
+
+def character_runs(text: Column) -> Column:
+    """The distinct runs of 1 to ``KEY_LENGTH`` characters in ``text``."""
+    def runs(characters: Column) -> Column:
+        found, longest = [characters], characters
+        for length in range(1, KEY_LENGTH):
+            longest = F.zip_with(longest, F.slice(characters, length + 1, F.greatest(F.size(characters), F.lit(1))),
+                                 lambda run, character: F.concat(run, character))
+            found.append(longest)
+        return F.array_distinct(F.filter(F.concat(*found), lambda run: run.isNotNull()))
+    return once(F.split(text, ""), runs)
+
+
+def match_rules(df: DataFrame, rules: DataFrame, keep: list[str],
                 text: str = "text", joined_hashtags: str = "hashtags", lang: str = "lang") -> DataFrame:
-    """One row per (row, matched rule): ``keep`` columns plus ``rule_id``."""
-    ids = matched_rule_ids(rules, F.col(text), F.col(joined_hashtags), F.col(lang))
-    return df.select(*keep, F.explode(ids).alias("rule_id"))
+    """One row per (row, matched rule): ``keep`` columns plus ``rule_id``.
+
+    A keyword matches as part of the text in any case, a hashtag as part of
+    the joined hashtags, a language when it is the same.
+    """
+    places = {"keyword": F.lower(F.col(text)), "hashtag": F.col(joined_hashtags)}
+    runs = {kind: character_runs(place) for kind, place in places.items()} | {"lang": F.array(F.col(lang))}
+    keys = [F.arrays_zip(F.array_repeat(F.lit(kind), F.size(found)).alias("kind"), found.alias("key")) for kind, found in runs.items()]
+    empty = F.array().cast("array<struct<kind: string, key: string>>")
+    posts = df.select(*[F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)],
+                      *[place.alias(kind) for kind, place in places.items()],
+                      F.inline(F.concat(*[F.coalesce(k, empty) for k in keys])))
+    key = F.when(F.col("kind") == "lang", F.col("pattern")).otherwise(F.substring("pattern", 1, KEY_LENGTH))
+    found = posts.join(active_rules(rules).withColumn("key", key), ["kind", "key"])
+    matches = F.when(F.col("kind") == "keyword", F.col("keyword").contains(F.col("pattern"))) \
+        .when(F.col("kind") == "hashtag", F.col("hashtag").contains(F.col("pattern"))).otherwise(F.lit(True))
+    return found.where(matches).select(*[F.col(f"keep_{i}").alias(c) for i, c in enumerate(keep)], "rule_id")

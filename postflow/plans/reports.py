@@ -88,7 +88,7 @@ def reply_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rules = R.load_rules(read_table(spark, tables_dir, "track_rules"))
+    rules = read_table(spark, tables_dir, "track_rules")
     posts = _posts(spark, tables_dir, ["user_id", "lang", "text", "post_time"], extra=["joined_hashtags"])
     return R.match_rules(posts, rules, ["id", "user_id", "post_time"], joined_hashtags="joined_hashtags")
 

@@ -128,7 +128,7 @@ def stream_dedupe_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _Run(spark, "rule_matches")
     table = run.table("matches")
-    rules = R.load_rules(read_table(spark, tables_dir, "track_rules"))
+    rules = read_table(spark, tables_dir, "track_rules")
     _wait(J.rule_matches(_topic_stream(spark, tables_dir), rules, table, run.checkpoint(), available_now=True))
     return table.rows(spark, "partition int, offset bigint, rule_id bigint, id bigint")
 

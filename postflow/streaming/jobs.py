@@ -276,10 +276,10 @@ def dedupe_posts(topic: DataFrame, table: BatchTable, checkpoint: str, available
     return _start(topic, run, checkpoint, "dedupe_posts", available_now)
 
 
-def rule_matches(topic: DataFrame, rules: list[tuple[int, str, str]], table: BatchTable, checkpoint: str,
+def rule_matches(topic: DataFrame, rules: DataFrame, table: BatchTable, checkpoint: str,
                  available_now: bool = False) -> StreamingQuery:
     """Each distinct topic record that is a valid deep post, matched against
-    the tracking rules (compiled once from the static rules table)."""
+    the tracking rules, which every batch reads as they are then."""
     def run(records: DataFrame, batch_id: int, query: str) -> None:
         m = R.match_rules(timed_posts(records), rules, ["partition", "offset", "id"], joined_hashtags="hashtags")
         table.write(m.select("partition", "offset", "rule_id", "id"), batch_id, query)
