@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from postflow import schemas
 from postflow.config import ensure_checkpoint_dir
-from postflow.functions.time import utc_hour
+from postflow.functions.time import utc_floor, utc_hour
 
 
 def partition_offset_report(topic: DataFrame) -> DataFrame:
@@ -124,3 +124,31 @@ def deletion_lag(notices: DataFrame, posts: DataFrame) -> DataFrame:
     j = notices.join(p, "deleted_id", "left")
     return j.select("partition", "offset", "deleted_id", F.coalesce("found", F.lit(False)).alias("post_found"),
                     (F.unix_millis("timestamp") - F.unix_millis("post_time")).alias("lag_ms"))
+
+
+def silence_gaps(records: DataFrame, limit_seconds: int) -> DataFrame:
+    """Times over ``limit_seconds`` between successive records of a topic
+    partition, and from its last record to the newest of the topic (then
+    ``gap_end`` is null). ``announced``: the topic has a warning in the gap.
+
+    Takes the columns topic, partition, timestamp and ``kind``. A gap never
+    lies within one slot of that length, so first and last times per slot are
+    enough, and no partition's records go to one task.
+    """
+    warned = F.when(F.col("kind") == "warning", F.col("timestamp"))
+    slots = records.groupBy("topic", "partition", utc_floor(F.col("timestamp"), limit_seconds).alias("slot")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+        F.min(warned).alias("first_warning"), F.max(warned).alias("last_warning"))
+    newest = slots.groupBy("topic").agg(F.max("last").alias("newest"))
+    following = F.lead("first").over(Window.partitionBy("topic", "partition").orderBy("slot"))
+    gaps = slots.select("topic", "partition", F.col("last").alias("gap_start"), following.alias("gap_end")) \
+        .join(newest, "topic").withColumn("until", F.coalesce("gap_end", "newest"))
+    length = F.unix_micros("until") - F.unix_micros("gap_start")
+    gaps = gaps.withColumn("gap_ms", F.floor(length / 1000)).where(length > limit_seconds * 1_000_000)
+    warnings = slots.where("first_warning IS NOT NULL").groupBy("topic", "slot").agg(
+        F.min("first_warning").alias("first_warning"), F.max("last_warning").alias("last_warning"))
+    step = F.make_dt_interval(secs=F.lit(limit_seconds))
+    covered = F.sequence(utc_floor(F.col("gap_start"), limit_seconds), utc_floor(F.col("until"), limit_seconds), step)
+    inside = F.coalesce((F.col("last_warning") >= F.col("gap_start")) & (F.col("first_warning") <= F.col("until")), F.lit(False))
+    return gaps.withColumn("slot", F.explode(covered)).join(warnings, ["topic", "slot"], "left") \
+        .groupBy("topic", "partition", "gap_start", "gap_end", "gap_ms").agg(F.max(inside).alias("announced"))

@@ -38,6 +38,23 @@ def deletion_ids(topic: DataFrame) -> DataFrame:
     return ids.where(F.col("id").isNotNull()).distinct()
 
 
+def scrubbed_authors(topic: DataFrame) -> DataFrame:
+    """Per author that geo-scrub notices name, the last post id they cover. A
+    notice without a numeric author and post id is ignored."""
+    d = topic.select(decode_utf8(F.col("value")).alias("doc")).where(payload_kind(F.col("doc")) == "scrub_geo")
+    n = d.select(F.from_json("doc", "scrub_geo STRUCT<user_id: BIGINT, up_to_status_id: BIGINT>")["scrub_geo"].alias("n"))
+    n = n.select(F.col("n.user_id").alias("userId"), F.col("n.up_to_status_id").alias("last_id"))
+    return n.where("userId IS NOT NULL AND last_id IS NOT NULL").groupBy("userId").agg(F.max("last_id").alias("last_id"))
+
+
+def scrub_locations(table: DataFrame, scrubbed: DataFrame) -> DataFrame:
+    """All rows of ``table``, with no location where a geo-scrub notice covers
+    the author's posts up to that id."""
+    covered = F.coalesce(F.col("id") <= F.col("last_id"), F.lit(False))
+    return table.join(scrubbed, "userId", "left") \
+        .withColumn("userLocation", F.when(~covered, F.col("userLocation"))).select(*schemas.FLAT_COLUMNS)
+
+
 def apply_deletions(table: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``table`` whose id no deletion names, with multiplicity."""
     return table.join(ids, "id", "left_anti")

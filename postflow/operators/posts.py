@@ -8,7 +8,7 @@ from postflow import schemas
 from postflow.functions.hashtags import concat_hashtags, tag_names
 from postflow.functions.payload import decode_utf8
 from postflow.functions.time import post_time
-from postflow.operators.parse import parse_json
+from postflow.operators.parse import decode_value, parse_json, required_present
 
 POST_COLUMNS = [f.name for f in schemas.POSTS.fields]
 
@@ -73,3 +73,16 @@ def build_posts(topic: DataFrame, extra: list[str] | None = None,
     parsed = parse_posts(topic).select(*cols)
     return first_delivery(parsed).select(*cols)
 
+
+def reshared_copies(topic: DataFrame) -> DataFrame:
+    """Originals that are no valid post of the topic themselves, from the
+    copies in its posts: the copy of the first delivery, and ``n_copies``,
+    the number of posts that have one. Copies without id or text don't count."""
+    decoded = decode_value(topic, ["partition", "offset"])
+    p = parse_json(decoded, schemas.RESHARES, keep=["partition", "offset"]).where(required_present(schemas.DEEP_REQUIRED))
+    posts = first_delivery(p.select("id", "partition", "offset", F.col("retweeted_status").alias("copy")))
+    copies = posts.where("copy.id IS NOT NULL AND copy.text IS NOT NULL")
+    first = F.min(F.struct("partition", "offset", "copy.user.id", "copy.user.screen_name", "copy.text")).alias("first")
+    originals = copies.groupBy(F.col("copy.id").alias("id")).agg(first, F.count(F.lit(1)).alias("n_copies"))
+    return originals.join(posts.select("id"), "id", "left_anti").select(
+        "id", F.col("first.id").alias("user_id"), "first.screen_name", "first.text", "n_copies")

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from postflow.functions.text import normalize_space
 
@@ -107,3 +107,15 @@ def evaluate(predicted: DataFrame, truth: DataFrame) -> DataFrame:
     return out.select("label", "support",
                       F.when(F.col("npred") > 0, F.col("hitp") / F.col("npred")).alias("precision"),
                       (F.col("hit") / F.col("support")).alias("recall"))
+
+
+def daily_trend(shares: DataFrame) -> DataFrame:
+    """The change of each tag's daily shares from the calendar day before."""
+    negative = F.col("negative_share") > F.col("positive_share")
+    before = F.lag(F.struct("day", "positive_share", "negative_share", negative.alias("negative"))) \
+        .over(Window.partitionBy("tag").orderBy("day"))
+    return shares.withColumn("before", before).where(F.col("before.day") == F.date_sub("day", 1)).select(
+        "tag", "day", "n_posts", "positive_share", "negative_share",
+        (F.col("positive_share") - F.col("before.positive_share")).alias("positive_change"),
+        (F.col("negative_share") - F.col("before.negative_share")).alias("negative_change"),
+        (negative & ~F.col("before.negative")).alias("turned_negative"))

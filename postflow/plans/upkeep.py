@@ -15,11 +15,12 @@ from postflow.operators import parse as P
 from postflow.operators import records as RC
 from postflow.operators import transforms as X
 from postflow.operators.maintenance import deleted_id
-from postflow.operators.posts import build_posts
+from postflow.operators.posts import build_posts, reshared_copies
 from postflow.sources.sinks import Table
 from postflow.sources.tables import read_table
 
 LATE_LIMIT_SECONDS = 600
+SILENCE_LIMIT_SECONDS = 1800
 
 # Ids with several rows in the deep table, counting rows and distinct versions.
 DUPLICATE_IDS_SQL = """
@@ -79,6 +80,27 @@ def apply_deletion_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def apply_geo_scrub_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank the author location, in a copy of the deep table, wherever a
+    geo-scrub notice asks for it."""
+    table = _working_copy(spark, tables_dir, "deep_status")
+    table.replace(M.scrub_locations(table.read(spark), M.scrubbed_authors(_topic(spark, tables_dir))))
+    return table.read(spark)
+
+
+def partition_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times when a topic partition received nothing for over 30 minutes, and
+    whether the feed sent a warning in them."""
+    return D.silence_gaps(P.classify(_topic(spark, tables_dir), keep=["topic", "partition", "timestamp"]), SILENCE_LIMIT_SECONDS)
+
+
+def reshared_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that the topic holds only as copies in reshares, without those
+    that a deletion notice names."""
+    topic = _topic(spark, tables_dir)
+    return M.apply_deletions(reshared_copies(topic), M.deletion_ids(topic))
+
+
 def deep_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the deep load's rows into a copy of the deep table by id."""
     table = _working_copy(spark, tables_dir, "deep_status")

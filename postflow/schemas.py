@@ -71,6 +71,18 @@ POSTS_PARSE = T.StructType([
     ])),
 ])
 
+# DEEP with the copy of the original that a reshare carries.
+RESHARES = T.StructType(DEEP.fields + [
+    T.StructField("retweeted_status", T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("user", T.StructType([
+            T.StructField("id", T.LongType()),
+            T.StructField("screen_name", T.StringType()),
+        ])),
+    ])),
+])
+
 POSTS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("user_id", T.LongType()),

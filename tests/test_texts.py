@@ -2,9 +2,12 @@
 classifier quality on held-out labels."""
 
 import collections
+import datetime as dt
+import os
 
 import brute as B
-from helpers import expect_keyed
+from helpers import expect_keyed, expect_multiset
+from postflow.operators import sentiment as S
 from postflow.plans import texts as T
 
 
@@ -59,3 +62,18 @@ def test_label_conflicts(spark, tables):
     exp = {(p,): (len(v), tuple(sorted({l for l, _ in v})), len({a for _, a in v}))
            for p, v in per.items() if len({l for l, _ in v}) >= 2}
     expect_keyed(T.label_conflicts(spark, tables), ["post_id"], ["n_labels", "labels", "annotators"], exp)
+
+
+def test_daily_trend_needs_the_day_before(spark):
+    day = [dt.date(2026, 3, d) for d in range(1, 6)]
+    shares = spark.createDataFrame([(day[0], "a", 9, 0.5, 0.25), (day[1], "a", 8, 0.25, 0.5), (day[2], "a", 7, 0.0, 1.0),
+                                    (day[4], "a", 6, 1.0, 0.0), (day[3], "b", 5, 0.0, 1.0)],
+                                   "day date, tag string, n_posts bigint, positive_share double, negative_share double")
+    expect_multiset(S.daily_trend(shares), [("a", day[1], 8, 0.25, 0.5, -0.25, 0.25, True), ("a", day[2], 7, 0.0, 1.0, -0.25, 0.5, False)])
+
+
+def test_scoring_takes_the_newest_model(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    _, first = T.train_model(spark, folder)
+    _, second = T.train_model(spark, folder)
+    assert first != second and T.saved_model(spark, folder)[1] == second

@@ -2,9 +2,13 @@
 
 import collections
 import datetime as dt
+import random
 
 import brute as B
 from helpers import expect_keyed, expect_multiset
+from postflow import schemas
+from postflow.operators import delivery as D
+from postflow.operators import maintenance as M
 from postflow.plans import upkeep as U
 
 COLS = ["id", "text", "timestamp_ms", "userId", "userLocation", "hashtags"]
@@ -211,3 +215,69 @@ def test_deletion_lag(spark, tables):
         lag = None if t is None else (r["timestamp"] - t) // dt.timedelta(milliseconds=1)
         exp[(r["partition"], r["offset"])] = (i, i in posts, lag)
     expect_keyed(U.deletion_lag(spark, tables), ["partition", "offset"], ["deleted_id", "post_found", "lag_ms"], exp)
+
+
+def test_apply_geo_scrub_notices(spark, tables):
+    last = {}
+    for r in B.topic_records(tables):
+        if B.kind(r["doc"]) == "scrub_geo" and isinstance(r["obj"]["scrub_geo"], dict):
+            user, post = (B.as_long(r["obj"]["scrub_geo"].get(k)) for k in ("user_id", "up_to_status_id"))
+            if user is not None and post is not None:
+                last[user] = max(post, last.get(user, post))
+    expect_multiset(U.apply_geo_scrub_notices(spark, tables),
+                    [r[:4] + (None,) + r[5:] if r[0] <= last.get(r[3], -2**63) else r for r in _table_rows(tables)])
+
+
+def test_geo_scrub_covers_ids_up_to_the_last(spark):
+    table = spark.createDataFrame([(i, "t", None, u, "here", "") for i, u in [(1, 7), (2, 7), (3, 7), (1, 8), (1, 8)]], schemas.FLAT)
+    # Made-up notices: two for one author, one quoted and one without a post id.
+    docs = ['{"scrub_geo": {"user_id": 7, "up_to_status_id": 1}}', '{"scrub_geo": {"user_id": 7, "up_to_status_id": 2}}',
+            '{"scrub_geo": {"user_id": "8", "up_to_status_id": 2}}', '{"scrub_geo": {"user_id": 8}}']
+    topic = spark.createDataFrame([(d.encode(),) for d in docs], "value binary")
+    got = M.scrub_locations(table, M.scrubbed_authors(topic))
+    expect_multiset(got, [(1, 7, None), (2, 7, None), (3, 7, "here"), (1, 8, "here"), (1, 8, "here")], ["id", "userId", "userLocation"])
+
+
+def _gaps(records, limit):
+    """``records``: (topic, partition, time, kind)."""
+    times, out = collections.defaultdict(list), []
+    for t, p, ts, _ in records:
+        times[t, p].append(ts)
+    for (t, p), found in times.items():
+        newest = max(r[2] for r in records if r[0] == t)
+        found.sort()
+        for a, b in zip(found, found[1:] + [None]):
+            end = newest if b is None else b
+            if end - a > limit:
+                said = any(r[0] == t and r[3] == "warning" and a <= r[2] <= end for r in records)
+                out.append((t, p, a, b, (end - a) // dt.timedelta(milliseconds=1), said))
+    return out
+
+
+def test_partition_silence_gaps(spark, tables):
+    records = [(r["topic"], r["partition"], r["timestamp"], B.kind(r["doc"])) for r in B.topic_records(tables)]
+    expect_multiset(U.partition_silence_gaps(spark, tables), _gaps(records, dt.timedelta(minutes=30)))
+
+
+def test_silence_gaps_of_made_up_records(spark):
+    rnd = random.Random(5)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    records = [("a", rnd.randrange(4), start + dt.timedelta(seconds=rnd.randrange(2000) * 5), rnd.choice(["post"] * 30 + ["warning"]))
+               for _ in range(300)] + [("b", 0, start, "post"), ("b", 1, start + dt.timedelta(seconds=60), "warning")]
+    df = spark.createDataFrame(records, "topic string, partition int, timestamp timestamp, kind string")
+    for seconds in (59, 60, 100, 300):
+        expected = _gaps(records, dt.timedelta(seconds=seconds))
+        expect_multiset(D.silence_gaps(df, seconds), expected)
+    assert _gaps(records, dt.timedelta(seconds=100))
+
+
+def test_reshared_originals(spark, tables):
+    posts, copies = B.posts(tables), collections.defaultdict(list)
+    for p in posts:
+        copy = p["obj"].get("retweeted_status")
+        if isinstance(copy, dict) and B.as_long(copy.get("id")) is not None and B.as_text(copy.get("text")) is not None:
+            user = copy["user"] if isinstance(copy.get("user"), dict) else {}
+            copies[copy["id"]].append((p["partition"], p["offset"], B.as_long(user.get("id")), B.as_text(user.get("screen_name")), copy["text"]))
+    gone = {p["id"] for p in posts} | _deleted_ids(tables)
+    expect_multiset(U.reshared_originals(spark, tables),
+                    [(i, *min(found, key=lambda c: c[:2])[2:], len(found)) for i, found in copies.items() if i not in gone])
