@@ -148,20 +148,24 @@ def linked_pairs(texts: list[str], signatures: np.ndarray, block: np.ndarray, si
     return links
 
 
-def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Verified links inside families. ``members`` has ``family``, ``doc_id``,
-    ``text`` and ``signature``. Small families share a task."""
-    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+def meetings(members: DataFrame, group: str, member: str) -> DataFrame:
+    """``members`` with the ``task`` that compares them with the others of
+    their ``group``. Small groups share a task. A large one is cut into blocks,
+    and block ``i`` meets every block ``j`` in a task of its own."""
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     tasks = math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / BLOCK)
-    # Block i of a large family meets every block j; the pair's smaller number goes first.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    # The pair's smaller number goes first.
+    own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least("block", j).alias("i"), F.greatest("block", j).alias("j")))
-    placed = members.join(sizes.withColumn("blocks", blocks), "family").withColumn("block", own) \
+    return members.join(sizes.select(group, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), group).withColumn("block", own) \
         .withColumn("meeting", F.explode(meets)) \
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(F.xxhash64("family", "meeting"))) \
-        .select("task", "family", "block", F.col("meeting.i").alias("i"), F.col("meeting.j").alias("j"), "doc_id", "text", "signature")
+        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(group), F.lit(tasks))).otherwise(F.xxhash64(group, "meeting"))) \
+        .select("task", "block", F.col("meeting.i").alias("i"), F.col("meeting.j").alias("j"), *members.columns)
+
 
+def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Verified links inside families. ``members`` has ``family``, ``doc_id``,
+    ``text`` and ``signature``."""
     def compare(f: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, g in f.sort_values("doc_id").groupby(["family", "i", "j"], sort=False):
@@ -170,7 +174,7 @@ def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
             found += [(ids[x], ids[y]) for x, y in linked_pairs(g["text"].tolist(), signatures, g["block"].to_numpy(), size, percent)]
         return pd.DataFrame(found, columns=["src", "dst"], dtype=np.int64)
 
-    return placed.groupBy("task").applyInPandas(compare, "src bigint, dst bigint")
+    return meetings(members, "family", "doc_id").groupBy("task").applyInPandas(compare, "src bigint, dst bigint")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Texts are cut where their own words say so (at the least hash of every stretch
 of words), so a passage pasted into another text is cut in the same places
-there, and 50 shared words hold at least one whole paragraph. Paragraphs that
-share a MinHash band are tied to the band's first one, ties between different
-paragraphs are verified by exact Jaccard similarity, and each component keeps
-its first paragraph.
+there, and 50 shared words hold at least one whole paragraph. A paragraph's
+bands are its least shingle hashes, so many that two similar paragraphs always
+share one. All different paragraphs of a band are compared by exact Jaccard
+similarity until what is similar is connected, and each component keeps its
+first paragraph.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from postflow.config import ensure_checkpoint_dir, run_dir
 from postflow.llm import text_arrays as ta
+from postflow.llm.near_duplicates import meetings
 from postflow.operators.graph import components
 
 #: Words between possible cuts, and the words whose hash decides.
@@ -26,9 +28,6 @@ STRETCH, CUT_WORDS = 23, 4
 SHINGLE, PERCENT = 5, 80
 #: Shorter paragraphs are everyday phrases.
 LEAST_WORDS = 8
-#: One hash a band: at 80 % similarity all three bands miss with a chance of
-#: 0.8 %. One more band holds the whole paragraph, so equal ones never miss.
-BANDS = 3
 
 
 def cuts(found: ta.Words) -> np.ndarray:
@@ -47,7 +46,12 @@ def cuts(found: ta.Words) -> np.ndarray:
 
 
 def _paragraphs(documents: DataFrame) -> DataFrame:
-    """One row per paragraph and band; band 0 is the whole paragraph."""
+    """One row per paragraph and band. ``whole`` is the hash of the whole
+    paragraph, which is a band as well.
+
+    Of two sets of n and fewer shingles that share ``PERCENT`` of their union,
+    fewer than n - PERCENT % n + 1 of the larger are missing in the other, so
+    that many least hashes of each have one in common."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -64,22 +68,26 @@ def _paragraphs(documents: DataFrame) -> DataFrame:
                 of = np.repeat(np.arange(len(starts)), ends - starts)
                 at = np.arange(len(of)) - np.repeat(np.cumsum(ends - starts) - (ends - starts), ends - starts) + starts[of]
                 shingles, paragraph = ta.shingles(ta.Words(found.hashes[at], at, at, of), SHINGLE, len(starts))
-                heads = np.searchsorted(paragraph, np.arange(len(starts)))
                 place = (at - starts[of]).astype(np.uint64)
-                keys = [np.add.reduceat(ta.mixed(found.hashes[at] + ta.mixed(place)), np.searchsorted(of, np.arange(len(starts))))]
-                keys += [np.minimum.reduceat(shingles * (ta.mixed(np.array([k + 1], np.uint64)) | np.uint64(1)), heads) for k in range(BANDS)]
+                whole = np.add.reduceat(ta.mixed(found.hashes[at] + ta.mixed(place)), np.searchsorted(of, np.arange(len(starts))))
                 text = found.text[starts]
                 # The same paragraph again in one text is no repeat across texts.
-                _, once = np.unique(np.stack([text.astype(np.uint64), keys[0]]), axis=1, return_index=True)
-                begin, end = found.starts[starts[once]] - chars.bounds[text[once]], found.ends[ends[once] - 1] - chars.bounds[text[once]]
-                doc = ids[first + text[once]]
-                for band, key in enumerate(keys):
-                    marked = (ta.mixed(key[once]) & np.uint64(2 ** 64 - 4)) | np.uint64(band)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(marked.view(np.int64)), pa.array(doc, pa.int64()), pa.array(begin, pa.int32()), pa.array(end, pa.int32())],
-                        ["band", "doc_id", "start", "end"])
-
-    return documents.mapInArrow(split, "band bigint, doc_id bigint, start int, end int")
+                _, once = np.unique(np.stack([text.astype(np.uint64), whole]), axis=1, return_index=True)
+                order = np.lexsort((shingles, paragraph))
+                shingles, paragraph = shingles[order], paragraph[order]
+                new = np.append(True, (shingles[1:] != shingles[:-1]) | (paragraph[1:] != paragraph[:-1]))
+                shingles, paragraph = shingles[new], paragraph[new]
+                n = np.bincount(paragraph, minlength=len(starts))
+                rank = np.arange(len(paragraph)) - np.repeat(np.cumsum(n) - n, n)
+                least = (rank <= (n - -(-PERCENT * n // 100))[paragraph]) & np.isin(paragraph, once)
+                band, row = np.concatenate([whole[once], shingles[least]]), np.concatenate([once, paragraph[least]])
+                begin, end = found.starts[starts] - chars.bounds[text], found.ends[ends - 1] - chars.bounds[text]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(band.view(np.int64)), pa.array(whole[row].view(np.int64)), pa.array(ids[first + text[row]], pa.int64()),
+                     pa.array(begin[row], pa.int32()), pa.array(end[row], pa.int32())],
+                    ["band", "whole", "doc_id", "start", "end"])
+
+    return documents.mapInArrow(split, "band bigint, whole bigint, doc_id bigint, start int, end int")
 
 
 def _saved(rows: DataFrame, name: str) -> DataFrame:
@@ -89,28 +97,45 @@ def _saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs of paragraphs (``src``, ``dst``) that are similar enough."""
-    sides = pairs.select(F.explode(F.array("src", "dst")).alias("p")).distinct()
-    wanted = sides.groupBy(F.col("p.doc_id").alias("doc_id")).agg(F.collect_list("p").alias("ps"))
-    texts = documents.join(wanted, "doc_id").select("text", F.explode("ps").alias("p")) \
-        .select("p", F.expr("substring(text, p.start + 1, p.end - p.start)").alias("words")).dropDuplicates(["p"])
-    texts = _saved(texts, "paragraph-texts")
+def _shingles(text: str) -> set[tuple[str, ...]]:
+    ws = "".join(c.lower() if c.isascii() else c for c in text).split()
+    return {tuple(ws[i:i + SHINGLE]) for i in range(max(1, len(ws) - SHINGLE + 1))}
+
+
+def linked(sets: list[set]) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect the sets as all such pairs do."""
+    group, links = list(range(len(sets))), []
+    for y in range(1, len(sets)):
+        for x in range(y):
+            if group[x] != group[y] and 100 * min(len(sets[x]), len(sets[y])) >= PERCENT * max(len(sets[x]), len(sets[y])):
+                common = len(sets[x] & sets[y])
+                if 100 * common >= PERCENT * (len(sets[x]) + len(sets[y]) - common):
+                    old, new = group[y], group[x]
+                    group = [new if g == old else g for g in group]
+                    links.append((x, y))
+    return links
+
 
-    def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def shingles(text: str) -> set:
-            ws = "".join(c.lower() if c.isascii() else c for c in text).split()
-            return {tuple(ws[i:i + SHINGLE]) for i in range(max(1, len(ws) - SHINGLE + 1))}
+def _similar(shared: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (``src``, ``dst``) between the different paragraphs that share a
+    band and are similar enough. The first of equal ones stands for them."""
+    firsts = shared.groupBy("whole").agg(F.min("p").alias("p")).checkpoint()
+    wanted = firsts.groupBy(F.col("p.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("whole", "p")).alias("ps"))
+    texts = documents.join(wanted, "doc_id").select("text", F.explode("ps").alias("w")) \
+        .select("w.whole", F.expr("substring(text, w.p.start + 1, w.p.end - w.p.start)").alias("words")).dropDuplicates(["whole"])
+    members = _saved(shared.select("band", "whole").distinct().join(texts, "whole"), "paragraph-texts")
 
-        for f in frames:
-            sets = [(shingles(a), shingles(b)) for a, b in zip(f["src_words"], f["dst_words"])]
-            yield f.loc[[100 * len(a & b) >= PERCENT * len(a | b) for a, b in sets], ["id"]]
+    def compare(f: pd.DataFrame) -> pd.DataFrame:
+        sets = {whole: _shingles(words) for whole, words in zip(f["whole"], f["words"])}
+        found = set()
+        for _, g in f.groupby(["band", "i", "j"], sort=False)["whole"]:
+            ids = g.tolist()
+            found.update((ids[x], ids[y]) for x, y in linked([sets[i] for i in ids]))
+        return pd.DataFrame(list(found), columns=["a", "b"], dtype=np.int64)
 
-    numbered = pairs.select(F.struct("src", "dst").alias("pair"), F.xxhash64("src", "dst").alias("id"))
-    sides = [texts.select(F.col("p").alias(s), F.col("words").alias(f"{s}_words")) for s in ("src", "dst")]
-    right = numbered.select("pair.*", "id").join(sides[0], "src").join(sides[1], "dst") \
-        .select("id", "src_words", "dst_words").mapInPandas(verify, "id bigint")
-    return numbered.join(right, "id", "left_semi").select("pair.*")
+    links = meetings(members, "band", "whole").groupBy("task").applyInPandas(compare, "a bigint, b bigint").distinct()
+    src, dst = (firsts.select(F.col("whole").alias(k), F.col("p").alias(side)) for k, side in (("a", "src"), ("b", "dst")))
+    return links.join(src, "a").join(dst, "b").select("src", "dst")
 
 
 def repeated_paragraphs(documents: DataFrame) -> DataFrame:
@@ -123,11 +148,11 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = _paragraphs(texts).select("band", F.struct("doc_id", "start", "end").alias("p")).repartition("band")
-    firsts = rows.groupBy("band").agg(F.min("p").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = _saved(rows.join(firsts, "band").where(F.col("p") != F.col("first")) \
-        .select(F.col("first").alias("src"), F.col("p").alias("dst"), (F.col("band").bitwiseAND(F.lit(3)) == 0).alias("equal")) \
-        .groupBy("src", "dst").agg(F.max("equal").alias("equal")), "paragraph-ties")
-    links = ties.where("equal").select("src", "dst").unionByName(_similar(ties.where("NOT equal"), texts))
+    rows = _paragraphs(texts).select("band", "whole", F.struct("doc_id", "start", "end").alias("p")).repartition("band")
+    bands = rows.groupBy("band").agg(F.min("p").alias("first"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1 AND (low < high OR low = band)").select("band", "first")
+    shared = _saved(rows.join(bands, "band"), "paragraph-bands")
+    equal = shared.where("band = whole AND p != first").select(F.col("first").alias("src"), F.col("p").alias("dst"))
+    links = equal.unionByName(_similar(shared.where("band != whole").select("band", "whole", "p"), texts))
     return components(links).select("v.doc_id", "v.start", "v.end", F.col("label.doc_id").alias("first_doc_id"),
                                     F.col("label.start").alias("first_start"), (F.col("v") != F.col("label")).alias("removed"))

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from postflow.llm import paragraphs
 from postflow.llm.paragraphs import repeated_paragraphs
 
 
@@ -26,6 +29,18 @@ def test_finds_passages_inside_other_texts_and_leaves_the_rest(documents):
         assert r.removed == ((r.doc_id, r.start) != (r.first_doc_id, r.first_start))
 
 
+def test_compares_paragraphs_that_differ_from_the_first_of_their_band(documents, monkeypatch):
+    monkeypatch.setattr(paragraphs, "cuts", lambda found: np.flatnonzero(np.diff(found.text, prepend=-1)))
+    texts = []
+    for i in range(40):
+        phrase, own = words(i, 5), words(100 + i, 40)
+        # Many earlier paragraphs hold every phrase of the two similar ones, but are like neither.
+        texts += [" ".join(own[k:k + 9] + words(1000 * i + k, 20)) for k in range(0, 36, 4)]
+        texts += [" ".join(own + phrase[:1]), " ".join(own + phrase[1:3])]
+    rows = {r.doc_id: r.first_doc_id for r in repeated_paragraphs(documents(texts)).collect()}
+    assert rows == {11 * i + k: 11 * i + 9 for i in range(40) for k in (9, 10)}
+
+
 def test_odd_rows(documents, spark):
     text = " ".join(words(1, 80))
     rows = repeated_paragraphs(documents([(1, text), (2, text), (2, text), (None, text), (3, None), (4, ""), (5, "a " * 9000)])).collect()
