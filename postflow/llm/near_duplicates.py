@@ -5,8 +5,9 @@
 2. Each text gets a MinHash signature, cut into bands. Texts that share a band
    are candidates; each is tied to the first text of its band, so a band of n
    texts gives n - 1 ties, not n squared pairs.
-3. Ties that the signatures make very unlikely fall away. What still hangs
-   together is a family, and all links between texts lie within families.
+3. Ties that the signatures make very unlikely fall away. Where one does, all
+   texts of the band are compared by signature and tied among themselves. What
+   hangs together is a family, and links between texts lie within families.
 4. Inside a family, pairs not yet connected are compared: the signatures batch
    by batch, and a pair is pruned once the posterior chance of a link is
    below ``MISS``; what is left is verified on the full word sets. Large
@@ -90,23 +91,50 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
         sketch, "doc_id bigint, key_a bigint, key_b bigint, n_shingles bigint, bands array<bigint>, signature binary")
 
 
+def tied_pairs(signatures: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Pairs with ``least`` equal hashes that connect the texts as all such pairs do."""
+    group, ties = np.arange(len(signatures)), []
+    for x in range(len(signatures) - 1):
+        others = np.flatnonzero(group[x + 1:] != group[x]) + x + 1
+        near = others[(signatures[others] == signatures[x]).sum(axis=1) >= least]
+        if len(near):
+            joined, at = np.unique(group[near], return_index=True)
+            ties += [(x, int(y)) for y in near[at]]
+            group[np.isin(group, joined)] = group[x]
+    return ties
+
+
 def _ties(texts: DataFrame, similarity: float) -> DataFrame:
-    """Each text with the first text of each of its bands, unless their
-    signatures speak against ``FAMILY`` similarity."""
+    """Ties that connect all texts of a band whose signatures don't speak
+    against ``FAMILY`` similarity."""
     rows = texts.select("doc_id", F.explode("bands").alias("band"))
     firsts = rows.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = rows.join(firsts, "band").where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
+    shared = rows.join(firsts, "band").select("band", "doc_id", "first", "n").checkpoint()
+    pairs = shared.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
     signed = texts.select(F.col("doc_id").alias("first"), F.col("signature").alias("first_signature"))
     least = least_matches(HASHES, min(FAMILY, similarity))
 
     def likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             a, b = (np.frombuffer(b"".join(f[c]), np.uint16).reshape(-1, HASHES) for c in ("signature", "first_signature"))
-            yield f.loc[(a == b).sum(axis=1) >= least, ["src", "dst"]]
+            yield f[["first", "doc_id"]].assign(tied=(a == b).sum(axis=1) >= least)
 
-    return pairs.join(texts.select("doc_id", "signature"), "doc_id").join(signed, "first") \
-        .select(F.col("first").alias("src"), F.col("doc_id").alias("dst"), "signature", "first_signature") \
-        .mapInPandas(likely, "src bigint, dst bigint")
+    def tie(f: pd.DataFrame) -> pd.DataFrame:
+        found = set()
+        for _, g in f.groupby(["band", "i", "j"], sort=False):
+            ids = g["doc_id"].tolist()
+            signatures = np.frombuffer(b"".join(g["signature"]), np.uint16).reshape(-1, HASHES)
+            found.update((ids[x], ids[y]) for x, y in tied_pairs(signatures, least))
+        return pd.DataFrame(list(found), columns=["src", "dst"], dtype=np.int64)
+
+    compared = pairs.join(texts.select("doc_id", "signature"), "doc_id").join(signed, "first") \
+        .select("first", "doc_id", "signature", "first_signature").mapInPandas(likely, "first bigint, doc_id bigint, tied boolean").checkpoint()
+    # A band of two has no other pair.
+    split = shared.where("n > 2").join(compared.where("NOT tied"), ["first", "doc_id"], "left_semi").select("band").distinct()
+    members = shared.join(split, "band", "left_semi").select("band", "doc_id").checkpoint()
+    regrouped = meetings(members, "band", "doc_id").join(texts.select("doc_id", "signature"), "doc_id") \
+        .groupBy("task").applyInPandas(tie, "src bigint, dst bigint")
+    return compared.where("tied").select(F.col("first").alias("src"), F.col("doc_id").alias("dst")).unionByName(regrouped)
 
 
 def linked_pairs(texts: list[str], signatures: np.ndarray, block: np.ndarray, size: int, percent: int) -> list[tuple[int, int]]:

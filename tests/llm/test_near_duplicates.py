@@ -42,6 +42,16 @@ def test_equals_comparing_all_pairs(documents, monkeypatch, block):
     assert got == expected(texts, 4)
 
 
+def test_unlike_first_texts_do_not_part_near_copies(documents, monkeypatch):
+    monkeypatch.setattr(nd, "ROWS", 1)
+    words = [f"w{i}" for i in range(40)]
+    # Each passage of five words comes first in the bands it gives the two long texts.
+    texts = [(i, " ".join(words[i:i + 5])) for i in range(36)] + [(100, " ".join(words)), (101, " ".join(words[:-1]))]
+    got = {r[0]: tuple(r)[1:] for r in nd.near_duplicate_groups(documents(texts)).collect()}
+    assert got == expected(texts, 5)
+    assert got[101] == (35, 100, False)
+
+
 def test_odd_rows(documents, spark):
     texts = [(5, "One two"), (3, "one  two"), (4, "two one"), (7, None), (8, None), (9, " \n"), (10, "w " * 50_000), (11, "w " * 9)]
     got = {r[0]: tuple(r)[1:] for r in nd.near_duplicate_groups(documents(texts)).collect()}
