@@ -2,7 +2,7 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A term
 can also reveal such a value by the company it keeps: if the texts that hold
-the term are mostly texts where it stands beside one address, the term
+the term are mostly texts that hold one address, wherever in the text, the term
 discloses that address. How much is their pointwise mutual information over
 the corpus as a share of the value's own information.
 """
@@ -10,7 +10,7 @@ the corpus as a share of the value's own information.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -19,10 +19,8 @@ from postflow.config import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 #: A term is disclosing from this share of the value's information on, and if
-#: it stands beside the value in so many different texts.
+#: so many different texts hold it and the value.
 DISCLOSURE, LEAST_TEXTS = 0.95, 3
-#: Characters on either side of a value that hold its neighbouring terms.
-NEAR = 60
 #: Up to so many rows of one key and one term are sent to every task.
 SMALL_ROWS = 200_000
 
@@ -85,12 +83,14 @@ def redact(text: str, spans: dict[str, list[tuple[int, int]]]) -> str:
     return "".join(out) + text[free:]
 
 
-def _beside(text: str, start: int, end: int) -> set[str]:
-    """Terms near a span; one that is cut off at the far edge doesn't count."""
-    left, right = text[max(0, start - NEAR):start], text[end:end + NEAR]
-    left = left[left.find(" ") + 1:] if start > NEAR else left
-    right = right[:right.rfind(" ") + 1] if end + NEAR < len(text) else right
-    return {m[0].lower() for part in (left, right) for m in _TERM.finditer(part)}
+def _terms_outside(text: str, spans: dict[str, list[tuple[int, int]]]) -> set[str]:
+    """Terms of a text that stand outside its values."""
+    taken = sorted(s for found in spans.values() for s in found)
+    parts, free = [], 0
+    for start, end in taken:
+        parts.append(text[free:max(free, start)])
+        free = max(free, end)
+    return {m.lower() for m in _TERM.findall(" ".join([*parts, text[free:]]))}
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -103,40 +103,47 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     ``texts`` has ``text_key`` and ``text``, one row per document."""
     ensure_checkpoint_dir(texts.sparkSession)
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            rows = [(key, *pair) for key, text in zip(b.column("text_key").to_pylist(), b.column("text").to_pylist())
-                    for pair in {(text[s:e].lower(), term) for found in base_spans(text).values() for s, e in found
-                                 for term in _beside(text, s, e)}]
-            columns = list(zip(*rows)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["text_key", "value", "term"])
-
-    near = texts.mapInArrow(neighbours, "text_key bigint, value string, term string") \
-        .groupBy("text_key", "value", "term").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
-    pairs = near.groupBy("value", "term").agg(F.sum("copies").alias("both"), F.count(F.lit(1)).alias("texts")) \
-        .where(F.col("texts") >= LEAST_TEXTS)
+    def found(column: str, of: Callable[[str], set[str]]) -> Callable:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                rows = [(key, x) for key, text in zip(b.column("text_key").to_pylist(), b.column("text").to_pylist()) for x in of(text)]
+                keys, values = zip(*rows) if rows else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(values, pa.string())], ["text_key", column])
+
+        return find
+
+    values = texts.mapInArrow(found("value", lambda t: {t[s:e].lower() for spans in base_spans(t).values() for s, e in spans}),
+                              "text_key bigint, value string") \
+        .groupBy("text_key", "value").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    repeated = values.groupBy("value").agg(F.sum("copies").alias("with_value"), F.count(F.lit(1)).alias("texts")) \
+        .where(F.col("texts") >= LEAST_TEXTS).drop("texts")
+    values = values.join(repeated, "value").checkpoint()
     n = F.lit(float(texts.count()))
 
-    def documents_with(column: str) -> DataFrame:
-        return near.groupBy("text_key", column).agg(F.max("copies").alias("copies")).groupBy(column).agg(F.sum("copies").alias("n"))
-
-    def discloses(with_term: str) -> Column:
-        shared = F.log(n * F.col("both") / (F.col("with_value") * F.greatest(with_term, "both")))
+    def discloses(both: str, with_term: str) -> Column:
+        shared = F.log(n * F.col(both) / (F.col("with_value") * F.greatest(with_term, both)))
         return (shared >= F.lit(DISCLOSURE) * F.log(n / F.col("with_value"))) & (shared > 0)
 
-    # Documents with the term beside any value are some of those that hold it,
-    # so they already rule out every common term.
-    pairs = pairs.join(documents_with("value").withColumnRenamed("n", "with_value"), "value") \
-        .join(documents_with("term").withColumnRenamed("n", "near_values"), "term").where(discloses("near_values")).checkpoint()
+    # Documents with the term and any repeated value are some of those that
+    # hold it, so they already rule out every common term.
+    holders = values.groupBy("text_key").agg(F.max("copies").alias("copies")).checkpoint()
+    beside = texts.join(_small(holders.select("text_key")), "text_key", "left_semi").dropDuplicates(["text_key"]) \
+        .mapInArrow(found("term", lambda t: _terms_outside(t, base_spans(t))), "text_key bigint, term string").checkpoint()
+    counts = beside.join(_small(holders), "text_key").groupBy("term") \
+        .agg(F.sum("copies").alias("near_values"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= LEAST_TEXTS).drop("texts")
+    pairs = beside.join(counts, "term").join(values, "text_key") \
+        .where(discloses("with_value", "near_values")) \
+        .groupBy("value", "term").agg(F.sum("copies").alias("both"), F.count(F.lit(1)).alias("texts"),
+                                      F.first("with_value").alias("with_value"), F.first("near_values").alias("near_values")) \
+        .where((F.col("texts") >= LEAST_TEXTS) & discloses("both", "near_values")).checkpoint()
     if pairs.isEmpty():
-        return near.select("text_key", "term").where("false")
+        return beside.where("false")
     terms = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
     held = texts.select("text_key", F.explode(terms).alias("term")) \
         .join(_small(pairs.select("term").distinct().checkpoint()), "term", "left_semi") \
         .groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
     counts = held.groupBy("term").agg(F.sum("copies").alias("with_term"))
-    telling = pairs.join(counts, "term").where(discloses("with_term")).select("term").distinct()
+    telling = pairs.join(counts, "term").where(discloses("both", "with_term")).select("term").distinct()
     return held.join(telling, "term", "left_semi").select("text_key", "term")
 
 

@@ -48,3 +48,10 @@ def test_no_personal_data(documents, spark):
     assert [r.text for r in pd.sanitise(documents(["clean", "clean"])).collect()] == ["clean", "clean"]
     assert pd.sanitise(spark.createDataFrame([], "doc_id bigint, text string, terms string"), "terms").columns == \
         ["doc_id", "terms", "text", "spans"]
+
+
+def test_a_name_far_from_its_address_is_disclosing(documents):
+    filler = ["alpha beta gamma", "delta beta rho", "gamma rho tau", "tau alpha omega"] * 10
+    known = [f"wizardry {' '.join(filler[i:i + 30])} zed@mail.example" for i in range(5)]
+    rows = {r.doc_id: r.text for r in pd.sanitise(documents([*known, *(" ".join(filler[i % 9:]) for i in range(400))])).collect()}
+    assert all(rows[i] == f"[TERM] {' '.join(filler[i:i + 30])} [EMAIL]" for i in range(5))
