@@ -2,7 +2,7 @@
 
 Texts are cut where their own words say so (at the least hash of every stretch
 of words), so a passage pasted into another text is cut in the same places
-there, and 50 shared words hold at least one whole paragraph. A paragraph's
+there, and 50 shared words nearly always hold a whole paragraph. A paragraph's
 bands are its least shingle hashes, so many that two similar paragraphs always
 share one. All different paragraphs of a band are compared by exact Jaccard
 similarity until what is similar is connected, and each component keeps its
@@ -11,6 +11,7 @@ first paragraph.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,10 +127,11 @@ def _similar(shared: DataFrame, documents: DataFrame) -> DataFrame:
     members = _saved(shared.select("band", "whole").distinct().join(texts, "whole"), "paragraph-texts")
 
     def compare(f: pd.DataFrame) -> pd.DataFrame:
-        sets = {whole: _shingles(words) for whole, words in zip(f["whole"], f["words"])}
-        found = set()
-        for _, g in f.groupby(["band", "i", "j"], sort=False)["whole"]:
-            ids = g.tolist()
+        sets = {whole: _shingles(words) for whole, words in dict(zip(f["whole"], f["words"])).items()}
+        groups, found = defaultdict(list), set()
+        for band, i, j, whole in zip(f["band"], f["i"], f["j"], f["whole"]):
+            groups[band, i, j].append(whole)
+        for ids in groups.values():
             found.update((ids[x], ids[y]) for x, y in linked([sets[i] for i in ids]))
         return pd.DataFrame(list(found), columns=["a", "b"], dtype=np.int64)
 
