@@ -8,8 +8,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postflow.llm import (bpe, decontamination, near_duplicates, paragraphs, personal_data, quality_ranking, quality_rules,
-                          sharding, suffix_index, toxicity)
+from postflow.llm import (bpe, decontamination, languages, near_duplicates, paragraphs, personal_data, quality_ranking,
+                          quality_rules, resampling, sharding, suffix_index, toxicity, whitening)
 from postflow.sources.tables import read_table
 
 N_SHARDS = 16
@@ -48,7 +48,7 @@ def _labelled(spark: SparkSession, tables_dir: str, label: str, folds: int, held
 
 
 def _fold(folds: int):
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +110,20 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier place has."""
     cut = suffix_index.remove_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the wording of the benchmark."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 10)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the principal components, each with variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document. One fold of four is held out of the training."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = languages.identify(documents, languages.train(documents.where(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
