@@ -3,9 +3,13 @@
     python -m postflow list
     python -m postflow run job_deep_batch /data/exports --out /data/results/deep
     python -m postflow run hashtag_counts /data/exports --show 20
+    python -m postflow live
 
 ``run`` reads the exported tables of the given folder, and either writes the
 result as Parquet to ``--out`` (a new folder) or prints its first rows.
+``live`` forwards landing files to the topic and loads the topic into a
+database table until it is stopped; the session's settings name all of them
+(see ``postflow.plans.live``).
 """
 
 from __future__ import annotations
@@ -15,9 +19,9 @@ import inspect
 import sys
 
 from postflow.config import session
-from postflow.plans import estimates, graphs, loads, reports, streams, texts, upkeep
+from postflow.plans import estimates, graphs, live, loads, reports, streams, texts, upkeep
 
-MODULES = [loads, reports, upkeep, estimates, graphs, texts, streams]
+MODULES = [loads, reports, upkeep, estimates, graphs, texts, streams, live]
 
 
 def jobs() -> dict:
@@ -42,12 +46,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="folder to write the result to as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    now = sub.add_parser("live", help="ingest and load the live feed")
+    now.add_argument("--once", action="store_true", help="stop when the files there are now have been loaded")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
         for name in sorted(available):
             print(name)
         return 0
+    if args.command == "live":
+        live.live_feed(session(), available_now=args.once)
+        return 0
     if args.name not in available:
         print(f"unknown job {args.name}; see `python -m postflow list`", file=sys.stderr)
         return 2

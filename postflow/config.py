@@ -68,10 +68,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 JDBC_PREFIX = "spark.postflow.jdbc."
+KAFKA_PREFIX = "spark.postflow.kafka."
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with ``prefix``, without it."""
+    return {k[len(prefix):]: v for k, v in spark.conf.getAll.items() if k.startswith(prefix)}
 
 
 def jdbc_settings(spark: SparkSession) -> dict | None:
     """JDBC connection options from the session (``spark.postflow.jdbc.url``,
     ``.driver``, ``.user``, ``.password`` and any other option), or None."""
-    opts = {k[len(JDBC_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_PREFIX)}
+    opts = settings_under(spark, JDBC_PREFIX)
     return opts if "url" in opts else None

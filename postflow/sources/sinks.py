@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Write the ``_COMPLETE`` marker of a folder whose writes have finished."""
     fs, p = _fs_path(spark, path.rstrip("/") + "/_COMPLETE")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from postflow.schemas import TOPIC
 
 
-def _file_source(spark: SparkSession, path: str) -> tuple[str, dict]:
+def file_source(spark: SparkSession, path: str) -> tuple[str, dict]:
     """A folder to scan plus options; a single file is read through its
     folder with a name filter, which file streams require. ``path`` may be on
     any file system that Spark reads."""
@@ -84,7 +84,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, *, kafka: di
         opts = kafka_source_options(topic, kafka, batch=False, starting_offsets=starting_offsets,
                                     max_offsets_per_trigger=max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
-    folder, opts = _file_source(spark, path)
+    folder, opts = file_source(spark, path)
     reader = spark.readStream.schema(TOPIC).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

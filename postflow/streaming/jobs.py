@@ -422,13 +422,19 @@ def score_stream(topic: DataFrame, model_path: str, table: BatchTable, checkpoin
 
 # ------------------------------------------------------------ landing files
 
-def landing_ingest(spark: SparkSession, landing: str, checkpoint: str, *, lang: str = "en", rate: float = 1.0,
-                   topic_name: str = "social_posts", kafka: dict | None = None, topic_path: str | None = None,
-                   available_now: bool = False) -> StreamingQuery:
+def landing_ingest(spark: SparkSession, landing: str, checkpoint: str, **options) -> StreamingQuery:
     """Forward new landing files to the topic as they appear. The file
     source records processed files in the checkpoint, so each file is read
-    once across restarts; files present at start are included."""
-    lines = read_landing_stream(spark, landing)
+    once across restarts; files present at start are included. Takes the
+    options of ``forward_to_topic``."""
+    return forward_to_topic(read_landing_stream(spark, landing), checkpoint, **options)
+
+
+def forward_to_topic(lines: DataFrame, checkpoint: str, *, lang: str = "en", rate: float = 1.0,
+                     topic_name: str = "social_posts", kafka: dict | None = None, topic_path: str | None = None,
+                     available_now: bool = False) -> StreamingQuery:
+    """Publish the posts of a stream of landing lines, as ``forward_lines``
+    selects them, to Kafka or to the topic folder ``topic_path``."""
     records = RC.topic_records(RC.forward_lines(lines, lang, rate), topic_name)
     if kafka is not None:
         w = records.select("value").writeStream.format("kafka").options(**kafka_sink_options(topic_name, kafka))

@@ -115,6 +115,26 @@ class ExactlyOnceJdbc:
                 return True
         return False
 
+    def create(self, spark: SparkSession, schema: str) -> None:
+        """Create the table, and its schema, unless they exist."""
+        folder, _, _ = self.table.rpartition(".")
+        conn = self._connect(spark)
+        try:
+            if folder and not self._has_schema(conn, folder):
+                conn.createStatement().executeUpdate(f"CREATE SCHEMA {folder}")
+            if self._has_table(conn, self.table):
+                return
+        finally:
+            conn.close()
+        spark.createDataFrame([], schema).write.format("jdbc") \
+            .options(url=self.url, dbtable=self.table, **self.options).mode("append").save()
+
+    def _has_schema(self, conn, name: str) -> bool:
+        found, names = conn.getMetaData().getSchemas(), set()
+        while found.next():
+            names.add(found.getString(1).lower())
+        return name.strip('"').lower() in names
+
     def write(self, df: DataFrame, batch_id: int, query: str = "") -> None:
         spark = df.sparkSession
         source = f"{self.query}/{query}"
