@@ -20,6 +20,8 @@ from postflow.sources.sinks import Table
 from postflow.sources.tables import read_table, table_path
 from postflow.sources.topic import publish, read_topic_stream
 from postflow.streaming import jobs as J
+from postflow.streaming.daily import DailyReport, daily_report
+from postflow.streaming.replies import PAIRS, first_pairs, reply_latency
 from postflow.streaming.sinks import BatchTable
 
 FLAT_DDL = "id bigint, text string, timestamp_ms string, userId bigint, userLocation string, hashtags string"
@@ -189,3 +191,21 @@ def job_feed_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = run.table("deep_status")
     _wait(J.deep_stream(read_topic_stream(spark, topic_path), table, run.checkpoint(), available_now=True))
     return table.rows(spark, FLAT_DDL)
+
+
+def stream_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reply with the post it answers and the time between them."""
+    run = _Run(spark, "reply_latency")
+    table = run.table("pairs")
+    _wait(reply_latency(_topic_stream(spark, tables_dir), table, run.checkpoint(), available_now=True))
+    return first_pairs(table.rows(spark, PAIRS))
+
+
+def job_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the daily overview up to date, then once more: the second run
+    finds no new records and writes nothing."""
+    run = _Run(spark, "daily_report")
+    report = DailyReport(os.path.join(run.root, "report"))
+    for _ in range(2):
+        _wait(daily_report(_topic_stream(spark, tables_dir), report, run.checkpoint(), available_now=True))
+    return report.rows(spark)

@@ -36,7 +36,7 @@ LATENESS = "48 hours"
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def _start(df: DataFrame, fn: Callable[[DataFrame, int, str], None], checkpoint: str, name: str | None,
+def start_query(df: DataFrame, fn: Callable[[DataFrame, int, str], None], checkpoint: str, name: str | None,
            available_now: bool, output_mode: str = "append") -> StreamingQuery:
     """Start a query that calls ``fn`` with each micro-batch, its number and
     the id of the query, which stays the same for as long as its checkpoint."""
@@ -105,13 +105,13 @@ def basic_stream(topic: DataFrame, table: Table | BatchTable, checkpoint: str, k
                  available_now: bool = False) -> StreamingQuery:
     """Append keyword-matching basic posts to ``table`` micro-batch by
     micro-batch; invalid records are dropped."""
-    return _start(RC.basic_rows(topic, keyword), append_to(table), checkpoint, "basic_stream", available_now)
+    return start_query(RC.basic_rows(topic, keyword), append_to(table), checkpoint, "basic_stream", available_now)
 
 
 def deep_stream(topic: DataFrame, table: Table | BatchTable, checkpoint: str, keyword: str = X.DEFAULT_KEYWORD,
                 hashtag: str = X.DEFAULT_HASHTAG, available_now: bool = False) -> StreamingQuery:
     """Append flattened posts matching keyword and hashtag to ``table``."""
-    return _start(RC.deep_rows(topic, keyword, hashtag), append_to(table), checkpoint, "deep_stream", available_now)
+    return start_query(RC.deep_rows(topic, keyword, hashtag), append_to(table), checkpoint, "deep_stream", available_now)
 
 
 def committed_offsets(progress: DataFrame, query_name: str) -> dict[int, int]:
@@ -157,7 +157,7 @@ def resume_stream(topic: DataFrame, rows: Callable[[DataFrame], DataFrame], tabl
             "topic", "partition", "end_offset", F.current_timestamp().alias("committed_at")))
         batch.unpersist()
 
-    return _start(topic, run, checkpoint, query_name, available_now)
+    return start_query(topic, run, checkpoint, query_name, available_now)
 
 
 def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keyword: str = X.DEFAULT_KEYWORD,
@@ -175,7 +175,7 @@ def replay_safe_deep(topic: DataFrame, table: BatchTable, checkpoint: str, keywo
         table.write(RC.deep_rows(new, keyword, hashtag, keep=RECORD_KEY), batch_id, query)
         records.unpersist()
 
-    return _start(topic, run, checkpoint, "deep_replay_safe", available_now)
+    return start_query(topic, run, checkpoint, "deep_replay_safe", available_now)
 
 
 def stream_with_deletions(topic: DataFrame, rows: BatchTable, tombstones: BatchTable, checkpoint: str,
@@ -198,7 +198,7 @@ def stream_with_deletions(topic: DataFrame, rows: BatchTable, tombstones: BatchT
         rows.write(RC.deep_rows(batch, keyword, hashtag), batch_id, query)
         batch.unpersist()
 
-    return _start(topic, run, checkpoint, "deep_with_deletions", available_now)
+    return start_query(topic, run, checkpoint, "deep_with_deletions", available_now)
 
 
 def deletions_applied(spark: SparkSession, rows: BatchTable, tombstones: BatchTable) -> DataFrame:
@@ -261,7 +261,7 @@ def hashtag_window_counts(topic: DataFrame, table: BatchTable, checkpoint: str,
         done = table.latest(spark, ["window_start", "tag"]).where(closed).select("window_start", "tag", "n_posts")
         finalized.write(done, batch_id, query)
 
-    return _start(out, run, checkpoint, "hashtag_window_counts", available_now, "update")
+    return start_query(out, run, checkpoint, "hashtag_window_counts", available_now, "update")
 
 
 def dedupe_posts(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -273,7 +273,7 @@ def dedupe_posts(topic: DataFrame, table: BatchTable, checkpoint: str, available
         table.write(new.select(*schemas.FLAT_COLUMNS), batch_id, query)
         posts.unpersist()
 
-    return _start(topic, run, checkpoint, "dedupe_posts", available_now)
+    return start_query(topic, run, checkpoint, "dedupe_posts", available_now)
 
 
 def rule_matches(topic: DataFrame, rules: DataFrame, table: BatchTable, checkpoint: str,
@@ -284,7 +284,7 @@ def rule_matches(topic: DataFrame, rules: DataFrame, table: BatchTable, checkpoi
         m = R.match_rules(timed_posts(records), rules, ["partition", "offset", "id"], joined_hashtags="hashtags")
         table.write(m.select("partition", "offset", "rule_id", "id"), batch_id, query)
 
-    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "rule_matches", available_now)
+    return start_query(topic, once_each(table, RECORD_KEY, run), checkpoint, "rule_matches", available_now)
 
 
 def volume_partials(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -298,7 +298,7 @@ def volume_partials(topic: DataFrame, table: BatchTable, checkpoint: str, availa
             .agg(F.count(F.lit(1)).alias("n"))
         table.write(g, batch_id, query)
 
-    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "volume_sliding", available_now)
+    return start_query(topic, once_each(table, RECORD_KEY, run), checkpoint, "volume_sliding", available_now)
 
 
 def merge_sessions(events: DataFrame, key: str, gap_seconds: int) -> DataFrame:
@@ -347,7 +347,7 @@ def author_sessions(topic: DataFrame, table: BatchTable, checkpoint: str, gap_se
         if closed is not None:
             emit_closed_sessions(spark, table, closed, batch_id, query, gap_seconds)
 
-    return _start(topic, once_each(table, ["id"], run, posts), checkpoint, "author_sessions", available_now)
+    return start_query(topic, once_each(table, ["id"], run, posts), checkpoint, "author_sessions", available_now)
 
 
 def emit_closed_sessions(spark: SparkSession, table: BatchTable, closed: BatchTable, batch_id: int,
@@ -391,7 +391,7 @@ def late_quarantine(topic: DataFrame, late: BatchTable, main: BatchTable, checkp
         main.write(X.deep_transform(on_time, keyword, hashtag), batch_id, query)
         batch.unpersist()
 
-    return _start(topic, once_each(late, RECORD_KEY, run), checkpoint, "late_quarantine", available_now)
+    return start_query(topic, once_each(late, RECORD_KEY, run), checkpoint, "late_quarantine", available_now)
 
 
 def notice_monitor(topic: DataFrame, table: BatchTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -403,7 +403,7 @@ def notice_monitor(topic: DataFrame, table: BatchTable, checkpoint: str, availab
         g = k.groupBy(F.window("timestamp", "5 minutes"), "kind").agg(F.count(F.lit(1)).alias("n"))
         table.write(g.select(F.col("window.start").alias("window_start"), "kind", "n"), batch_id, query)
 
-    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "notice_monitor", available_now)
+    return start_query(topic, once_each(table, RECORD_KEY, run), checkpoint, "notice_monitor", available_now)
 
 
 def score_stream(topic: DataFrame, model_path: str, table: BatchTable, checkpoint: str,
@@ -417,7 +417,7 @@ def score_stream(topic: DataFrame, model_path: str, table: BatchTable, checkpoin
         scored = S.score(model, v.select("partition", "offset", "id", "text"), keep=["partition", "offset", "id"])
         table.write(scored.select("partition", "offset", "id", "label"), batch_id, query)
 
-    return _start(topic, once_each(table, RECORD_KEY, run), checkpoint, "sentiment_scoring", available_now)
+    return start_query(topic, once_each(table, RECORD_KEY, run), checkpoint, "sentiment_scoring", available_now)
 
 
 # ------------------------------------------------------------ landing files
