@@ -1,10 +1,15 @@
 """Tracking rules on small rows built here."""
 
+import pytest
+
 from helpers import expect_multiset
+from postflow.operators import rules as R
 from postflow.operators.rules import match_rules
 
 
-def test_many_rules_of_any_length(spark):
+@pytest.mark.parametrize("few", [R.FEW_KEYS, 0])
+def test_many_rules_of_any_length(spark, monkeypatch, few):
+    monkeypatch.setattr(R, "FEW_KEYS", few)
     posts = spark.createDataFrame([(1, "Ich MAG Äpfel 🙂🍏", "", "de"), (2, "a", "appleApple", None), (3, "", "x", "en"),
                                    (4, None, None, "de"), (5, "aaaa word19999 aaaa", "word7", "en")],
                                   "id int, text string, hashtags string, lang string")
