@@ -37,7 +37,7 @@ ROWS, RECALL = 2, 0.99
 #: Extensions are looked for in steps of so many words, and so many steps.
 STEP, STEPS = 3, 10
 #: Bits of the filter that tells which paragraphs are worth a second look.
-FILTER_BITS = 1 << 26
+FILTER_BITS, ROWS_PER_FILTER = 1 << 26, 1 << 21
 
 BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - (PERCENT / 100) ** ROWS))
 _DRAWS = ta.mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -187,15 +187,17 @@ def _similar(classes: DataFrame, documents: DataFrame) -> DataFrame:
     return meetings(shared.join(texts, "whole"), "band", "whole").groupBy("task").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
-def _filter(classes: DataFrame) -> np.ndarray:
-    """One bit for each ``whole`` of ``classes``; others may share it."""
+def _filter(classes: DataFrame, n: int) -> np.ndarray:
+    """One bit for each ``whole`` of the ``n`` ``classes``; others may share it."""
     def bits(rows: Iterator) -> Iterator[np.ndarray]:
         out = np.zeros(FILTER_BITS // 8, np.uint8)
         places = np.fromiter((r[0] % FILTER_BITS for r in rows), np.int64)
         np.bitwise_or.at(out, places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
         yield out
 
-    return classes.select("whole").rdd.mapPartitions(bits).treeReduce(np.bitwise_or)
+    # Few bit fields at a time, in every task and on the driver.
+    rows = classes.select("whole").coalesce(math.ceil(n / ROWS_PER_FILTER))
+    return rows.rdd.mapPartitions(bits).treeReduce(np.bitwise_or, depth=5)
 
 
 def _extended(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,9 +234,10 @@ def repeated_paragraphs(documents: DataFrame) -> DataFrame:
         .select("whole", F.coalesce("head", "whole").alias("head"), "first.doc_id", "last").checkpoint()
     across = several.groupBy("head").agg(F.min("doc_id").alias("doc_id"), F.max("last").alias("last")).where("doc_id < last")
     repeated = several.join(across, "head", "left_semi").select("whole", "head").checkpoint()
-    if repeated.isEmpty():
+    n = repeated.count()
+    if not n:
         return texts.sparkSession.createDataFrame([], "doc_id bigint, start int, end int, first_doc_id bigint, first_start int, removed boolean")
-    places = _saved(_paragraphs(texts, "edges", _filter(repeated)).join(repeated, "whole"), "paragraph-places")
+    places = _saved(_paragraphs(texts, "edges", _filter(repeated, n)).join(repeated, "whole"), "paragraph-places")
     heads = places.where("whole = head").groupBy("head").agg(F.min(F.struct("doc_id", "start", "edges")).alias("first"))
     spans = places.join(heads, "head").select(
         "doc_id", "start", "end", "edges", F.col("first.edges").alias("first_edges"), F.col("first.doc_id").alias("first_doc_id"),
