@@ -14,7 +14,7 @@ from postflow.sources.tables import read_table
 
 N_SHARDS = 16
 #: Parts of the table that the suffix index takes in one after the other.
-INDEX_BATCHES = 3
+INDEX_BATCHES = 2
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
