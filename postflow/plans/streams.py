@@ -20,6 +20,7 @@ from postflow.sources.sinks import Table
 from postflow.sources.tables import read_table, table_path
 from postflow.sources.topic import publish, read_topic_stream
 from postflow.streaming import jobs as J
+from postflow.streaming.archive import archived, topic_archive
 from postflow.streaming.daily import DailyReport, daily_report
 from postflow.streaming.replies import PAIRS, first_pairs, reply_latency
 from postflow.streaming.sinks import BatchTable
@@ -209,3 +210,14 @@ def job_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         _wait(daily_report(_topic_stream(spark, tables_dir), report, run.checkpoint(), available_now=True))
     return report.rows(spark)
+
+
+def job_topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the raw topic by hour, then again without the earlier progress:
+    the second run adds nothing. Returns what the archive holds."""
+    run = _Run(spark, "topic_archive")
+    path = os.path.join(run.root, "archive")
+    for name in ("a", "b"):
+        _wait(topic_archive(_topic_stream(spark, tables_dir), path, run.checkpoint(name), available_now=True))
+    return archived(spark, path).select("topic", "partition", "offset", "timestamp", "day", "hour",
+                                        F.octet_length("value").cast("bigint").alias("n_bytes"), F.md5("value").alias("payload_md5"))

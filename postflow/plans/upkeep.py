@@ -162,6 +162,25 @@ def unified_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def refreshed(table: DataFrame, new: DataFrame, notices: DataFrame) -> DataFrame:
+    """``table`` with the ``new`` rows in place of all rows of their ids, one
+    row an id, without posts that ``notices`` withdraw and locations that they
+    scrub."""
+    latest = [F.lit(0).alias(c) for c in ("timestamp", "partition", "offset")]
+    merged = M.upsert(table, new.select(*schemas.FLAT_COLUMNS, *latest))
+    return M.scrub_locations(M.apply_deletions(merged, M.deletion_ids(notices)), M.scrubbed_authors(notices))
+
+
+def job_deep_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a copy of the deep table up to date from the topic and the landing
+    files, and honour the deletion and geo-scrub notices of both."""
+    table = _working_copy(spark, tables_dir, "deep_status")
+    lines = _line_docs(spark, tables_dir, []).select(F.col("doc").cast("binary").alias("value"))
+    notices = _topic(spark, tables_dir).select("value").unionByName(lines)
+    table.replace(refreshed(table.read(spark), X.filter_keyword_and_hashtag(unified_flat(spark, tables_dir)), notices))
+    return table.read(spark)
+
+
 def control_notice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Control notices per hour of arrival and kind; for limit notices the
     sum of the numeric ``limit.track`` values."""

@@ -55,6 +55,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [n for n in names if not n.startswith(".")]
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in a folder."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def folders_with(spark: SparkSession, pattern: str) -> list[str]:
     """The folders of all files that match ``pattern``, the first in name order
     where one folder has several such sub-folders."""
