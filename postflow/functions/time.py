@@ -28,6 +28,14 @@ def post_time(timestamp_ms: Column) -> Column:
                       post_time_from_ms(string_value(timestamp_ms)))
 
 
+def delivered_post_time(timestamp_ms: Column, value: Column) -> Column:
+    """``post_time`` for a record whose ``timestamp_ms`` was read as a string.
+    A number below 0 counts and a string with one doesn't; ``value``, the
+    payload, is read again only to tell these apart."""
+    again = F.from_json(value.cast("string"), "timestamp_ms VARIANT")["timestamp_ms"]
+    return F.coalesce(post_time_from_ms(timestamp_ms), F.when(timestamp_ms.rlike("^-[0-9]+$"), post_time(again)))
+
+
 def utc_floor(ts: Column, seconds: int) -> Column:
     """Timestamp truncated to a multiple of ``seconds`` since the epoch."""
     ms = F.unix_micros(ts)

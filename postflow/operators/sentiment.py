@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from postflow.functions.text import normalize_space
+from postflow.functions.text import normalize_space, words
 
 LABELS = ["negative", "neutral", "positive"]
 ROWS_PER_TRAINING_PARTITION = 200_000
@@ -51,6 +51,36 @@ def conflicts(labels: DataFrame) -> DataFrame:
     return g.where(F.size("labels") >= 2)
 
 
+def marker_words(texts: DataFrame, labels: DataFrame, k: int = 20, least_posts: int = 5) -> DataFrame:
+    """Per label, the ``k`` words that most set its posts apart from those of
+    other labels.
+
+    ``lift`` compares the shares of posts that have the word, with one post
+    with and one without it added to both sides. Words in fewer than
+    ``least_posts`` posts are left out.
+    """
+    posts = texts.join(labels.select(F.col("post_id").alias("id"), "label"), "id").select("label", "text")
+    sizes = {r["label"]: r["count"] for r in posts.groupBy("label").count().collect()}
+    all_posts = sum(sizes.values())
+    found = posts.select("label", F.explode(F.array_distinct(words(F.col("text")))).alias("word")) \
+        .groupBy("word").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("label") == name).alias(name) for name in sizes]) \
+        .where(F.col("n") >= least_posts)
+    if not sizes:
+        return texts.sparkSession.createDataFrame([], "label string, word_rank int, word string, n_label bigint, n_other bigint, lift double")
+
+    def of(name: str):
+        own, other = F.col(name), F.col("n") - F.col(name)
+        lift = ((own + 1) / F.lit(sizes[name] + 2)) / ((other + 1) / F.lit(all_posts - sizes[name] + 2))
+        # Equal fractions give equal quotients here, which they may not in the lift.
+        return F.struct(F.lit(name).alias("label"), own.alias("n_label"), other.alias("n_other"), lift.alias("lift"),
+                        ((own + 1) / (other + 1)).alias("ratio"))
+
+    rows = found.select("word", F.inline(F.array(*map(of, sizes))))
+    best = Window.partitionBy("label").orderBy(F.desc("ratio"), "word")
+    return rows.withColumn("word_rank", F.row_number().over(best)).where(F.col("word_rank") <= k) \
+        .select("label", "word_rank", "word", "n_label", "n_other", "lift")
+
+
 def is_held_out(post_id) -> F.Column:
     return F.pmod(post_id, F.lit(5)) == 0
 

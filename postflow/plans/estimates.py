@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postflow.functions.hashtags import lower_tags
 from postflow.functions.text import code_point_length
-from postflow.functions.time import post_time_from_ms, utc_day, utc_hour
+from postflow.functions.time import delivered_post_time, utc_day, utc_hour
 from postflow.operators import records as RC
 from postflow.operators import sketches as S
 from postflow.operators.delivery import with_delay
@@ -21,8 +21,8 @@ def _posts(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFram
 
 def distinct_authors_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct authors per UTC day from HLL sketches over every delivery."""
-    v = RC.valid_deep_rows(read_table(spark, tables_dir, "feed_topic"))
-    v = v.select(F.col("user.id").alias("user_id"), post_time_from_ms(F.col("timestamp_ms")).alias("post_time"))
+    v = RC.valid_deep_rows(read_table(spark, tables_dir, "feed_topic"), ["value"])
+    v = v.select(F.col("user.id").alias("user_id"), delivered_post_time(F.col("timestamp_ms"), F.col("value")).alias("post_time"))
     v = v.where(F.col("post_time").isNotNull()).withColumn("day", utc_day(F.col("post_time")))
     return S.distinct_estimate(v, ["day"], "user_id", "approx_authors").select("day", "approx_authors")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postflow import schemas
 from postflow.config import run_dir
-from postflow.functions.time import post_time_from_ms, utc_hour
+from postflow.functions.time import delivered_post_time, utc_hour
 from postflow.operators import delivery as D
 from postflow.operators import maintenance as M
 from postflow.operators import parse as P
@@ -115,9 +115,9 @@ def _valid_topic(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataF
 
 def _timed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid deep post records with a post time, one per topic record."""
-    v = _valid_topic(spark, tables_dir, ["topic", "partition", "offset", "timestamp"])
+    v = _valid_topic(spark, tables_dir, ["topic", "partition", "offset", "timestamp", "value"])
     v = v.select("topic", "partition", "offset", "timestamp", "id",
-                 post_time_from_ms(F.col("timestamp_ms")).alias("post_time"))
+                 delivered_post_time(F.col("timestamp_ms"), F.col("value")).alias("post_time"))
     return D.distinct_records(v.where(F.col("post_time").isNotNull()))
 
 

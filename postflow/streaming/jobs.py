@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow import schemas
 from postflow.functions.hashtags import concat_hashtags, lower_tags, tag_names
 from postflow.functions.payload import decode_utf8
-from postflow.functions.time import post_time, post_time_from_ms
+from postflow.functions.time import delivered_post_time, post_time
 from postflow.operators import parse as P
 from postflow.operators import rules as R
 from postflow.operators import sentiment as S
@@ -382,9 +382,9 @@ def late_quarantine(topic: DataFrame, late: BatchTable, main: BatchTable, checkp
     """Divert late posts (broker time more than the limit after post time)
     to ``late``; the others continue to the deep load into ``main``."""
     def run(records: DataFrame, batch_id: int, query: str) -> None:
-        v = RC.valid_deep_rows(records, ["partition", "offset", "timestamp"])
-        lateness = F.unix_millis("timestamp") - F.unix_millis(post_time_from_ms(F.col("timestamp_ms")))
-        batch = v.withColumn("lateness_ms", lateness).withColumn(
+        v = RC.valid_deep_rows(records, ["partition", "offset", "timestamp", "value"])
+        lateness = F.unix_millis("timestamp") - F.unix_millis(delivered_post_time(F.col("timestamp_ms"), F.col("value")))
+        batch = v.withColumn("lateness_ms", lateness).drop("value").withColumn(
             "is_late", F.coalesce(F.col("lateness_ms") > F.lit(limit_seconds * 1000), F.lit(False))).persist()
         late.write(batch.where("is_late").select("partition", "offset", "id", "lateness_ms"), batch_id, query)
         on_time = batch.where(~F.col("is_late")).drop("is_late", "lateness_ms")

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import expect_multiset
 from postflow import schemas
@@ -266,3 +267,10 @@ def test_stream_of_a_folder_named_by_a_uri(spark, tmp_path):
     stream.writeStream.format("memory").queryName("by_uri").trigger(availableNow=True) \
         .option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
     assert spark.table("by_uri").count() == read_topic(spark, path=f"file:{folder}").count() == 3
+
+
+def test_post_times_before_1970_count_only_as_numbers(spark):
+    from postflow.functions.time import delivered_post_time
+    rows = [("-1000", b'{"timestamp_ms": -1000}', True), ("-1000", b'{"timestamp_ms": "-1000"}', False), ("5", b'{"timestamp_ms": "5"}', True)]
+    df = spark.createDataFrame(rows, "ms string, value binary, counts boolean")
+    assert df.where(delivered_post_time(F.col("ms"), F.col("value")).isNotNull() != F.col("counts")).count() == 0

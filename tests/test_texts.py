@@ -4,6 +4,7 @@ classifier quality on held-out labels."""
 import collections
 import datetime as dt
 import os
+import random
 
 import brute as B
 from helpers import expect_keyed, expect_multiset
@@ -77,3 +78,64 @@ def test_scoring_takes_the_newest_model(spark, data_root):
     _, first = T.train_model(spark, folder)
     _, second = T.train_model(spark, folder)
     assert first != second and T.saved_model(spark, folder)[1] == second
+
+
+def test_sentiment_marker_words(spark, tables):
+    from fractions import Fraction
+    from postflow.plans import upkeep as U
+    texts = {r["id"]: r["text"] for r in U.unified_posts(spark, tables).collect()}
+    posts = [(r["label"], set(B.words(texts[r["post_id"]]))) for r in T.sentiment_label_consensus(spark, tables).collect() if r["post_id"] in texts]
+    exp = {}
+    for label in {name for name, _ in posts}:
+        own, other = [w for n, w in posts if n == label], [w for n, w in posts if n != label]
+        rows = []
+        for word in set().union(*own, *other):
+            a, b = sum(word in w for w in own), sum(word in w for w in other)
+            if a + b >= 5:
+                rows.append((-Fraction(a + 1, len(own) + 2) / Fraction(b + 1, len(other) + 2), word, a, b))
+        for i, (lift, word, a, b) in enumerate(sorted(rows)[:20], 1):
+            exp[(label, i)] = (word, a, b, float(-lift))
+    expect_keyed(T.sentiment_marker_words(spark, tables), ["label", "word_rank"], ["word", "n_label", "n_other", "lift"], exp)
+
+
+def plain_share(texts, least):
+    sets = [set(B.shingles(t)) for t in texts]
+    alike = lambda a, b: len(a & b) >= least * len(a | b)
+    return sum(any(i != j and alike(a, b) for j, b in enumerate(sets)) for i, a in enumerate(sets)) / len(sets)
+
+
+def test_automated_author_candidates(spark, tables):
+    posts, fetched = {p["id"]: (p["user_id"], p["text"], p["post_time"]) for p in B.posts(tables)}, {}
+    for r in B.table(tables, "account_timelines"):
+        d, key = B.deep(B.load_object(r["value"])), (r["fetched_at"], r["value"])
+        if d is not None and d["id"] not in posts and (d["id"] not in fetched or key > fetched[d["id"]][0]):
+            fetched[d["id"]] = key, (d["userId"], d["text"], B.post_time(d["obj"].get("timestamp_ms")))
+    authors = collections.defaultdict(list)
+    for user, text, time in [*posts.values(), *(p for _, p in fetched.values())]:
+        authors[user].append((text, time))
+    got = {r.user_id: r for r in T.automated_author_candidates(spark, tables).collect()}
+    for user, found in authors.items():
+        hours = len({t.hour for _, t in found if t is not None})
+        if hours < 13:
+            assert user not in got
+            continue
+        high, low = (plain_share([t for t, _ in found], least) for least in (0.9, 0.7))
+        assert (user in got or high <= 0.5) and (user not in got or low > 0.5)
+        if user in got:
+            assert (got[user].n_posts, got[user].n_hours) == (len(found), hours)
+            assert high <= got[user].repeated_share <= low
+    assert got
+
+
+def test_repeating_authors_equals_all_pairs(spark):
+    from postflow.operators.similarity import repeating_authors
+    r, rows = random.Random(9), []
+    stock = [[f"w{r.randrange(60)}" for _ in range(r.randint(1, 25))] for _ in range(12)]
+    for i in range(300):
+        text = list(r.choice(stock))
+        for _ in range(r.randrange(3)):
+            text[r.randrange(len(text))] = f"W{r.randrange(60)}"
+        rows.append((i % 4, i, " ".join(text)))
+    got = repeating_authors(spark.createDataFrame(rows, "user_id bigint, id bigint, text string")).collect()
+    assert {g.user_id: g.n_repeated / g.n_posts for g in got} == {
+        u: plain_share([t for a, _, t in rows if a == u], 0.8) for u in range(4)}
