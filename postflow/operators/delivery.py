@@ -27,7 +27,7 @@ def duplicate_posts(valid: DataFrame) -> DataFrame:
     g = valid.groupBy("id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("partition", "offset").alias("offsets"),
-        F.count_distinct("value").alias("payloads"))
+        F.count_distinct(F.sha2("value", 256)).alias("payloads"))  # digests are what is shuffled
     return g.where(F.col("deliveries") >= 2)
 
 
@@ -115,6 +115,19 @@ def unify(topic_flat: DataFrame, line_flat: DataFrame) -> DataFrame:
                     F.when(F.col("r.src") == 0, "topic").otherwise("lines").alias("source"))
 
 
+def daily_coverage(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``day`` of the posts in ``feed`` (``id``, ``day``), the share of the
+    ``known`` posts of that day that the feed has, and how many posts there
+    were in all if it has the same share of the others."""
+    per_day = feed.where("day IS NOT NULL").groupBy("day").agg(F.count(F.lit(1)).alias("n_feed"))
+    checked = known.where("day IS NOT NULL").join(feed.select("id", F.lit(True).alias("delivered")), "id", "left") \
+        .groupBy("day").agg(F.count(F.lit(1)).alias("n_known"), F.count("delivered").alias("n_delivered"))
+    counted = per_day.join(checked, "day", "left").fillna(0, ["n_known", "n_delivered"])
+    coverage = F.when(F.col("n_known") > 0, F.col("n_delivered") / F.col("n_known"))
+    return counted.withColumn("coverage", coverage) \
+        .withColumn("estimated_posts", F.when(F.col("coverage") > 0, F.col("n_feed") / F.col("coverage")))
+
+
 def deletion_lag(notices: DataFrame, posts: DataFrame) -> DataFrame:
     """Per deletion notice record: the id it names, whether that post is in
     the feed, and how long after the post time the notice reached the

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from postflow import schemas
 from postflow.functions.hashing import keep_at_rate
@@ -62,19 +62,33 @@ def deep_rows(topic: DataFrame, keyword: str = KEYWORD, hashtag: str = HASHTAG,
     return X.deep_transform(valid_deep_rows(topic, keep, on_invalid), keyword, hashtag, mapper, keep)
 
 
-def forward_lines(lines: DataFrame, lang: str = "en", rate: float = 1.0, value: str = "value") -> DataFrame:
+def forward_lines(lines: DataFrame, lang: str = "en", rate: float = 1.0, value: str = "value",
+                  keep: list[str] | None = None) -> DataFrame:
     """Landing-file lines to forward to the topic: posts (objects with a
     top-level ``id``) in language ``lang``, optionally sampled by id hash.
 
     Control notices, blank and malformed lines and other languages are
     dropped. The value is the line without BOM and trailing CR.
     """
-    cleaned = lines.select(strip_line(F.col(value)).alias("doc"))
+    keep = list(keep or [])
+    cleaned = lines.select(*keep, strip_line(F.col(value)).alias("doc"))
     cleaned = cleaned.where(F.col("doc") != "")
     is_post = F.array_contains(object_keys(F.col("doc")), "id")
     lang_ok = F.get_json_object(F.col("doc"), "$.lang") == F.lit(lang)
     kept = cleaned.where(is_post & lang_ok & keep_at_rate(id_json_text(F.col("doc")), rate))
-    return kept.select(F.col("doc").alias("value"))
+    return kept.select(*keep, F.col("doc").alias("value"))
+
+
+def undelivered_lines(lines: DataFrame, topic: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """``id`` and ``value`` of the lines to forward whose post the ``topic``
+    lacks, one for each id, without the ids in ``withdrawn``. A topic payload
+    has a post only if its id is a number, as the loads need it."""
+    only_id = T.StructType([T.StructField("id", T.LongType())])
+    place = ["file_name", "line_no", "value"]
+    found = P.parse_json(forward_lines(lines, keep=place[:2]), only_id, doc="value", keep=place).where("id IS NOT NULL")
+    first = found.groupBy("id").agg(F.min(F.struct(*place))["value"].alias("value"))
+    there = P.parse_json(P.decode_value(topic), only_id).where("id IS NOT NULL")
+    return first.join(there, "id", "left_anti").join(withdrawn, "id", "left_anti")
 
 
 def topic_records(values: DataFrame, topic: str, value: str = "value") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postflow import schemas
 from postflow.config import run_dir
-from postflow.functions.time import delivered_post_time, utc_hour
+from postflow.functions.time import delivered_post_time, post_time_from_ms, utc_day, utc_hour
 from postflow.operators import delivery as D
 from postflow.operators import maintenance as M
 from postflow.operators import parse as P
@@ -18,6 +18,7 @@ from postflow.operators.maintenance import deleted_id
 from postflow.operators.posts import build_posts, reshared_copies
 from postflow.sources.sinks import Table
 from postflow.sources.tables import read_table
+from postflow.sources.topic import publish
 
 LATE_LIMIT_SECONDS = 600
 SILENCE_LIMIT_SECONDS = 1800
@@ -162,6 +163,12 @@ def unified_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def _all_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``value`` of every topic record and landing line, where notices can be."""
+    lines = _line_docs(spark, tables_dir, []).select(F.col("doc").cast("binary").alias("value"))
+    return _topic(spark, tables_dir).select("value").unionByName(lines)
+
+
 def refreshed(table: DataFrame, new: DataFrame, notices: DataFrame) -> DataFrame:
     """``table`` with the ``new`` rows in place of all rows of their ids, one
     row an id, without posts that ``notices`` withdraw and locations that they
@@ -175,12 +182,32 @@ def job_deep_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring a copy of the deep table up to date from the topic and the landing
     files, and honour the deletion and geo-scrub notices of both."""
     table = _working_copy(spark, tables_dir, "deep_status")
-    lines = _line_docs(spark, tables_dir, []).select(F.col("doc").cast("binary").alias("value"))
-    notices = _topic(spark, tables_dir).select("value").unionByName(lines)
-    table.replace(refreshed(table.read(spark), X.filter_keyword_and_hashtag(unified_flat(spark, tables_dir)), notices))
+    new = X.filter_keyword_and_hashtag(unified_flat(spark, tables_dir))
+    table.replace(refreshed(table.read(spark), new, _all_payloads(spark, tables_dir)))
     return table.read(spark)
 
 
+def job_topic_refill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the landing posts that the topic lacks, each once, and return
+    what was published. Posts that a notice withdraws are left out."""
+    path = os.path.join(run_dir(spark, "topic_refill"), "social_posts")
+    missing = RC.undelivered_lines(read_table(spark, tables_dir, "feed_lines"), _topic(spark, tables_dir),
+                                   M.deletion_ids(_all_payloads(spark, tables_dir)))
+    publish(RC.topic_records(missing, "social_posts"), path=path)
+    value = F.col("value").cast("string")
+    return spark.read.parquet(path).select(F.from_json(value, "id BIGINT")["id"].alias("id"), value.alias("value"))
+
+
+def feed_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of all posts the feed delivers, judged by the accounts whose
+    timelines were fetched."""
+    day = utc_day(post_time_from_ms(F.col("timestamp_ms"))).alias("day")
+    fetched = read_table(spark, tables_dir, "account_timelines").select("fetched_at", F.col("value").alias("doc"), "value")
+    newest = RC.valid_deep_docs(fetched, ["fetched_at", "value"]).groupBy("id") \
+        .agg(F.max(F.struct("fetched_at", "value", "timestamp_ms"))["timestamp_ms"].alias("timestamp_ms"))
+    return D.daily_coverage(unified_flat(spark, tables_dir).select("id", day), newest.select("id", day))
+
+
 def control_notice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Control notices per hour of arrival and kind; for limit notices the
     sum of the numeric ``limit.track`` values."""

@@ -281,3 +281,45 @@ def test_reshared_originals(spark, tables):
     gone = {p["id"] for p in posts} | _deleted_ids(tables)
     expect_multiset(U.reshared_originals(spark, tables),
                     [(i, *min(found, key=lambda c: c[:2])[2:], len(found)) for i, found in copies.items() if i not in gone])
+
+
+def _lines(tables):
+    return [(r["file_name"], r["line_no"], r["value"].removeprefix("\ufeff").removesuffix("\r")) for r in B.table(tables, "feed_lines")]
+
+
+def test_topic_refill(spark, tables):
+    from postflow.operators.records import undelivered_lines
+    from postflow.sources.tables import read_table
+    payloads = [r["doc"] for r in B.topic_records(tables)]
+    there = {B.as_long(o.get("id")) for o in map(B.load_object, payloads) if o is not None}
+    gone = set()
+    for doc in [*payloads, *(v for _, _, v in _lines(tables))]:
+        n = B.load_object(doc)["delete"] if B.kind(doc) == "delete" else None
+        if isinstance(n, dict) and isinstance(n.get("status"), dict):
+            gone.add(B.as_long(n["status"].get("id")))
+    exp = {}
+    for file, line, value in sorted(_lines(tables)):
+        o = B.load_object(value)
+        if o is not None and o.get("lang") == "en" and B.as_long(o.get("id")) not in {None, *there, *gone}:
+            exp.setdefault((B.as_long(o["id"]),), (value,))
+    got = U.job_topic_refill(spark, tables)
+    assert exp
+    expect_keyed(got, ["id"], ["value"], exp)
+    topic = read_table(spark, tables, "feed_topic").select("value").union(got.selectExpr("CAST(value AS BINARY)"))
+    assert undelivered_lines(read_table(spark, tables, "feed_lines"), topic, spark.createDataFrame([(i,) for i in gone if i], "id bigint")).count() == 0
+
+
+def test_feed_coverage_daily(spark, tables):
+    day = lambda ts: B.post_time(ts).date() if ts is not None and ts.isdigit() and B.post_time(ts) else None
+    feed = {r["id"]: day(r["timestamp_ms"]) for r in U.unified_posts(spark, tables).collect()}
+    newest = {}
+    for r in B.table(tables, "account_timelines"):
+        d, key = B.deep(B.load_object(r["value"])), (r["fetched_at"], r["value"])
+        if d is not None and (d["id"] not in newest or key > newest[d["id"]][0]):
+            newest[d["id"]] = key, day(B.flat(d)[2])
+    exp = {}
+    for d in {d for d in feed.values() if d}:
+        n, known = sum(x == d for x in feed.values()), [i for i, (_, x) in newest.items() if x == d]
+        share = sum(i in feed for i in known) / len(known) if known else None
+        exp[(d,)] = (n, len(known), sum(i in feed for i in known), share, n / share if share else None)
+    expect_keyed(U.feed_coverage_daily(spark, tables), ["day"], ["n_feed", "n_known", "n_delivered", "coverage", "estimated_posts"], exp)
