@@ -3,10 +3,11 @@
 White space never lies inside a token of the word BPE files, so a text is
 encoded piece by piece between white space, and pieces seen before are not
 encoded again. Long texts are cut into halves down to leaves of a set size,
-wherever that falls, and the leaves are encoded in parallel tasks. Where two
-neighbours meet, the window around the join grows until it reaches white
-space on both sides; what lies beyond is the same in the leaves and in the
-whole text, so only the window is encoded again.
+wherever that falls, and every leaf is encoded in a task of its own. Neighbours
+are then joined as a tree: a window around the join is encoded again and grows
+until its tokens agree with the left side's where it begins and with the right
+side's where it ends. A sequence in which all neighbouring tokens stand as in a
+valid encoding is the encoding of its text, so the rest of both sides stays.
 """
 
 from __future__ import annotations
@@ -14,13 +15,19 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Code points in a leaf; longer texts are encoded by several tasks.
 LEAF_CHARS = 32_768
+#: Code points that the first window takes from each side of a join.
+WINDOW_CHARS = 128
+#: Consecutive tokens that must be the same for two encodings to agree.
+AGREEING = 3
 #: Pieces of text whose ids a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 DOCUMENTS_AT_ONCE = 256
@@ -77,38 +84,56 @@ def codec_of(path: str) -> Callable[[], Codec]:
     return codec
 
 
-def _cuts(text: str) -> tuple[int, int]:
-    """The first and the last blank or line end of ``text``, or -1."""
-    found = [i for i in (text.find(" "), text.find("\n")) if i >= 0]
-    return min(found, default=-1), max(text.rfind(" "), text.rfind("\n"))
-
-
-def encode_leaf(text: str, to: Codec) -> tuple[str, list[int] | None, str]:
-    """A leaf as (head, ids, tail): the ids between its first and last white
-    space and the text outside them. Without white space all is head."""
-    first, last = _cuts(text)
-    if first < 0:
-        return text, None, ""
-    return text[:first], next(to.encode([text[first:last]])), text[last + 1:]
-
-
-def join_leaves(left, right, to: Codec):
-    """Two neighbours as one (head, ids, tail)."""
-    if left[1] is None:
-        return left[0] + right[0], right[1], right[2]
-    if right[1] is None:
-        return left[0], left[1], left[2] + right[0]
-    return left[0], left[1] + next(to.encode([left[2] + right[0]])) + right[1], right[2]
-
-
-def join_tree(leaves: list, to: Codec) -> list[int]:
+class Encoded(NamedTuple):
+    """A text with its ids and the place in it where each token starts."""
+
+    text: str
+    ids: np.ndarray
+    starts: np.ndarray
+
+
+def encode_leaf(text: str, to: Codec) -> Encoded:
+    found = to.tokenizer.encode(text, add_special_tokens=False)
+    return Encoded(text, np.array(found.ids, np.int32), np.array([s for s, _ in found.offsets], np.int32))
+
+
+def agreement(a: Encoded, b: Encoded, last: bool) -> tuple[int, int] | None:
+    """The first or last places in ``a`` and ``b`` from which on ``AGREEING``
+    tokens are the same and start at the same places."""
+    _, i, j = np.intersect1d(a.starts, b.starts, return_indices=True)
+    inside = (i + AGREEING <= len(a.ids)) & (j + AGREEING <= len(b.ids))
+    i, j = i[inside], j[inside]
+    same = np.ones(len(i), bool)
+    for k in range(AGREEING):
+        same &= (a.ids[i + k] == b.ids[j + k]) & (a.starts[i + k] == b.starts[j + k])
+    found = np.flatnonzero(same)
+    if not len(found):
+        return None
+    at = found[-1 if last else 0]
+    return int(i[at]), int(j[at])
+
+
+def join(left: Encoded, right: Encoded, to: Codec) -> Encoded:
+    """Two neighbours as one, with only a window around the join encoded again."""
+    text, middle, reach = left.text + right.text, len(left.text), WINDOW_CHARS
+    right = right._replace(starts=right.starts + np.int32(middle))
+    while True:
+        low, high = max(0, middle - reach), min(len(text), middle + reach)
+        window = encode_leaf(text[low:high], to)
+        window = window._replace(starts=window.starts + np.int32(low))
+        begin = agreement(left, window, last=False) if low else (0, 0)
+        end = agreement(window, right, last=True) if high < len(text) else (len(window.ids), len(right.ids))
+        if begin and end:
+            return Encoded(text, *(np.concatenate([x[:begin[0]], w[begin[1]:end[0]], y[end[1]:]]) for x, w, y in (
+                (left.ids, window.ids, right.ids), (left.starts, window.starts, right.starts))))
+        reach *= 2
+
+
+def join_tree(leaves: list[Encoded], to: Codec) -> list[int]:
     """The ids of the whole text whose leaves these are, in order."""
     while len(leaves) > 1:
-        leaves = [join_leaves(*leaves[i:i + 2], to) if i + 1 < len(leaves) else leaves[i]
-                  for i in range(0, len(leaves), 2)]
-    head, ids, tail = leaves[0]
-    first, last = to.encode([head, tail])
-    return first + (ids or []) + last
+        leaves = [join(*leaves[i:i + 2], to) if i + 1 < len(leaves) else leaves[i] for i in range(0, len(leaves), 2)]
+    return leaves[0].ids.tolist()
 
 
 def _digests(ids: list[int], to: Codec) -> tuple[int, str, str]:
@@ -146,12 +171,11 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, w
         to = codec()
         for f in frames:
             done = [encode_leaf(t, to) for t in f["text"]]
-            yield f.drop(columns="text").assign(head=[d[0] for d in done], ids=[d[1] for d in done],
-                                                tail=[d[2] for d in done])
+            yield f.assign(ids=[d.ids for d in done], starts=[d.starts for d in done])
 
     def joined(f: pd.DataFrame) -> pd.DataFrame:
         to, f = codec(), f.sort_values("leaf")
-        ids = join_tree([(h, None if i is None else list(i), t) for h, i, t in zip(f["head"], f["ids"], f["tail"])], to)
+        ids = join_tree([Encoded(*leaf) for leaf in zip(f["text"], f["ids"], f["starts"])], to)
         return pd.DataFrame([(f["doc_id"].iloc[0], *row(ids, to))], columns=["doc_id", *names])
 
     short = source.where(F.length("text") <= leaf_chars)
@@ -159,6 +183,6 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, w
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(leaf_chars))
     cut = long.select("doc_id", "row", "text", F.posexplode(starts).alias("leaf", "start")) \
         .select("doc_id", "row", "leaf", F.expr(f"substring(text, start, {leaf_chars})").alias("text"))
-    encoded = cut.repartition("doc_id", "leaf").mapInPandas(leaves, f"doc_id {key}, row bigint, leaf int, head string, ids array<int>, tail string")
+    encoded = cut.repartition("doc_id", "leaf").mapInPandas(leaves, f"doc_id {key}, row bigint, leaf int, text string, ids array<int>, starts array<int>")
     return short.mapInArrow(whole, f"doc_id {key}, {digests}").unionByName(
         encoded.groupBy("row").applyInPandas(joined, f"doc_id {key}, {digests}"))

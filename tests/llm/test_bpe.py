@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 import pytest
 from tokenizers import Tokenizer
@@ -38,3 +39,30 @@ def test_repeated_ids_stay_apart_and_white_space_tokens_are_refused(documents, p
     assert sorted(r.n_tokens for r in rows) == [1, 3, 3]
     with pytest.raises(ValueError, match="white space"):
         bpe.Codec(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"))
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "etaoinshr", "ab", "st'!-re", "日本語の文章é1", "e\u0301a ", "<|endoftext|>"])
+def test_joined_leaves_without_white_space_equal_the_whole(path, monkeypatch, letters):
+    monkeypatch.setattr(bpe, "WINDOW_CHARS", 4)
+    to, r = bpe.Codec(path), random.Random(5)
+    for size in (1, 3, 10, 64):
+        for _ in range(60):
+            text = "".join(r.choice([r.choice(letters), letters]) for _ in range(r.randint(1, 120)))
+            leaves = [bpe.encode_leaf(text[i:i + size], to) for i in range(0, len(text), size)]
+            assert bpe.join_tree(leaves, to) == to.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_million_characters_without_white_space(documents, path):
+    r = random.Random(2)
+    text = "".join(r.choices("etaoinshrdlu", k=1_000_000))
+    ids = bpe.Codec(path).tokenizer.encode(text, add_special_tokens=False).ids
+    assert list(bpe.encode(documents([text]), path).first().ids) == ids
+
+
+def test_a_join_encodes_only_its_surroundings(path, monkeypatch):
+    to, r = bpe.Codec(path), random.Random(3)
+    halves = [bpe.encode_leaf("".join(r.choices("etaoinshrdlu", k=50_000)), to) for _ in range(2)]
+    seen, encode_leaf = [], bpe.encode_leaf
+    monkeypatch.setattr(bpe, "encode_leaf", lambda text, to: seen.append(len(text)) or encode_leaf(text, to))
+    bpe.join(*halves, to)
+    assert sum(seen) < 2_000
