@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window as W, functions as F
 from postflow.config import ensure_checkpoint_dir
 
 WINDOW, GRAM = 10, 5
+#: Up to so many keys of candidate texts are sent to every task.
+SMALL_KEYS = 1_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
@@ -89,6 +91,8 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     split = texts.select("doc_id", "text_key", words(F.col("text")).alias("ws"))
     candidates = split.select("text_key", F.explode(_fingerprints(F.col("ws"), short)).alias("mark")) \
         .join(marks, "mark", "left_semi").select("text_key").distinct().checkpoint()
+    if candidates.count() <= SMALL_KEYS:  # spares a shuffle of all texts
+        candidates = F.broadcast(candidates)
     close = texts.join(candidates, "text_key", "left_semi").select("doc_id", "text_key", _lowered_words(F.col("text")).alias("ws"))
     found = close.select("doc_id", "text_key", F.explode(_windows(F.col("ws"), [*short, WINDOW])).alias("r")) \
         .select("doc_id", "text_key", "r.*").join(item_runs, ["size", "run"]) \

@@ -36,8 +36,11 @@ HASHES, BATCH = 64, 16
 MISS = 1e-6
 #: Ties above this similarity keep a family together.
 FAMILY = 0.5
-#: Texts compared in one task.
-BLOCK = 2_000
+#: Texts compared in one task. A long text counts as one for every
+#: ``TEXT_CHARS`` characters.
+BLOCK, TEXT_CHARS = 2_000, 10_000
+#: Stands for a missing id, so that such rows come last in their group.
+NO_ID = (1 << 63) - 1
 
 _DRAWS = ta.mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -54,8 +57,9 @@ def least_matches(n: int, similarity: float, miss: float = MISS) -> int:
 
 
 def _sketches(documents: DataFrame, size: int) -> DataFrame:
-    """Per document: hashes of its word sequence, the number of distinct
-    shingles, the bands and the signature (the low 16 bits of each minimum)."""
+    """Per row of ``doc_id``, ``text_key`` and ``text``: hashes of its word
+    sequence, the number of distinct shingles, the bands, the signature (the
+    low 16 bits of each minimum) and how many texts it counts for."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -83,12 +87,12 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * BANDS, bands.view(np.int64).ravel())
                 short = np.ascontiguousarray((least >> np.uint64(20)).astype(np.uint16))
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id").slice(first, n), *(pa.array(k.view(np.int64)) for k in keys), pa.array(counts), lists,
-                     pa.array([row.tobytes() for row in short], pa.binary())],
-                    ["doc_id", "key_a", "key_b", "n_shingles", "bands", "signature"])
+                    [b.column("doc_id").slice(first, n), b.column("text_key").slice(first, n), *(pa.array(k.view(np.int64)) for k in keys), pa.array(counts), lists,
+                     pa.array([row.tobytes() for row in short], pa.binary()), pa.array([1 + len(t) // TEXT_CHARS for t in run], pa.int64())],
+                    ["doc_id", "text_key", "key_a", "key_b", "n_shingles", "bands", "signature", "weight"])
 
     return documents.mapInArrow(
-        sketch, "doc_id bigint, key_a bigint, key_b bigint, n_shingles bigint, bands array<bigint>, signature binary")
+        sketch, "doc_id bigint, text_key bigint, key_a bigint, key_b bigint, n_shingles bigint, bands array<bigint>, signature binary, weight bigint")
 
 
 def tied_pairs(signatures: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -107,34 +111,34 @@ def tied_pairs(signatures: np.ndarray, least: int) -> list[tuple[int, int]]:
 def _ties(texts: DataFrame, similarity: float) -> DataFrame:
     """Ties that connect all texts of a band whose signatures don't speak
     against ``FAMILY`` similarity."""
-    rows = texts.select("doc_id", F.explode("bands").alias("band"))
-    firsts = rows.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = rows.join(firsts, "band").select("band", "doc_id", "first", "n").checkpoint()
-    pairs = shared.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
-    signed = texts.select(F.col("doc_id").alias("first"), F.col("signature").alias("first_signature"))
+    rows = texts.select("node", F.explode("bands").alias("band"))
+    firsts = rows.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = rows.join(firsts, "band").select("band", "node", "first", "n").checkpoint()
+    pairs = shared.where(F.col("node") != F.col("first")).select("node", "first").distinct()
+    signed = texts.select(F.col("node").alias("first"), F.col("signature").alias("first_signature"))
     least = least_matches(HASHES, min(FAMILY, similarity))
 
     def likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             a, b = (np.frombuffer(b"".join(f[c]), np.uint16).reshape(-1, HASHES) for c in ("signature", "first_signature"))
-            yield f[["first", "doc_id"]].assign(tied=(a == b).sum(axis=1) >= least)
+            yield f[["first", "node"]].assign(tied=(a == b).sum(axis=1) >= least)
 
     def tie(f: pd.DataFrame) -> pd.DataFrame:
         found = set()
         for _, g in f.groupby(["band", "i", "j"], sort=False):
-            ids = g["doc_id"].tolist()
+            ids = g["node"].tolist()
             signatures = np.frombuffer(b"".join(g["signature"]), np.uint16).reshape(-1, HASHES)
             found.update((ids[x], ids[y]) for x, y in tied_pairs(signatures, least))
         return pd.DataFrame(list(found), columns=["src", "dst"], dtype=np.int64)
 
-    compared = pairs.join(texts.select("doc_id", "signature"), "doc_id").join(signed, "first") \
-        .select("first", "doc_id", "signature", "first_signature").mapInPandas(likely, "first bigint, doc_id bigint, tied boolean").checkpoint()
+    compared = pairs.join(texts.select("node", "signature"), "node").join(signed, "first") \
+        .select("first", "node", "signature", "first_signature").mapInPandas(likely, "first bigint, node bigint, tied boolean").checkpoint()
     # A band of two has no other pair.
-    split = shared.where("n > 2").join(compared.where("NOT tied"), ["first", "doc_id"], "left_semi").select("band").distinct()
-    members = shared.join(split, "band", "left_semi").select("band", "doc_id").checkpoint()
-    regrouped = meetings(members, "band", "doc_id").join(texts.select("doc_id", "signature"), "doc_id") \
+    split = shared.where("n > 2").join(compared.where("NOT tied"), ["first", "node"], "left_semi").select("band").distinct()
+    members = shared.join(split, "band", "left_semi").select("band", "node").checkpoint()
+    regrouped = meetings(members, "band", "node").join(texts.select("node", "signature"), "node") \
         .groupBy("task").applyInPandas(tie, "src bigint, dst bigint")
-    return compared.where("tied").select(F.col("first").alias("src"), F.col("doc_id").alias("dst")).unionByName(regrouped)
+    return compared.where("tied").select(F.col("first").alias("src"), F.col("node").alias("dst")).unionByName(regrouped)
 
 
 def linked_pairs(texts: list[str], signatures: np.ndarray, block: np.ndarray, size: int, percent: int) -> list[tuple[int, int]]:
@@ -179,8 +183,10 @@ def linked_pairs(texts: list[str], signatures: np.ndarray, block: np.ndarray, si
 def meetings(members: DataFrame, group: str, member: str) -> DataFrame:
     """``members`` with the ``task`` that compares them with the others of
     their ``group``. Small groups share a task. A large one is cut into blocks,
-    and block ``i`` meets every block ``j`` in a task of its own."""
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    and block ``i`` meets every block ``j`` in a task of its own. A member
+    counts as many times as its ``weight`` says, if there is that column."""
+    n = F.sum("weight") if "weight" in members.columns else F.count(F.lit(1))
+    sizes = members.groupBy(group).agg(n.alias("n")).checkpoint()
     tasks = math.ceil((sizes.agg(F.sum("n")).first()[0] or 1) / BLOCK)
     # The pair's smaller number goes first.
     own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
@@ -192,17 +198,17 @@ def meetings(members: DataFrame, group: str, member: str) -> DataFrame:
 
 
 def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Verified links inside families. ``members`` has ``family``, ``doc_id``,
-    ``text`` and ``signature``."""
+    """Verified links inside families. ``members`` has ``family``, ``node``,
+    ``text``, ``signature`` and ``weight``."""
     def compare(f: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, g in f.sort_values("doc_id").groupby(["family", "i", "j"], sort=False):
+        for _, g in f.sort_values("node").groupby(["family", "i", "j"], sort=False):
             signatures = np.frombuffer(b"".join(g["signature"]), np.uint16).reshape(-1, HASHES)
-            ids = g["doc_id"].to_numpy()
+            ids = g["node"].to_numpy()
             found += [(ids[x], ids[y]) for x, y in linked_pairs(g["text"].tolist(), signatures, g["block"].to_numpy(), size, percent)]
         return pd.DataFrame(found, columns=["src", "dst"], dtype=np.int64)
 
-    return meetings(members, "family", "doc_id").groupBy("task").applyInPandas(compare, "src bigint, dst bigint")
+    return meetings(members, "family", "node").groupBy("task").applyInPandas(compare, "src bigint, dst bigint")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -211,23 +217,31 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     Two documents are linked if their sets of ``shingle_words``-word shingles
     (ASCII lower case) share ``percent`` of their union. A text of fewer words
     is one shingle; one without words, or null, is linked with nothing.
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
-    links lead to) and ``kept`` (whether that is the document itself). Rows
-    with the same id are linked like one document.
+
+    Returns, per row, ``doc_id``, ``n_shingles``, ``component_id`` (the
+    smallest id that links lead to), ``kept`` (whether that is the row's own),
+    ``text_key`` (a hash of the text) and ``leads``: true for one text of every
+    group, so that the others can go. Rows that share an id but not the text
+    are documents of their own; a missing id counts as the largest.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     sketches = _sketches(texts, shingle_words).checkpoint()
     same = ["key_a", "key_b", "n_shingles"]
-    full = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = full.groupBy(*same).agg(F.min("doc_id").alias("first")).checkpoint()
-    stand_in = full.join(classes, same).where(F.col("doc_id") == F.col("first")).dropDuplicates(["doc_id"]).checkpoint()
-    families = components(_ties(stand_in, percent / 100)).select(F.col("v").alias("doc_id"), F.col("label").alias("family"))
-    members = families.join(stand_in.select("doc_id", "signature"), "doc_id").join(texts, "doc_id")
-    links = _links(members.dropDuplicates(["family", "doc_id"]), shingle_words, percent)
-    groups = components(links).select(F.col("v").alias("first"), "label")
-    found = classes.join(groups, "first", "left").select(*same, F.coalesce("label", "first").alias("label"))
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("label", "doc_id")).otherwise(F.col("doc_id"))
-    return sketches.select("doc_id", *same).join(found, same, "left") \
-        .select("doc_id", "n_shingles", component.alias("component_id")) \
-        .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
+    full = sketches.where("n_shingles > 0")
+    classes = full.groupBy(*same).agg(F.min("doc_id").alias("doc_id")).withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    stand_in = full.join(classes, [*same, "doc_id"]).dropDuplicates(["node"]).checkpoint()
+    families = components(_ties(stand_in, percent / 100)).select(F.col("v").alias("node"), F.col("label").alias("family"))
+    members = families.join(stand_in.select("node", "doc_id", "text_key", "signature", "weight"), "node") \
+        .join(texts, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key", "node"]).drop("doc_id", "text_key")
+    groups = components(_links(members, shingle_words, percent)).select(F.col("v").alias("node"), "label")
+    firsts = groups.join(stand_in.select("node", "doc_id", "text_key"), "node") \
+        .groupBy("label").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    found = stand_in.join(groups.join(firsts, "label"), "node", "left") \
+        .select(*same, F.coalesce("first", F.struct("doc_id", "text_key")).alias("first"))
+    first = F.coalesce("first", F.struct("doc_id", "text_key"))
+    known = lambda doc_id: F.nullif(doc_id, F.lit(NO_ID))
+    return sketches.select("doc_id", "text_key", *same).join(found, same, "left").withColumn("first", first).select(
+        known(F.col("doc_id")).alias("doc_id"), "n_shingles", known(F.col("first.doc_id")).alias("component_id"),
+        (F.col("doc_id") == F.col("first.doc_id")).alias("kept"), "text_key", (first == F.struct("doc_id", "text_key")).alias("leads"))
