@@ -23,9 +23,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every near-duplicate group."""
-    others = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of every near-duplicate group, and one of equal rows."""
+    found = near_duplicates.near_duplicate_groups(docs).select("doc_id", "text_key", "leads").checkpoint()
+    keyed = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+
+    def among(rows: DataFrame, how: str) -> DataFrame:
+        same = keyed["doc_id"].eqNullSafe(rows["doc_id"]) & (keyed["text_key"] == rows["text_key"])
+        return keyed.join(rows, same, how)
+
+    copies = found.where("NOT leads").select("doc_id", "text_key").distinct()
+    repeated = found.where("leads").groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key").checkpoint()
+    if repeated.isEmpty():
+        return among(copies, "left_anti").select("document.*")
+    once = among(repeated, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return among(copies.unionByName(repeated), "left_anti").unionByName(once).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
