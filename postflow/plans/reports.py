@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postflow import schemas
 from postflow.functions.time import utc_day
 from postflow.operators import analytics as A
 from postflow.operators import rules as R
+from postflow.operators.fields import field_inventory
 from postflow.operators.posts import build_posts
 from postflow.sources.tables import read_table
 
@@ -111,3 +113,8 @@ def source_app_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per author and UTC hour of day."""
     return A.author_hourly_profile(_posts(spark, tables_dir, ["user_id", "post_time"]))
+
+
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the feed's payloads beside what the deep load declares."""
+    return field_inventory(read_table(spark, tables_dir, "feed_topic"), schemas.DEEP)

@@ -22,6 +22,7 @@ from postflow.sources.topic import publish, read_topic_stream
 from postflow.streaming import jobs as J
 from postflow.streaming.archive import archived, topic_archive
 from postflow.streaming.daily import DailyReport, daily_report
+from postflow.streaming.fanout import placements, target_tables, topic_fanout
 from postflow.streaming.replies import PAIRS, first_pairs, reply_latency
 from postflow.streaming.sinks import BatchTable
 
@@ -221,3 +222,12 @@ def job_topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         _wait(topic_archive(_topic_stream(spark, tables_dir), path, run.checkpoint(name), available_now=True))
     return archived(spark, path).select("topic", "partition", "offset", "timestamp", "day", "hour",
                                         F.octet_length("value").cast("bigint").alias("n_bytes"), F.md5("value").alias("payload_md5"))
+
+
+def job_topic_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the basic, deep, notice and invalid-record tables from one reading
+    of the topic. Returns which table holds which record."""
+    run = _Run(spark, "topic_fanout")
+    tables = target_tables(run.root)
+    _wait(topic_fanout(_topic_stream(spark, tables_dir), tables, run.checkpoint(), available_now=True))
+    return placements(spark, tables)
