@@ -14,6 +14,7 @@ from postflow.operators import maintenance as M
 from postflow.operators import parse as P
 from postflow.operators import records as RC
 from postflow.operators import transforms as X
+from postflow.operators.history import location_history
 from postflow.operators.maintenance import deleted_id
 from postflow.operators.posts import build_posts, reshared_copies
 from postflow.sources.sinks import Table
@@ -169,13 +170,17 @@ def _all_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _topic(spark, tables_dir).select("value").unionByName(lines)
 
 
-def refreshed(table: DataFrame, new: DataFrame, notices: DataFrame) -> DataFrame:
+def merged(table: DataFrame, new: DataFrame) -> DataFrame:
     """``table`` with the ``new`` rows in place of all rows of their ids, one
-    row an id, without posts that ``notices`` withdraw and locations that they
-    scrub."""
+    row an id."""
     latest = [F.lit(0).alias(c) for c in ("timestamp", "partition", "offset")]
-    merged = M.upsert(table, new.select(*schemas.FLAT_COLUMNS, *latest))
-    return M.scrub_locations(M.apply_deletions(merged, M.deletion_ids(notices)), M.scrubbed_authors(notices))
+    return M.upsert(table, new.select(*schemas.FLAT_COLUMNS, *latest))
+
+
+def refreshed(table: DataFrame, new: DataFrame, notices: DataFrame) -> DataFrame:
+    """``merged`` without posts that ``notices`` withdraw and locations that
+    they scrub."""
+    return M.scrub_locations(M.apply_deletions(merged(table, new), M.deletion_ids(notices)), M.scrubbed_authors(notices))
 
 
 def job_deep_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,3 +235,13 @@ def deletion_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = n.where(F.col("deleted_id").isNotNull())
     posts = build_posts(t, columns=["post_time"])
     return D.deletion_lag(n, posts)
+
+
+def job_author_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of where each author says they are, from the posts of
+    the topic, the landing files and the deep table."""
+    posts = merged(_deep_table(spark, tables_dir), unified_flat(spark, tables_dir))
+    table = Table(path=os.path.join(run_dir(spark, "author_location_history"), "author_locations"))
+    table.replace(location_history(posts.select("id", F.col("userId").alias("user_id"), F.col("userLocation").alias("location"),
+                                                post_time_from_ms(F.col("timestamp_ms")).alias("post_time"))))
+    return table.read(spark)
