@@ -17,6 +17,8 @@ from postflow.config import ensure_checkpoint_dir
 CHECKPOINT_EVERY = 4
 #: A graph of fewer edges per task is not worth the files of more tasks.
 EDGES_PER_TASK = 250_000
+#: Two-step paths through one node, above which they are counted together.
+HUB_PATHS = 1_000_000
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -177,13 +179,35 @@ def label_propagation(edges: DataFrame, max_rounds: int = 10) -> DataFrame:
     return labels.select(F.col("v").alias("user_id"), F.col("label").alias("community"))
 
 
-def two_step_reach(edges: DataFrame) -> DataFrame:
+def two_step_reach(edges: DataFrame, hub_paths: int = HUB_PATHS) -> DataFrame:
     """Per node with out-edges: distinct nodes reached in one step, and in one
-    or two steps (itself excluded)."""
-    e1 = edges.select("src", "dst")
-    e2 = edges.select(F.col("src").alias("mid"), F.col("dst").alias("far"))
-    two = e1.join(e2, e1["dst"] == e2["mid"]).select("src", F.col("far").alias("dst"))
-    reach = e1.unionByName(two).where(F.col("src") != F.col("dst")).distinct()
-    r2 = reach.groupBy("src").agg(F.count(F.lit(1)).alias("reach_2"))
-    r1 = e1.groupBy("src").agg(F.count(F.lit(1)).alias("reach_1"))
-    return r1.join(r2, "src").select(F.col("src").alias("user_id"), "reach_1", "reach_2")
+    or two steps (itself excluded).
+
+    A node through which more than ``hub_paths`` two-step paths lead is a hub.
+    What hubs lead to is listed once for all nodes that point to the same hubs,
+    and only the size of that list is added to each. So the paths through a hub
+    are never laid out one by one.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.select("src", "dst").checkpoint(eager=True)
+    r1 = e.groupBy("src").agg(F.count(F.lit(1)).alias("reach_1"))
+    into = e.groupBy(F.col("dst").alias("src")).agg(F.count(F.lit(1)).alias("n_in"))
+    hubs = r1.join(into, "src").where(F.col("reach_1") * F.col("n_in") > hub_paths).select(F.col("src").alias("dst")).checkpoint(eager=True)
+
+    # Nodes that point to the same hubs form a group, named by its smallest node.
+    pointing = e.join(hubs, "dst").groupBy("src").agg(F.array_sort(F.collect_set("dst")).alias("hubs"))
+    groups = pointing.groupBy("hubs").agg(F.min("src").alias("group"))
+    grouped = pointing.join(groups, "hubs").select("src", "group").checkpoint(eager=True)
+    onward = e.select(F.col("src").alias("mid"), F.col("dst").alias("far"))
+    listed = groups.select("group", F.explode("hubs").alias("mid")).join(onward, "mid") \
+        .select("group", F.col("far").alias("dst")).distinct().checkpoint(eager=True)
+    sizes = listed.groupBy("group").agg(F.count(F.lit(1)).alias("n_listed"))
+    selves = grouped.join(listed.withColumnRenamed("dst", "src"), ["group", "src"]).select("src", F.lit(1).alias("itself"))
+
+    two = e.join(hubs, "dst", "left_anti").join(onward, F.col("dst") == F.col("mid")).select("src", F.col("far").alias("dst"))
+    reach = e.unionByName(two).where(F.col("src") != F.col("dst")).distinct()
+    others = reach.join(grouped, "src", "left").join(listed, ["group", "dst"], "left_anti") \
+        .groupBy("src").agg(F.count(F.lit(1)).alias("n_others"))
+    found = r1.join(others, "src", "left").join(grouped, "src", "left").join(sizes, "group", "left").join(selves, "src", "left")
+    n = [F.coalesce(F.col(c), F.lit(0)) for c in ("n_others", "n_listed", "itself")]
+    return found.select(F.col("src").alias("user_id"), "reach_1", (n[0] + n[1] - n[2]).alias("reach_2"))

@@ -1,9 +1,13 @@
 """Graph reports against brute-force graph walks."""
 
 import collections
+import random
+
+import pytest
 
 import brute as B
 from helpers import expect_keyed
+from postflow.operators import graph
 from postflow.plans import graphs as G
 
 
@@ -106,3 +110,16 @@ def test_author_mention_reach(spark, tables):
         r2.discard(u)
         exp[(u,)] = (len(n1), len(r2))
     expect_keyed(G.author_mention_reach(spark, tables), ["user_id"], ["reach_1", "reach_2"], exp)
+
+
+@pytest.mark.parametrize("hub_paths", [0, 30, 10**6])
+def test_reach_through_hubs(spark, hub_paths):
+    r = random.Random(3)
+    edges = {(r.randrange(60), r.randrange(60)) for _ in range(90)} | {(i, i % 3) for i in range(3, 40)} | {(i % 3, i) for i in range(20, 70)}
+    out = collections.defaultdict(set)
+    for u, v in edges:
+        if u != v:
+            out[u].add(v)
+    exp = {(u,): (len(near), len(near.union(*(out[m] for m in near if m in out)) - {u})) for u, near in out.items()}
+    found = graph.two_step_reach(spark.createDataFrame([e for e in edges if e[0] != e[1]], "src bigint, dst bigint"), hub_paths)
+    expect_keyed(found, ["user_id"], ["reach_1", "reach_2"], exp)
