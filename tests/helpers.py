@@ -48,3 +48,18 @@ def expect_keyed(df, keys, values, expected: dict, rel=1e-9):
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-12), (k, g, v)
             else:
                 assert a == b, (k, g, v)
+
+
+def checkpointed_plans(monkeypatch, run):
+    """The plans of all that ``run`` checkpoints, and of the frame it returns."""
+    from pyspark.sql.classic.dataframe import DataFrame
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrame, "checkpoint", noted)
+        result = run()
+    return [*plans, result._jdf.queryExecution().executedPlan().toString()]

@@ -6,9 +6,13 @@ import datetime as dt
 import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import brute as B
-from helpers import expect_keyed, expect_multiset
+from helpers import checkpointed_plans, expect_keyed, expect_multiset
 from postflow.operators import sentiment as S
+from postflow.operators import similarity
 from postflow.plans import texts as T
 
 
@@ -139,3 +143,9 @@ def test_repeating_authors_equals_all_pairs(spark):
     got = repeating_authors(spark.createDataFrame(rows, "user_id bigint, id bigint, text string")).collect()
     assert {g.user_id: g.n_repeated / g.n_posts for g in got} == {
         u: plain_share([t for a, _, t in rows if a == u], 0.8) for u in range(4)}
+
+
+@pytest.mark.parametrize("step", [similarity.repeating_authors])
+def test_shingle_sets_are_not_broadcast(spark, monkeypatch, step):
+    posts = spark.range(6).select("id", (F.col("id") % 2).alias("user_id"), F.concat(F.lit("one two three four "), F.col("id") % 3).alias("text"))
+    assert not any("Broadcast" in p for p in checkpointed_plans(monkeypatch, lambda: step(posts)))
