@@ -145,7 +145,7 @@ def test_repeating_authors_equals_all_pairs(spark):
         u: plain_share([t for a, _, t in rows if a == u], 0.8) for u in range(4)}
 
 
-@pytest.mark.parametrize("step", [similarity.repeating_authors])
+@pytest.mark.parametrize("step", [similarity.near_duplicates, similarity.repeating_authors])
 def test_shingle_sets_are_not_broadcast(spark, monkeypatch, step):
     posts = spark.range(6).select("id", (F.col("id") % 2).alias("user_id"), F.concat(F.lit("one two three four "), F.col("id") % 3).alias("text"))
     assert not any("Broadcast" in p for p in checkpointed_plans(monkeypatch, lambda: step(posts)))
