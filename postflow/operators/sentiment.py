@@ -97,11 +97,17 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=[tok, tf, idx, lr])
 
 
+def training_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``label`` of the labelled posts that are not held out. The
+    join is a shuffle, as a broadcast side would fill the driver's memory."""
+    data = texts.hint("merge").join(labels.withColumnRenamed("post_id", "id"), "id").where(~is_held_out(F.col("id")))
+    return data.select("text", "label")
+
+
 def train(texts: DataFrame, labels: DataFrame) -> PipelineModel:
     """Fit on posts whose id is not held out (id mod 5 != 0). ``texts`` has
     (id, text); ``labels`` has (post_id, label)."""
-    data = texts.join(labels.withColumnRenamed("post_id", "id"), "id").where(~is_held_out(F.col("id")))
-    data = data.select("text", "label").persist()
+    data = training_texts(texts, labels).persist()
     # Each optimiser step is a Spark job over the training set; partitions
     # sized to the row count keep small label sets from paying per-task
     # overhead on every step.

@@ -149,3 +149,10 @@ def test_repeating_authors_equals_all_pairs(spark):
 def test_shingle_sets_are_not_broadcast(spark, monkeypatch, step):
     posts = spark.range(6).select("id", (F.col("id") % 2).alias("user_id"), F.concat(F.lit("one two three four "), F.col("id") % 3).alias("text"))
     assert not any("Broadcast" in p for p in checkpointed_plans(monkeypatch, lambda: step(posts)))
+
+
+def test_training_texts_are_not_broadcast(spark):
+    texts = spark.range(20).select("id", F.lit("text").alias("text"))
+    data = S.training_texts(texts, spark.range(10).select(F.col("id").alias("post_id"), F.lit("neutral").alias("label")))
+    assert data.count() == 8
+    assert "Broadcast" not in data._jdf.queryExecution().executedPlan().toString()
