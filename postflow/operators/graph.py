@@ -127,25 +127,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     ``tol`` of itself, and fails if ``max_rounds`` rounds don't reach that.
 
     One small action per round returns the largest relative change and the
-    dangling mass for the next round.
+    dangling mass for the next round. Scores are joined by shuffles: sent to
+    every task, they would pass through Spark's driver in each round.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = edges.select(F.col("src").alias("v")).unionByName(edges.select(F.col("dst").alias("v"))).distinct()
     outdeg = edges.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
-    nodes = nodes.join(outdeg, "v", "left").checkpoint(eager=True)
+    nodes = nodes.hint("merge").join(outdeg, "v", "left").checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "user_id bigint, score double")
-    w_edges = edges.join(outdeg.withColumnRenamed("v", "src"), "src") \
+    w_edges = edges.hint("merge").join(outdeg.withColumnRenamed("v", "src"), "src") \
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint(eager=True)
     ranks = nodes.select("v", "deg", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     dangling = ranks.where(F.col("deg").isNull()).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        contrib = w_edges.join(ranks.select(F.col("v").alias("src"), "score"), "src") \
+        contrib = w_edges.hint("merge").join(ranks.select(F.col("v").alias("src"), "score"), "src") \
             .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("score") * F.col("w")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, "v", "left").select(
+        new = ranks.hint("merge").join(contrib, "v", "left").select(
             "v", "deg", F.col("score").alias("old"),
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"))
         # Ranks appear twice in each round's plan, so lineage is cut every round.

@@ -4,9 +4,10 @@ import collections
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute as B
-from helpers import expect_keyed
+from helpers import checkpointed_plans, expect_keyed
 from postflow.operators import graph
 from postflow.plans import graphs as G
 
@@ -123,3 +124,9 @@ def test_reach_through_hubs(spark, hub_paths):
     exp = {(u,): (len(near), len(near.union(*(out[m] for m in near if m in out)) - {u})) for u, near in out.items()}
     found = graph.two_step_reach(spark.createDataFrame([e for e in edges if e[0] != e[1]], "src bigint, dst bigint"), hub_paths)
     expect_keyed(found, ["user_id"], ["reach_1", "reach_2"], exp)
+
+
+@pytest.mark.parametrize("step", [graph.pagerank])
+def test_rounds_broadcast_nothing(spark, monkeypatch, step):
+    ring = spark.range(4).select(F.col("id").alias("src"), F.pmod(F.col("id") + 1, F.lit(4)).alias("dst"))
+    assert not any("Broadcast" in p for p in checkpointed_plans(monkeypatch, lambda: step(ring)))
