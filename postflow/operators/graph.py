@@ -163,16 +163,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
 def label_propagation(edges: DataFrame, max_rounds: int = 10) -> DataFrame:
     """Synchronous label propagation on undirected ``edges``: each round every
     node takes the label most common among its distinct neighbours (ties to
-    the smallest label), until nothing changes or ``max_rounds`` rounds."""
+    the smallest label), until nothing changes or ``max_rounds`` rounds.
+    Labels are joined by shuffles, so none pass through Spark's driver."""
     ensure_checkpoint_dir(edges.sparkSession)
     und = undirected(edges).checkpoint(eager=True)
     labels = und.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nb = und.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
+        nb = und.hint("merge").join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
         counts = nb.groupBy(F.col("src").alias("v"), "nl").agg(F.count(F.lit(1)).alias("c"))
         best = counts.groupBy("v").agg(F.max(F.struct("c", (-F.col("nl")).alias("neg"))).alias("b"))
         new = best.select("v", (-F.col("b.neg")).alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.select("v", F.col("label").alias("old")), "v") \
+        changed = new.hint("merge").join(labels.select("v", F.col("label").alias("old")), "v") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:

@@ -126,7 +126,7 @@ def test_reach_through_hubs(spark, hub_paths):
     expect_keyed(found, ["user_id"], ["reach_1", "reach_2"], exp)
 
 
-@pytest.mark.parametrize("step", [graph.pagerank])
+@pytest.mark.parametrize("step", [graph.pagerank, graph.label_propagation])
 def test_rounds_broadcast_nothing(spark, monkeypatch, step):
     ring = spark.range(4).select(F.col("id").alias("src"), F.pmod(F.col("id") + 1, F.lit(4)).alias("dst"))
     assert not any("Broadcast" in p for p in checkpointed_plans(monkeypatch, lambda: step(ring)))
