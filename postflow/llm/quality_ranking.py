@@ -8,6 +8,7 @@ quantile of the scores are of low quality.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,8 +21,7 @@ from pyspark.sql import DataFrame, Window as W, functions as F
 from postflow.config import ensure_checkpoint_dir
 from postflow.llm import text_arrays as ta
 
-#: Bounds of the training: labelled texts, and preference pairs drawn from them.
-TRAINING_ROWS = 20_000
+#: Few labelled texts are paired several times, to give about so many pairs.
 PAIRS = 40_000
 
 FEATURES = ("repeated_words", "same_word_again", "repeated_triples", "repeated_lines", "capitals", "digits", "symbols",
@@ -97,22 +97,38 @@ def with_features(documents: DataFrame, *keep: str) -> DataFrame:
     return source.mapInArrow(measure, f"{kept}, features array<double>")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``features`` of stored rows with ``n``, which counts from 0 over all of
+    them. Partitions are counted apart, so no task has to see every row."""
+    numbered = rows.select("features", F.monotonically_increasing_id().alias("at"))
+    part = F.shiftright("at", 33)
+    sizes = numbered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("part", (F.sum("size").over(W.orderBy("part")) - F.col("size")).alias("before"))
+    return numbered.withColumn("part", part).join(F.broadcast(before), "part") \
+        .select("features", (F.col("before") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).alias("n"))
+
+
 def preferences(rated: DataFrame, pairs: int = PAIRS) -> DataFrame:
-    """Feature differences of documents drawn from the good and from the poor
-    ones. ``label`` is 1 where the good one comes first; half do."""
-    numbered = rated.select("quality", "features", (F.row_number().over(
-        W.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1).alias("n"))
-    good, poor = (numbered.where(F.col("quality") == q).select(F.col("n").alias(name), F.col("features").alias(f"{name}_f"))
-                  for q, name in ((1, "good"), (0, "poor")))
+    """Feature differences of good and poor documents. Every document is paired
+    with one drawn from the other kind, and more than once if that gives fewer
+    than ``pairs``. ``label`` is 1 where the good one comes first; half do.
+    ``rated`` must be stored, so that its rows keep their places."""
+    good, poor = (_numbered(rated.where(F.col("quality") == q)) for q in (1, 0))
     n_good, n_poor = good.count(), poor.count()
     if not n_good or not n_poor:
         return rated.sparkSession.createDataFrame([], "label double, difference array<double>")
-    drawn = rated.sparkSession.range(pairs).select(
-        (F.col("id") % 2).cast("double").alias("label"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_good)).cast("int").alias("good"),
-        F.pmod(F.xxhash64("id", F.lit(0)), F.lit(n_poor)).cast("int").alias("poor"))
-    sign = 2 * F.col("label") - 1
-    return drawn.join(good, "good").join(poor, "poor").select(
-        "label", F.zip_with("good_f", "poor_f", lambda a, b: (a - b) * sign).alias("difference"))
+    times = math.ceil(pairs / (n_good + n_poor))
+
+    def drawn(own: DataFrame, others: DataFrame, n_others: int, sign: int) -> DataFrame:
+        turns = own.select("features", "n", F.explode(F.sequence(F.lit(1), F.lit(times))).alias("turn"))
+        partner = F.pmod(F.xxhash64("n", "turn", F.lit(sign)), F.lit(n_others))
+        first = F.pmod(F.col("n") + F.col("turn"), F.lit(2))
+        return turns.select("features", first.alias("first"), partner.alias("n")) \
+            .join(others.select("n", F.col("features").alias("other")), "n") \
+            .select(F.col("first").cast("double").alias("label"),
+                    F.zip_with("features", "other", lambda a, b: (a - b) * (2 * F.col("first") - 1) * sign).alias("difference"))
+
+    return drawn(good, poor, n_poor, 1).unionByName(drawn(poor, good, n_good, -1))
 
 
 def _score(weights: np.ndarray):
@@ -120,16 +136,13 @@ def _score(weights: np.ndarray):
                        lambda total, x: total + x)
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Ranking:
-    """Learn the ranking from ``text`` and ``quality`` (1 good, 0 poor) of
-    about ``rows`` rows at most, taken by a hash of ``doc_id``. The threshold
-    is the quantile of their scores that the poor ones' share gives. Without
-    both labels every document ranks the same."""
+def train(labelled: DataFrame) -> Ranking:
+    """Learn the ranking from ``text`` and ``quality`` (1 good, 0 poor) of all
+    rows. The threshold is the quantile of their scores that the poor ones'
+    share gives. Without both labels every document ranks the same."""
     ensure_checkpoint_dir(labelled.sparkSession)
     usable = labelled.where(F.col("quality").isin(0, 1))
-    share = min(1.0, rows / max(1, usable.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 20))
-    rated = with_features(usable.where(draw < F.lit(int(share * (1 << 20)))), "quality").checkpoint()
+    rated = with_features(usable, "quality").sortWithinPartitions("doc_id").checkpoint()
     data = preferences(rated).select("label", array_to_vector("difference").alias("features")).checkpoint()
     if data.isEmpty():
         return Ranking(np.zeros(len(FEATURES)), 0.0)
