@@ -1,7 +1,7 @@
 """Several tables from one reading of the topic.
 
-Each micro-batch is parsed once and held while the tables take their rows from
-it. A table stores every row with its record key (topic, partition, offset) and
+Each micro-batch is parsed once, and what the tables take of it is held while
+they are written. A table stores every row with its record key (topic, partition, offset) and
 takes only records it doesn't hold. So when a run breaks off with some tables
 written, the next one completes the others, with or without its checkpoint.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow import schemas
+from postflow.functions.text import contains_keyword
 from postflow.operators import parse as P
 from postflow.operators import transforms as X
 from postflow.streaming.jobs import RECORD_KEY, start_query, unseen
@@ -47,12 +48,21 @@ def target_rows(parsed: DataFrame, keyword: str = X.DEFAULT_KEYWORD, hashtag: st
     }
 
 
+def wanted_rows(parsed: DataFrame, keyword: str = X.DEFAULT_KEYWORD) -> DataFrame:
+    """The records of ``parsed`` that a target can take, with their payload only
+    where one stores it. They are spread by record key, so that the size of a
+    part doesn't follow from the files that the topic came in."""
+    odd = F.col("reason").isNotNull()
+    return parsed.where(odd | contains_keyword(F.col("text"), keyword)) \
+        .withColumn("doc", F.when(odd, F.col("doc"))).repartition(*RECORD_KEY)
+
+
 def topic_fanout(topic: DataFrame, tables: dict[str, BatchTable], checkpoint: str, keyword: str = X.DEFAULT_KEYWORD,
                  hashtag: str = X.DEFAULT_HASHTAG, available_now: bool = False) -> StreamingQuery:
     """Fill ``tables`` (see ``target_tables``) from the stream ``topic``, each
     with every one of its records exactly once."""
     def run(batch: DataFrame, batch_id: int, query: str) -> None:
-        parsed = P.deep_with_reason(batch, RECORD_KEY).persist()
+        parsed = wanted_rows(P.deep_with_reason(batch, RECORD_KEY), keyword).persist()
         try:
             for name, rows in target_rows(parsed, keyword, hashtag).items():
                 table = tables[name]

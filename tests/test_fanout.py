@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 import brute as B
 from helpers import expect_keyed, expect_multiset
 from postflow import schemas
-from postflow.operators import fields
+from postflow.operators import fields, parse
 from postflow.plans import reports, streams
 from postflow.sources.tables import read_table
 from postflow.sources.topic import read_topic_stream
-from postflow.streaming.fanout import placements, target_tables, topic_fanout
+from postflow.streaming.fanout import placements, target_tables, topic_fanout, wanted_rows
 
 DDL = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 
@@ -44,6 +44,18 @@ def test_every_record_goes_to_all_its_tables(spark, tables):
     expect_multiset(streams.job_topic_fanout(spark, tables), placed(tables))
 
 
+def test_only_what_the_tables_take_is_held_in_parts_of_their_own(spark):
+    def post(text):
+        return json.dumps({"id": 1, "text": text, "user": {"id": 2}, "entities": {"hashtags": []}, "filler": "x" * 1000})
+
+    docs = [post("Twitter"), post("else"), "{made-up broken payload"] * 40
+    topic = spark.createDataFrame([(None, d.encode(), "t", 0, i, None, 0) for i, d in enumerate(docs)], DDL).coalesce(1)
+    held = wanted_rows(parse.deep_with_reason(topic, ["topic", "partition", "offset"]))
+    rows = held.select("offset", "doc").collect()
+    assert {r["offset"]: r["doc"] for r in rows} == {i: None if i % 3 == 0 else d for i, d in enumerate(docs) if i % 3 != 1}
+    assert "hashpartitioning(topic" in held._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("same_checkpoint", [True, False])
 def test_next_run_completes_the_tables_that_a_failure_left_out(spark, data_root, monkeypatch, same_checkpoint):
     tables, root = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="fanout-")
