@@ -13,6 +13,8 @@ from postflow.llm import (bpe, decontamination, languages, near_duplicates, para
 from postflow.sources.tables import read_table
 
 N_SHARDS = 16
+#: Steps in which the index of repeated strings grows: the second merges levels, the third only reads them.
+INDEX_BATCHES = 3
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -108,7 +110,7 @@ def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that an
     earlier place has."""
-    cut = suffix_index.remove_repeats(read_table(spark, tables_dir, "documents"))
+    cut = suffix_index.remove_repeats(read_table(spark, tables_dir, "documents"), INDEX_BATCHES)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -6,8 +6,8 @@ begin at anchors are indexed, about one in forty. Consecutive windows with one
 anchor are one entry. A new batch gets its array of such suffixes, ordered by
 key, which is scanned together with the levels that the index has. Entries
 that are equal over their whole length are copies; where only the anchor is
-equal, the bytes are compared window by window. The batch then becomes a level
-of its own, and two levels of equal rank are merged into one of the next.
+equal, the bytes are compared window by window. The same pass makes the batch a
+level of its own, and merges two levels of equal rank into one of the next.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from postflow.llm import text_arrays as ta
 MATCH, GRAM = 100, 20
 #: Entries compared byte by byte in one task.
 ENTRIES_PER_TASK = 20_000
+#: How many times as many texts the index knows after each further batch.
+GROWTH = 4
 
 _ENTRY = "suffix bigint, run bigint, doc_id bigint, first int, last int"
 _BYTES = ta.mixed(np.arange(256, dtype=np.uint64))
@@ -133,31 +135,24 @@ class SuffixIndex:
         """
         texts = documents.select("doc_id", "text")
         self.texts = texts if self.texts is None else self.texts.unionByName(texts)
-        new = suffix_array(texts)
-        if more:
-            new = self._save(new.sortWithinPartitions("suffix", "run", "doc_id", "first"))
-        both = new.withColumn("new", F.lit(True))
-        for _, level in self.levels:
-            both = both.unionByName(level.withColumn("new", F.lit(False)))
+        merged = 0  # Levels that the batch is merged with: those of rank 0, 1, ... at the end
+        while more and merged < len(self.levels) and self.levels[-1 - merged][0] == merged:
+            merged += 1
+        both = suffix_array(texts).withColumn("age", F.lit(0))
+        for age, (_, level) in enumerate(reversed(self.levels), 1):
+            both = both.unionByName(level.withColumn("age", F.lit(age)))
         one_suffix = W.partitionBy("suffix")
         scanned = both.repartition("suffix") \
             .withColumn("copy", F.row_number().over(W.partitionBy("suffix", "run").orderBy("doc_id", "first")) > 1) \
-            .withColumn("partly", F.min("run").over(one_suffix) != F.max("run").over(one_suffix)) \
-            .where(F.col("copy") | F.col("partly")).select("suffix", "doc_id", "first", "last", "copy", "new")
-        found = self._save(scanned)
-        copies = found.where("copy AND new").select("doc_id", F.col("first").alias("start"), (F.col("last") + MATCH).alias("end"))
+            .withColumn("partly", (F.min("run").over(one_suffix) != F.max("run").over(one_suffix)) & (F.min("age").over(one_suffix) == 0))
+        found = self._save(scanned.where(F.col("copy") | F.col("partly") | (F.col("age") <= merged)) if more else
+                           scanned.where(F.col("copy") | F.col("partly")).drop("run"))
         if more:
-            self._keep(new)
-        return copies.unionByName(self._compared(found.where("NOT copy")))
-
-    def _keep(self, level: DataFrame) -> None:
-        rank = 0
-        while self.levels and self.levels[-1][0] == rank:
-            level = level.unionByName(self.levels.pop()[1])
-            rank += 1
-        if rank:
-            level = self._save(level.repartition("suffix").sortWithinPartitions("suffix", "run", "doc_id", "first"))
-        self.levels.append((rank, level))
+            # Whatever equals a copy equals the first one too, so copies aren't kept.
+            level = found.where(~F.col("copy") & (F.col("age") <= merged)).select("suffix", "run", "doc_id", "first", "last")
+            self.levels[len(self.levels) - merged:] = [(merged, level)]
+        copies = found.where("copy").select("doc_id", F.col("first").alias("start"), (F.col("last") + MATCH).alias("end"))
+        return copies.unionByName(self._compared(found.where("partly AND NOT copy").withColumn("new", F.col("age") == 0)))
 
     def _compared(self, entries: DataFrame) -> DataFrame:
         """Repeated windows of new texts among entries that share an anchor."""
@@ -193,12 +188,13 @@ def remove_repeats(documents: DataFrame, batches: int = 1) -> DataFrame:
     ``kept``, the remaining bytes. Null texts are empty. Of rows with the same
     id, one counts as the earlier; rows without an id are compared with
     nothing. More ``batches`` build the index in steps, by ranges of ids, with
-    the same result.
+    the same result. With each, ``GROWTH`` times as many texts are known as
+    before, so that little is read and written again.
     """
     spark = documents.sparkSession
     texts = _with_own_ids(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
     known = texts.where("doc_id IS NOT NULL").select(F.col("row").alias("doc_id"), "text")
-    edges = known.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 10_000)).first()[0] if batches > 1 else []
+    edges = known.agg(F.percentile_approx("doc_id", [GROWTH ** -i for i in range(batches - 1, 0, -1)], 10_000)).first()[0] if batches > 1 else []
     edges, index, spans = [None, *(edges or []), None], SuffixIndex(spark), None
     for low, high in zip(edges, edges[1:]):
         part = known if low is None else known.where(F.col("doc_id") > low)

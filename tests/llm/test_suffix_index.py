@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from postflow.llm.suffix_index import MATCH, remove_repeats
+from postflow.llm import queries
+from postflow.llm.suffix_index import MATCH, SuffixIndex, remove_repeats
 
 
 def expected(texts):
@@ -51,3 +52,17 @@ def test_one_of_several_rows_with_an_id_keeps_its_text(documents, batches):
     a, b = ("".join(r.choices("abcdefg ", k=409)) for _ in range(2))
     rows = remove_repeats(documents([(1, a), (1, a), (2, b), (2, "z" + a), (3, b), (None, a)]), batches).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 0), (1, 409), (2, 0), (2, 409), (3, 409)]
+
+
+def test_the_query_scans_and_merges_levels(documents, spark, tmp_path, monkeypatch):
+    ranks, add = [], SuffixIndex.add
+
+    def watched(index, *args, **more):
+        ranks.append([rank for rank, _ in index.levels])
+        return add(index, *args, **more)
+
+    monkeypatch.setattr(SuffixIndex, "add", watched)
+    documents(texts()).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in queries.repeated_bytes(spark, str(tmp_path)).collect()}
+    assert got == {i: row[:3] for i, row in expected(texts()).items()}
+    assert ranks == [[], [0], [1]]
