@@ -109,7 +109,8 @@ def test_archive_after_a_write_cut_short(spark, data_root, root):
     add_records(topic.where(F.col("offset") % 3 == 0), root)
     add_records(topic, root)
     assert archived(spark, root).count() == topic.select("topic", "partition", "offset").distinct().count()
-    one = archived(spark, root).where("day = '2026-03-03' AND hour = 5")
+    first = topic.agg(F.min("timestamp")).select(F.date_format("min(timestamp)", "yyyy-MM-dd"), F.hour("min(timestamp)")).first()
+    one = archived(spark, root).where(f"day = '{first[0]}' AND hour = {first[1]}")
     assert one.count() > 0
     assert "PartitionFilters: [isnotnull(day" in one._jdf.queryExecution().toString()
 

@@ -92,7 +92,7 @@ def test_any_split_into_batches_and_runs(spark, seed):
     folder, pairs, report = os.path.join(root, "topic"), BatchTable(os.path.join(root, "pairs")), DailyReport(os.path.join(root, "daily"))
     for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, 60])):
         spark.createDataFrame(records[a:b], TOPIC).coalesce(1).write.mode("append").parquet(folder)
-        if i % 2 == 0:  # some runs take in two batches
+        if i != 1:  # one run takes in two batches, and the last has the last records
             for start, table in ((reply_latency, pairs), (daily_report, report)):
                 start(read_topic_stream(spark, folder, max_files_per_trigger=1), table,
                       os.path.join(root, start.__name__), available_now=True).awaitTermination()
