@@ -1,14 +1,15 @@
 """Whitening embeddings by Golub-Kahan-Lanczos bidiagonalisation.
 
-The centred vectors are the rows of a matrix X. From one direction v, the rows
-give u = Xv, and X'u gives the next direction. Each new u and v is made
-orthogonal to all earlier ones, and their lengths are the two diagonals of a
-small matrix with the singular values of X. Its decomposition gives the
-components and their standard deviations.
-
-A u has an entry for every vector, so it is never stored: it is kept as the
-short w with u = Xw, and the tasks work out its entries from their rows. Every
-step is one pass over the rows and returns a few numbers per dimension.
+The centred vectors are the rows of a matrix. Every task reduces its rows to
+the triangular factor X of their QR decomposition, and factors are joined two by
+two in the same way. The last one has no more rows than there are dimensions,
+and the singular values and directions of all vectors, after one pass over them.
+
+From one direction v, the rows of X give u = Xv, and X'u gives the next
+direction. Each new u and v is made orthogonal to all earlier ones, and their
+lengths are the two diagonals of a small matrix with the singular values of X.
+Its decomposition gives the components and their standard deviations. A u is
+kept as the w with u = Xw, so X can also be given in blocks of rows.
 """
 
 from __future__ import annotations
@@ -102,6 +103,12 @@ def bidiagonalise(total: Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarr
     return np.array(directions).T @ right.T, values
 
 
+def _triangle(*rows: np.ndarray) -> np.ndarray:
+    """The triangular factor of all ``rows``: as few as there are columns at
+    most, with the same products of columns."""
+    return np.linalg.qr(np.vstack(rows), "r")
+
+
 def _packed(vectors: DataFrame, size: int, n: int, sums: list[int]) -> DataFrame:
     """Blocks of centred rows as bytes, with their ids and ``deviation``: the
     exact sum of (n * x - sum) squared, null where 63 bits can't hold it."""
@@ -154,13 +161,11 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
     stored = spark.read.parquet(path)
     blocks = stored.select("centred").rdd.map(lambda r: np.frombuffer(r[0]).reshape(-1, size))
 
-    def total(f: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return blocks.map(f).treeReduce(np.add)
-
-    squares = float(total(lambda rows: np.array([(rows ** 2).sum()]))[0])
+    factor = blocks.map(_triangle).treeReduce(_triangle)
+    squares = float((factor ** 2).sum())
     if not squares:
         return nothing
-    directions, values = bidiagonalise(total, size, squares, min(components, size))
+    directions, values = bidiagonalise(lambda f: f(factor), size, squares, min(components, size))
     kept = int((values[:components] > NOTHING * math.sqrt(squares)).sum())
     scaled = directions[:, :kept] / values[:kept] * math.sqrt(n)
 
@@ -168,7 +173,7 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
         z = rows @ scaled
         return np.vstack([z.sum(axis=0), z.T @ z])
 
-    mean, *products = total(moments) / n
+    mean, *products = blocks.map(moments).treeReduce(np.add) / n
     error = float(np.abs(np.array(products) - np.outer(mean, mean) - np.eye(kept)).max())
     explained, names = values[:kept] ** 2 / squares, nothing.columns
 
