@@ -1,20 +1,25 @@
 """BPE encoding and decoding of texts of any length.
 
 White space never lies inside a token of the word BPE files, so a text is
-encoded piece by piece between white space, and pieces seen before are not
-encoded again. Long texts are cut into halves down to leaves of a set size,
-wherever that falls, and every leaf is encoded in a task of its own. Neighbours
-are then joined as a tree: a window around the join is encoded again and grows
-until its tokens agree with the left side's where it begins and with the right
-side's where it ends. A sequence in which all neighbouring tokens stand as in a
-valid encoding is the encoding of its text, so the rest of both sides stays.
+encoded piece by piece between white space. Pieces seen before are not encoded
+again, and new ones go to the library many at a time.
+
+Long texts are cut into leaves of a set size, wherever that falls, and every
+leaf is encoded in a task of its own. What a leaf has between its first and last
+white space is final. The pieces that a cut runs through, which can be longer
+than a leaf, are joined from their parts as a tree: a window around the join is
+encoded again and grows until its tokens agree with the left side's where it
+begins and with the right side's where it ends. A sequence in which all
+neighbouring tokens stand as in a valid encoding is the encoding of its text, so
+the rest of both sides stays.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +33,10 @@ LEAF_CHARS = 32_768
 WINDOW_CHARS = 128
 #: Consecutive tokens that must be the same for two encodings to agree.
 AGREEING = 3
-#: Pieces of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Pieces of text whose ids a task remembers before it forgets all but those in use.
+REMEMBERED = 150_000
+#: New pieces that are encoded as one text, and the character that stands between them.
+TOGETHER, MARK = 50, "\x01"
 DOCUMENTS_AT_ONCE = 256
 
 
@@ -47,29 +54,44 @@ class Codec:
         self.tokenizer.no_padding()
         if self._ids(["a a"])[0] != self._ids(["a"])[0] * 2 or self._ids([" \n "])[0]:
             raise ValueError(f"{path}: its tokens hold white space")
-        self.known: dict[str, list[int]] = {"": []}
+        mark = self._ids([MARK])[0]
+        self.mark = mark[0] if len(mark) == 1 else None
+        self.known: dict[str, tuple[int, ...]] = {}
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.decimals = {i: str(i) for i in self.tokens}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _remember(self, pieces: list[str]) -> None:
+        groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
+        for group, ids in zip(groups, self._ids([f" {MARK} ".join(g) for g in groups])):
+            if ids.count(self.mark) != len(group) - 1:  # a piece holds the mark itself
+                self.known.update(zip(group, map(tuple, self._ids(group))))
+                continue
+            start = 0
+            for piece in group[:-1]:
+                end = ids.index(self.mark, start)
+                self.known[piece] = tuple(ids[start:end])
+                start = end + 1
+            self.known[group[-1]] = tuple(ids[start:])
+
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
         pieces = [t.replace("\n", " ").split(" ") for t in texts]
+        used = set(chain.from_iterable(pieces))
         if len(self.known) > REMEMBERED:
-            self.known = {"": []}
-        new = list({p for ps in pieces for p in ps}.difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
-        known = self.known
+            self.known = {p: self.known[p] for p in used.intersection(self.known)}
+        self._remember(list(used.difference(self.known)))
+        ids_of = self.known.__getitem__
         for ps in pieces:
-            yield [i for p in ps for i in known[p]]
+            yield list(chain.from_iterable(map(ids_of, ps)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, special tokens included."""
         if self.tokenizer.decoder is not None:
             return self.tokenizer.decode(ids, skip_special_tokens=False)
-        tokens = self.tokens
-        return " ".join([tokens[i] for i in ids])
+        return " ".join(map(self.tokens.__getitem__, ids))
 
 
 def codec_of(path: str) -> Callable[[], Codec]:
@@ -136,8 +158,32 @@ def join_tree(leaves: list[Encoded], to: Codec) -> list[int]:
     return leaves[0].ids.tolist()
 
 
+def encode_cut(text: str, to: Codec) -> tuple[str, str | None, np.ndarray, np.ndarray]:
+    """A leaf as what stands before its first and after its last white space,
+    and the ids between. Without white space it is all in the first part, with
+    ids and where they start, and the second is None."""
+    text = text.replace("\n", " ")
+    first, last = text.find(" "), text.rfind(" ")
+    if first < 0:
+        return text, None, *encode_leaf(text, to)[1:]
+    return text[:first], text[last + 1:], np.array(next(to.encode([text[first:last]])), np.int32), np.zeros(0, np.int32)
+
+
+def join_cuts(leaves: Iterable[tuple[str, str | None, np.ndarray, np.ndarray]], to: Codec) -> list[int]:
+    """The ids of the whole text from those of its leaves, in order."""
+    ids, parts = [], []
+    for before, after, own, starts in leaves:
+        if after is None:
+            parts.append(Encoded(before, own, starts))
+        else:
+            ids += join_tree([*parts, encode_leaf(before, to)], to)
+            ids += own.tolist()
+            parts = [encode_leaf(after, to)]
+    return ids + join_tree(parts, to) if parts else ids
+
+
 def _digests(ids: list[int], to: Codec) -> tuple[int, str, str]:
-    return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+    return (len(ids), hashlib.sha256(" ".join(map(to.decimals.__getitem__, ids)).encode()).hexdigest(),
             hashlib.sha256(to.decode(ids).encode()).hexdigest())
 
 
@@ -158,7 +204,7 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, w
         return (*_digests(ids, to), *([ids] if with_ids else []))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to = codec()
+        to = Codec(tokenizer)  # goes with the task, and what it remembers too
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 part = batch.slice(at, DOCUMENTS_AT_ONCE)
@@ -168,14 +214,14 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, w
                     [part.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], ["doc_id", *names])
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        to = codec()
+        to = Codec(tokenizer)
         for f in frames:
-            done = [encode_leaf(t, to) for t in f["text"]]
-            yield f.assign(ids=[d.ids for d in done], starts=[d.starts for d in done])
+            done = pd.DataFrame([encode_cut(t, to) for t in f["text"]], f.index, ["before", "after", "ids", "starts"])
+            yield f.drop(columns="text").join(done)
 
     def joined(f: pd.DataFrame) -> pd.DataFrame:
         to, f = codec(), f.sort_values("leaf")
-        ids = join_tree([Encoded(*leaf) for leaf in zip(f["text"], f["ids"], f["starts"])], to)
+        ids = join_cuts(zip(f["before"], f["after"], f["ids"], f["starts"]), to)
         return pd.DataFrame([(f["doc_id"].iloc[0], *row(ids, to))], columns=["doc_id", *names])
 
     short = source.where(F.length("text") <= leaf_chars)
@@ -183,6 +229,7 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, w
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(leaf_chars))
     cut = long.select("doc_id", "row", "text", F.posexplode(starts).alias("leaf", "start")) \
         .select("doc_id", "row", "leaf", F.expr(f"substring(text, start, {leaf_chars})").alias("text"))
-    encoded = cut.repartition("doc_id", "leaf").mapInPandas(leaves, f"doc_id {key}, row bigint, leaf int, text string, ids array<int>, starts array<int>")
+    parts = "before string, after string, ids array<int>, starts array<int>"
+    encoded = cut.repartition("doc_id", "leaf").mapInPandas(leaves, f"doc_id {key}, row bigint, leaf int, {parts}")
     return short.mapInArrow(whole, f"doc_id {key}, {digests}").unionByName(
         encoded.groupBy("row").applyInPandas(joined, f"doc_id {key}, {digests}"))

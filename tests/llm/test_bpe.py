@@ -66,3 +66,27 @@ def test_a_join_encodes_only_its_surroundings(path, monkeypatch):
     monkeypatch.setattr(bpe, "encode_leaf", lambda text, to: seen.append(len(text)) or encode_leaf(text, to))
     bpe.join(*halves, to)
     assert sum(seen) < 2_000
+
+
+def test_new_pieces_are_encoded_together_and_old_ones_forgotten(path, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 300)
+    r, given, ids = random.Random(4), [], bpe.Codec._ids
+    to = bpe.Codec(path)
+    monkeypatch.setattr(bpe.Codec, "_ids", lambda self, texts: given.extend(texts) or ids(self, texts))
+    for letters in ("etaoinshr'.", "etaoin\x01"):
+        for _ in range(5):
+            given.clear()
+            texts = [" ".join("".join(r.choices(letters, k=r.randint(0, 7))) for _ in range(40)) for _ in range(10)]
+            assert list(to.encode(texts)) == [e.ids for e in to.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            assert len(to.known) <= 300 + 400
+            assert len(given) < 20 or "\x01" in letters
+
+
+@pytest.mark.parametrize("letters", ["abc  ", "etaoin shr\n", "st'!-re \n\t", "日本語 章é1", "ΟΣ ς'"])
+def test_leaves_are_cut_anywhere(path, letters):
+    to, r = bpe.Codec(path), random.Random(9)
+    for size in (1, 3, 10, 64):
+        for _ in range(40):
+            text = "".join(r.choices(letters, k=r.randint(1, 150)))
+            leaves = [bpe.encode_cut(text[i:i + size], to) for i in range(0, len(text), size)]
+            assert bpe.join_cuts(leaves, to) == to.tokenizer.encode(text, add_special_tokens=False).ids
