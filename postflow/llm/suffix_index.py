@@ -5,9 +5,10 @@ Every window of ``MATCH`` bytes has an anchor: the start of its least
 begin at anchors are indexed, about one in forty. Consecutive windows with one
 anchor are one entry. A new batch gets its array of such suffixes, ordered by
 key, which is scanned together with the levels that the index has. Entries
-that are equal over their whole length are copies; where only the anchor is
-equal, the bytes are compared window by window. The same pass makes the batch a
-level of its own, and merges two levels of equal rank into one of the next.
+that are equal over their whole length are copies. The same pass makes the batch
+a level of its own, and merges two levels of equal rank into one of the next.
+Where only the anchor is equal, the bytes are compared window by window, once
+for all batches when the last one is in.
 """
 
 from __future__ import annotations
@@ -127,11 +128,13 @@ class SuffixIndex:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def add(self, documents: DataFrame, more: bool = True) -> DataFrame:
-        """``doc_id``, ``start`` and ``end`` of byte strings in ``documents``
-        that start earlier, here or in a document of an earlier batch.
+        """``doc_id``, ``start`` and ``end`` of byte strings that also start
+        earlier, here or in a document of an earlier batch.
 
-        Ids are distinct and above those of earlier batches. Without ``more``
-        batches to come, this one is not kept as a level.
+        Ids are distinct and above those of earlier batches. While ``more``
+        batches are to come, these are the copies in ``documents``. The last
+        batch is not kept as a level; with it come the strings of all batches
+        that only a comparison of bytes finds.
         """
         texts = documents.select("doc_id", "text")
         self.texts = texts if self.texts is None else self.texts.unionByName(texts)
@@ -143,29 +146,30 @@ class SuffixIndex:
             both = both.unionByName(level.withColumn("age", F.lit(age)))
         one_suffix = W.partitionBy("suffix")
         scanned = both.repartition("suffix") \
-            .withColumn("copy", F.row_number().over(W.partitionBy("suffix", "run").orderBy("doc_id", "first")) > 1) \
-            .withColumn("partly", (F.min("run").over(one_suffix) != F.max("run").over(one_suffix)) & (F.min("age").over(one_suffix) == 0))
-        found = self._save(scanned.where(F.col("copy") | F.col("partly") | (F.col("age") <= merged)) if more else
-                           scanned.where(F.col("copy") | F.col("partly")).drop("run"))
+            .withColumn("copy", F.row_number().over(W.partitionBy("suffix", "run").orderBy("doc_id", "first")) > 1)
         if more:
-            # Whatever equals a copy equals the first one too, so copies aren't kept.
-            level = found.where(~F.col("copy") & (F.col("age") <= merged)).select("suffix", "run", "doc_id", "first", "last")
-            self.levels[len(self.levels) - merged:] = [(merged, level)]
+            found = self._save(scanned.where(F.col("copy") | (F.col("age") <= merged)).drop("age"))
+        else:
+            partly = F.min("run").over(one_suffix) != F.max("run").over(one_suffix)
+            found = self._save(scanned.withColumn("partly", partly).where("copy OR partly").drop("run", "age"))
         copies = found.where("copy").select("doc_id", F.col("first").alias("start"), (F.col("last") + MATCH).alias("end"))
-        return copies.unionByName(self._compared(found.where("partly AND NOT copy").withColumn("new", F.col("age") == 0)))
+        if not more:
+            return copies.unionByName(self._compared(found.where("NOT copy")))
+        # Whatever equals a copy equals the first one too, so copies aren't kept.
+        self.levels[len(self.levels) - merged:] = [(merged, found.where("NOT copy").drop("copy"))]
+        return copies
 
     def _compared(self, entries: DataFrame) -> DataFrame:
-        """Repeated windows of new texts among entries that share an anchor."""
+        """Repeated windows among entries that share an anchor."""
         n = entries.count()
-        wanted = entries.groupBy("doc_id").agg(F.collect_list(F.struct("suffix", "first", "last", "new")).alias("entries"))
+        wanted = entries.groupBy("doc_id").agg(F.collect_list(F.struct("suffix", "first", "last")).alias("entries"))
         held = self.texts.join(wanted, "doc_id")
         data = F.encode("text", "UTF-8")
         pieces = held.select("doc_id", data.alias("data"), F.explode("entries").alias("e")).select(
             "doc_id", "e.suffix", "e.first", F.expr(f"substring(data, e.first + 1, e.last - e.first + {MATCH})").alias("piece"))
         tasks = max(1, math.ceil(n / ENTRIES_PER_TASK))
-        spans = pieces.groupBy(F.pmod(F.xxhash64("suffix"), F.lit(tasks)).alias("task")) \
+        return pieces.groupBy(F.pmod(F.xxhash64("suffix"), F.lit(tasks)).alias("task")) \
             .applyInPandas(_repeated_windows, "doc_id bigint, start int, end int")
-        return spans.join(entries.where("new").select("doc_id").distinct(), "doc_id", "left_semi") if self.levels else spans
 
 
 def _with_own_ids(texts: DataFrame) -> DataFrame:

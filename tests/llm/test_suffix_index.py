@@ -66,3 +66,11 @@ def test_the_query_scans_and_merges_levels(documents, spark, tmp_path, monkeypat
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in queries.repeated_bytes(spark, str(tmp_path)).collect()}
     assert got == {i: row[:3] for i, row in expected(texts()).items()}
     assert ranks == [[], [0], [1]]
+
+
+def test_bytes_are_compared_once_for_all_batches(documents, monkeypatch):
+    compared, compare = [], SuffixIndex._compared
+    monkeypatch.setattr(SuffixIndex, "_compared", lambda index, entries: compared.append(1) or compare(index, entries))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(documents(texts()), 4).collect()}
+    assert got == expected(texts())
+    assert len(compared) == 1
