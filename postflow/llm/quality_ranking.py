@@ -83,7 +83,10 @@ def features(texts: list[str]) -> np.ndarray:
 
 
 def with_features(documents: DataFrame, *keep: str) -> DataFrame:
-    """``doc_id``, the columns ``keep`` and the whole text's ``features``."""
+    """``doc_id``, the columns ``keep`` and the whole text's ``features``.
+    Rows of ``measured`` have theirs already."""
+    if "text" not in documents.columns:
+        return documents.select("doc_id", *keep, "features")
     source = documents.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("_text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +100,13 @@ def with_features(documents: DataFrame, *keep: str) -> DataFrame:
     return source.mapInArrow(measure, f"{kept}, features array<double>")
 
 
+def measured(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``features``, stored. ``train`` and ``score`` take these
+    rows in place of texts, which are then read once and never joined."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    return with_features(documents).checkpoint()
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """``features`` of stored rows with ``n``, which counts from 0 over all of
     them. Partitions are counted apart, so no task has to see every row."""
@@ -137,8 +147,8 @@ def _score(weights: np.ndarray):
 
 
 def train(labelled: DataFrame) -> Ranking:
-    """Learn the ranking from ``text`` and ``quality`` (1 good, 0 poor) of all
-    rows. The threshold is the quantile of their scores that the poor ones'
+    """Learn the ranking from ``text`` (or ``features``) and ``quality`` (1
+    good, 0 poor) of all rows. The threshold is the quantile of their scores that the poor ones'
     share gives. Without both labels every document ranks the same."""
     ensure_checkpoint_dir(labelled.sparkSession)
     usable = labelled.where(F.col("quality").isin(0, 1))

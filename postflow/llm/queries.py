@@ -42,9 +42,9 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer_file(), with_ids=False)
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
-    """Documents with ``label`` whose id is not in the held-out fold."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+def _labelled(documents: DataFrame, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """``documents`` with ``label`` whose id is not in the held-out fold."""
+    spark = documents.sparkSession
     labels = read_table(spark, tables_dir, "labels").select("doc_id", label).where(_fold(folds) != held_out)
     return documents.join(labels, "doc_id")
 
@@ -56,15 +56,16 @@ def _fold(folds: int):
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from preference pairs. One fold of
     three is held out of the training."""
-    ranking = quality_ranking.train(_labelled(spark, tables_dir, "quality", 3, 1))
-    scored = quality_ranking.score(read_table(spark, tables_dir, "documents"), ranking)
+    documents = quality_ranking.measured(read_table(spark, tables_dir, "documents"))
+    scored = quality_ranking.score(documents, quality_ranking.train(_labelled(documents, tables_dir, "quality", 3, 1)))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
     """The classifier of the labelled documents outside the held-out fold of five."""
-    return toxicity.train(_labelled(spark, tables_dir, "toxic", 5, 0))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.train(_labelled(documents, tables_dir, "toxic", 5, 0))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
