@@ -108,6 +108,15 @@ def tied_pairs(signatures: np.ndarray, least: int) -> list[tuple[int, int]]:
     return ties
 
 
+def fewer_ties(ties: DataFrame) -> DataFrame:
+    """Ties that connect the same texts, about one for each. In a large family a
+    text is tied to several others, mostly the same ones as its neighbours are.
+    It keeps the tie to the smallest, to which the others are tied in its place."""
+    below = ties.groupBy(F.greatest("src", "dst").alias("node")).agg(F.collect_set(F.least("src", "dst")).alias("others"))
+    return below.select(F.explode(F.array_union(F.array("node"), "others")).alias("src"), F.array_min("others").alias("dst")) \
+        .where(F.col("src") != F.col("dst")).distinct()
+
+
 def _ties(texts: DataFrame, similarity: float) -> DataFrame:
     """Ties that connect all texts of a band whose signatures don't speak
     against ``FAMILY`` similarity."""
@@ -125,7 +134,7 @@ def _ties(texts: DataFrame, similarity: float) -> DataFrame:
 
     def tie(f: pd.DataFrame) -> pd.DataFrame:
         found = set()
-        for _, g in f.groupby(["band", "i", "j"], sort=False):
+        for _, g in f.sort_values("node").groupby(["band", "i", "j"], sort=False):
             ids = g["node"].tolist()
             signatures = np.frombuffer(b"".join(g["signature"]), np.uint16).reshape(-1, HASHES)
             found.update((ids[x], ids[y]) for x, y in tied_pairs(signatures, least))
@@ -138,7 +147,7 @@ def _ties(texts: DataFrame, similarity: float) -> DataFrame:
     members = shared.join(split, "band", "left_semi").select("band", "node").checkpoint()
     regrouped = meetings(members, "band", "node").join(texts.select("node", "signature"), "node") \
         .groupBy("task").applyInPandas(tie, "src bigint, dst bigint")
-    return compared.where("tied").select(F.col("first").alias("src"), F.col("node").alias("dst")).unionByName(regrouped)
+    return fewer_ties(compared.where("tied").select(F.col("first").alias("src"), F.col("node").alias("dst")).unionByName(regrouped))
 
 
 def linked_pairs(texts: list[str], signatures: np.ndarray, block: np.ndarray, size: int, percent: int) -> list[tuple[int, int]]:
@@ -235,7 +244,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     families = components(_ties(stand_in, percent / 100)).select(F.col("v").alias("node"), F.col("label").alias("family"))
     members = families.join(stand_in.select("node", "doc_id", "text_key", "signature", "weight"), "node") \
         .join(texts, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key", "node"]).drop("doc_id", "text_key")
-    groups = components(_links(members, shingle_words, percent)).select(F.col("v").alias("node"), "label")
+    groups = components(fewer_ties(_links(members, shingle_words, percent))).select(F.col("v").alias("node"), "label")
     firsts = groups.join(stand_in.select("node", "doc_id", "text_key"), "node") \
         .groupBy("label").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     found = stand_in.join(groups.join(firsts, "label"), "node", "left") \

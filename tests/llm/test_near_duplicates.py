@@ -57,6 +57,22 @@ def test_unlike_first_texts_do_not_part_near_copies(documents, monkeypatch):
     assert families[100] == families[101]
 
 
+def test_a_large_family_has_about_one_tie_for_each_text(documents):
+    texts = edited_copies(6, originals=1, copies=400)
+    sketches = nd._sketches(documents(texts).select("doc_id", F.lit(0).cast("bigint").alias("text_key"), "text"), 5)
+    ties = [tuple(r) for r in nd._ties(sketches.withColumnRenamed("doc_id", "node"), 0.8).collect()]
+    assert len({i for t in ties for i in t}) == 400
+    assert len(ties) < 1.2 * 400
+
+
+def test_fewer_ties_connect_the_same_texts(spark):
+    r = random.Random(8)
+    for n in (30, 60, 200):
+        pairs = {tuple(r.sample(range(100), 2)) for _ in range(n)}
+        ties = spark.createDataFrame(list(pairs), "src bigint, dst bigint")
+        assert set(components(nd.fewer_ties(ties)).collect()) == set(components(ties).collect())
+
+
 def test_odd_rows(documents, spark):
     texts = [(5, "One two"), (3, "one  two"), (4, "two one"), (7, None), (8, None), (9, " \n"), (10, "w " * 50_000), (11, "w " * 9)]
     got = {r[0]: tuple(r)[1:4] for r in nd.near_duplicate_groups(documents(texts)).collect()}
