@@ -2,7 +2,8 @@
 
 White space never lies inside a token of the word BPE files, so a text is
 encoded piece by piece between white space. Pieces seen before are not encoded
-again, and new ones go to the library many at a time.
+again. A new one of letters, with or without punctuation behind, goes straight to
+the library's model; others go through the whole tokenizer, many at a time.
 
 Long texts are cut into leaves of a set size, wherever that falls, and every
 leaf is encoded in a task of its own. What a leaf has between its first and last
@@ -18,13 +19,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
+import unicodedata
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 #: Code points in a leaf; longer texts are encoded by several tasks.
@@ -37,7 +41,36 @@ AGREEING = 3
 REMEMBERED = 150_000
 #: New pieces that are encoded as one text, and the character that stands between them.
 TOGETHER, MARK = 50, "\x01"
-DOCUMENTS_AT_ONCE = 256
+DOCUMENTS_AT_ONCE = 512
+
+
+class Letters(dict):
+    """How a tokenizer hands each letter to its model, for ``str.translate``. A
+    character that it doesn't keep in one word with other letters becomes ``MARK``."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        words = split_words(self.tokenizer, f"a{chr(code)}a")
+        whole = len(words) == 1 and len(words[0]) > 2 and words[0][0] == words[0][-1] == "a"
+        self[code] = words[0][1:-1] if whole else MARK
+        return self[code]
+
+
+def split_words(tokenizer, text: str) -> list[str]:
+    """The words that the model gets for ``text``."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    return [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer is not None else [text]
+
+
+class Tokens(NamedTuple):
+    """The ids of several texts in one array, and where each text's ids begin and end."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
 
 
 class Codec:
@@ -56,42 +89,92 @@ class Codec:
             raise ValueError(f"{path}: its tokens hold white space")
         mark = self._ids([MARK])[0]
         self.mark = mark[0] if len(mark) == 1 else None
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.decimals = {i: str(i) for i in self.tokens}
+        #: The ids of each piece as 32-bit integers.
+        self.known: dict[str, bytes] = {}
+        tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.tokens = pa.array([f" {tokens.get(i, '')}" for i in range(max(tokens) + 1)])
+        self.decimals = pa.array([f" {i}" for i in range(len(self.tokens))])
+        self.model, self.letters, self.ends = self.tokenizer.model, Letters(self.tokenizer), {}
+        # An added token that looks like a word is found by the whole tokenizer only.
+        added = [t.content.rstrip(string.punctuation) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = not any(not t or t.isalpha() for t in added)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _end(self, end: str) -> list[int] | None:
+        """The ids of the punctuation in ``end``, which starts with a letter, if
+        it makes a word of its own there."""
+        if end not in self.ends:
+            words = split_words(self.tokenizer, end)
+            apart = words == split_words(self.tokenizer, end[0]) + [end[1:]]
+            self.ends[end] = [t.id for t in self.model.tokenize(end[1:])] if apart else None
+        return self.ends[end]
+
+    def _word(self, piece: str) -> list[int] | None:
+        """The ids of letters with punctuation behind, None for other pieces."""
+        word, end = piece, []
+        if not piece.isalpha():
+            word = piece.rstrip(string.punctuation)
+            if not word.isalpha() or (end := self._end(piece[len(word) - 1:])) is None:
+                return None
+        if not word.isascii() and not unicodedata.is_normalized("NFC", word):
+            return None
+        spelled = word.translate(self.letters)
+        return None if MARK in spelled else [t.id for t in self.model.tokenize(spelled)] + end
+
     def _remember(self, pieces: list[str]) -> None:
-        groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
+        others = []
+        for piece in pieces:
+            ids = self._word(piece) if self.by_word else None
+            if ids is None:
+                others.append(piece)
+            else:
+                self.known[piece] = array("i", ids).tobytes()
+        groups = [others[i:i + TOGETHER] for i in range(0, len(others), TOGETHER)]
         for group, ids in zip(groups, self._ids([f" {MARK} ".join(g) for g in groups])):
             if ids.count(self.mark) != len(group) - 1:  # a piece holds the mark itself
-                self.known.update(zip(group, map(tuple, self._ids(group))))
+                self.known.update((p, array("i", i).tobytes()) for p, i in zip(group, self._ids(group)))
                 continue
             start = 0
             for piece in group[:-1]:
                 end = ids.index(self.mark, start)
-                self.known[piece] = tuple(ids[start:end])
+                self.known[piece] = array("i", ids[start:end]).tobytes()
                 start = end + 1
-            self.known[group[-1]] = tuple(ids[start:])
+            self.known[group[-1]] = array("i", ids[start:]).tobytes()
+
+    def encode_column(self, texts: pa.Array) -> Tokens:
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        places = pieces.flatten().dictionary_encode()
+        used = places.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known = {p: self.known[p] for p in used if p in self.known}
+        self._remember([p for p in used if p not in self.known])
+        ids = [self.known[p] for p in used]
+        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+        found = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32)).take(places.indices)
+        return Tokens(found.flatten().to_numpy(), found.offsets.to_numpy()[pieces.offsets.to_numpy()])
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        used = set(chain.from_iterable(pieces))
-        if len(self.known) > REMEMBERED:
-            self.known = {p: self.known[p] for p in used.intersection(self.known)}
-        self._remember(list(used.difference(self.known)))
-        ids_of = self.known.__getitem__
-        for ps in pieces:
-            yield list(chain.from_iterable(map(ids_of, ps)))
+        found = self.encode_column(pa.array(texts, pa.string()))
+        for start, end in zip(found.bounds, found.bounds[1:]):
+            yield found.ids[start:end].tolist()
+
+    def decode(self, found: Tokens) -> Iterator[bytes]:
+        """The text of each text's ids in UTF-8, special tokens included."""
+        if self.tokenizer.decoder is None:
+            return spaced(self.tokens, found)
+        return (self.tokenizer.decode(found.ids[start:end].tolist(), skip_special_tokens=False).encode()
+                for start, end in zip(found.bounds, found.bounds[1:]))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, special tokens included."""
-        if self.tokenizer.decoder is not None:
-            return self.tokenizer.decode(ids, skip_special_tokens=False)
-        return " ".join(map(self.tokens.__getitem__, ids))
+
+def spaced(names: pa.Array, found: Tokens) -> Iterator[memoryview]:
+    """Per text, the names of its ids with a space between, from ``names`` with one before each."""
+    named = names.take(pa.array(found.ids))
+    _, ends, data = named.buffers()
+    at, data = np.frombuffer(ends, np.int32)[found.bounds], memoryview(data or b"")
+    return (data[start + 1:end] for start, end in zip(at, at[1:]))
 
 
 def codec_of(path: str) -> Callable[[], Codec]:
@@ -182,9 +265,10 @@ def join_cuts(leaves: Iterable[tuple[str, str | None, np.ndarray, np.ndarray]],
     return ids + join_tree(parts, to) if parts else ids
 
 
-def _digests(ids: list[int], to: Codec) -> tuple[int, str, str]:
-    return (len(ids), hashlib.sha256(" ".join(map(to.decimals.__getitem__, ids)).encode()).hexdigest(),
-            hashlib.sha256(to.decode(ids).encode()).hexdigest())
+def _digests(found: Tokens, to: Codec) -> list[pa.Array]:
+    """Per text, the number of its ids and the digests of them and of the decoded text."""
+    return [pa.array(np.diff(found.bounds), pa.int64()),
+            *(pa.array([hashlib.sha256(t).hexdigest() for t in texts]) for texts in (spaced(to.decimals, found), to.decode(found)))]
 
 
 def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, with_ids: bool = True) -> DataFrame:
@@ -200,18 +284,14 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, w
     names = [c.split()[0] for c in digests.split(", ")]
     codec = codec_of(tokenizer)
 
-    def row(ids: list[int], to: Codec) -> tuple:
-        return (*_digests(ids, to), *([ids] if with_ids else []))
-
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to = Codec(tokenizer)  # goes with the task, and what it remembers too
         for batch in batches:
             for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 part = batch.slice(at, DOCUMENTS_AT_ONCE)
-                rows = [row(ids, to) for ids in to.encode(part.column(1).to_pylist())]
-                kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], ["doc_id", *names])
+                found = to.encode_column(part.column(1))
+                ids = [pa.ListArray.from_arrays(found.bounds, found.ids)] if with_ids else []
+                yield pa.RecordBatch.from_arrays([part.column(0), *_digests(found, to), *ids], ["doc_id", *names])
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         to = Codec(tokenizer)
@@ -222,7 +302,8 @@ def encode(documents: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, w
     def joined(f: pd.DataFrame) -> pd.DataFrame:
         to, f = codec(), f.sort_values("leaf")
         ids = join_cuts(zip(f["before"], f["after"], f["ids"], f["starts"]), to)
-        return pd.DataFrame([(f["doc_id"].iloc[0], *row(ids, to))], columns=["doc_id", *names])
+        digests = (c[0].as_py() for c in _digests(Tokens(np.array(ids, np.int32), np.array([0, len(ids)])), to))
+        return pd.DataFrame([(f["doc_id"].iloc[0], *digests, *([ids] if with_ids else []))], columns=["doc_id", *names])
 
     short = source.where(F.length("text") <= leaf_chars)
     long = source.where(F.length("text") > leaf_chars).withColumn("row", F.monotonically_increasing_id())

@@ -82,6 +82,18 @@ def test_new_pieces_are_encoded_together_and_old_ones_forgotten(path, monkeypatc
             assert len(given) < 20 or "\x01" in letters
 
 
+@pytest.mark.parametrize("letters", ["etaoin SHR", "éèçß ñÉÀ", "abc .,!", "ΟΣ ς.σ", "日本 語章。", "İı ŉǅ", "\u1100\u1161 \u11a8", "e\u0301 a.", "x' s.|<>", "1a ²."])
+def test_words_by_the_model_equal_the_whole_tokenizer(path, monkeypatch, letters):
+    to, r, whole = bpe.Codec(path), random.Random(6), []
+    texts = ["".join(r.choices(letters, k=60)) for _ in range(100)] + ["", "<|endoftext|>.", "endoftext|>"]
+    expected = [e.ids for e in to.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    ids = bpe.Codec._ids
+    monkeypatch.setattr(bpe.Codec, "_ids", lambda self, texts: whole.extend(texts) or ids(self, texts))
+    assert list(to.encode(texts)) == expected
+    if letters in ("etaoin SHR", "éèçß ñÉÀ"):
+        assert len(whole) == 1  # the empty text and the special tokens
+
+
 @pytest.mark.parametrize("letters", ["abc  ", "etaoin shr\n", "st'!-re \n\t", "日本語 章é1", "ΟΣ ς'"])
 def test_leaves_are_cut_anywhere(path, letters):
     to, r = bpe.Codec(path), random.Random(9)
